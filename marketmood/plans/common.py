@@ -111,3 +111,53 @@ tagged AS (
   SELECT DISTINCT p.doc_id, a.entity, p.created_at, p.sentiment
   FROM typed_posts p JOIN aliases a ON contains(lower(p.hashtags_text), a.alias)
 )"""
+
+
+def sentences_sql(table_name: str, key: str, text: str) -> str:
+    """DuckDB CTEs ``sent`` (key, pos, sentence, length) and ``sent_class`` (+ class).
+
+    DuckDB regexes have no look-behind, so a line break is inserted after sentence-ending
+    punctuation followed by a blank, then the text is split at line breaks.
+    """
+    return f"""
+marked AS (
+  SELECT {key} AS k, regexp_replace({text}, '([.!?])([\\s\\x0B\\xa0])', '\\1' || chr(10) || '\\2', 'g') AS t
+  FROM {table_name}
+),
+pieces AS (
+  SELECT k, unnest(string_split_regex(t, '[\\r\\n]')) AS raw, generate_subscripts(string_split_regex(t, '[\\r\\n]'), 1) AS i
+  FROM marked
+),
+trimmed AS (
+  SELECT k, i, regexp_replace(raw, '^[\\s\\x0B\\xa0]+|[\\s\\x0B\\xa0]+$', '', 'g') AS sentence FROM pieces
+),
+sent AS (
+  SELECT k, CAST(row_number() OVER (PARTITION BY k ORDER BY i) - 1 AS INTEGER) AS pos, sentence,
+         CAST({utf16_len_sql('sentence')} AS INTEGER) AS length
+  FROM trimmed WHERE sentence <> ''
+),
+tok AS (
+  SELECT k, pos, unnest(regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{Nd}}'']+')) AS token,
+         generate_subscripts(regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{Nd}}'']+'), 1) - 1 AS tok_pos
+  FROM sent
+),
+tok_prev AS (
+  SELECT k, pos, tok_pos, token, lag(token) OVER (PARTITION BY k, pos ORDER BY tok_pos) AS prev FROM tok
+),
+tok_w AS (
+  SELECT t.k, t.pos,
+         coalesce(l.weight, 0) * CASE WHEN coalesce(n.negator, false) THEN -1 ELSE 1 END AS w
+  FROM tok_prev t
+  LEFT JOIN (SELECT DISTINCT word, weight FROM sentiment_lexicon) l ON l.word = t.token
+  LEFT JOIN (SELECT DISTINCT word, negator FROM sentiment_lexicon WHERE negator) n ON n.word = t.prev
+),
+sums AS (SELECT k, pos, sum(w) AS total FROM tok_w GROUP BY k, pos),
+sent_class AS (
+  SELECT s.k, s.pos, s.sentence, s.length,
+         CAST(least(greatest(coalesce(u.total, 0) + 2, 0), 4) AS INTEGER) AS class
+  FROM sent s LEFT JOIN sums u ON s.k = u.k AND s.pos = u.pos
+),
+doc_score AS (
+  SELECT k, CAST(sum(class * length) AS DOUBLE) / sum(length) AS score, CAST(count(*) AS INTEGER) AS n_sentences
+  FROM sent_class GROUP BY k
+)"""
