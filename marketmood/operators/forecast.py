@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.session import ship_with_tasks
+
 PARAM_NAMES = ("W", "U", "b", "Wd", "bd")
 
 
@@ -241,3 +243,6 @@ class LSTMModel:
                 yield out
 
         return samples.select(*cols).mapInPandas(run, out_schema)
+
+
+ship_with_tasks(__name__)

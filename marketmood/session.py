@@ -56,3 +56,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize a module's task-side functions by value, so executors need not install it.
+
+    Used by the few modules whose Python code runs inside tasks (model training, price
+    fetches, stateful stream functions).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.session import ship_with_tasks
+
 from marketmood.functions.numeric import finite_or_null, to_double
 
 # fetch(symbol, trade_date) -> (http_status, body)
@@ -99,3 +101,6 @@ def explode_payload(fetches: DataFrame, keep: list[str] | None = None) -> DataFr
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     """Every valid fetch (HTTP 200 and a JSON array), repeats included, exploded to elements."""
     return explode_payload(payloads.filter(valid_fetch()))
+
+
+ship_with_tasks(__name__)
