@@ -94,11 +94,11 @@ def scored_sentences(text, lex: Lexicon) -> Column:
     """Array of ``struct(pos, sentence, length, class)`` for a text (array form)."""
     return F.transform(
         sentences_of(text),
-        lambda s, i: F.struct(
-            i.cast("int").alias("pos"),
-            s.alias("sentence"),
-            text_length(s).cast("int").alias("length"),
-            sentence_class(s, lex).alias("class"),
+        lambda s, i: F.named_struct(
+            F.lit("pos"), i.cast("int"),
+            F.lit("sentence"), s,
+            F.lit("length"), text_length(s).cast("int"),
+            F.lit("class"), sentence_class(s, lex),
         ),
     )
 
@@ -119,8 +119,10 @@ def score_sentiment(text, lex: Lexicon) -> Column:
 def main_sentence(sentences) -> Column:
     """``struct(pos, class)`` of the longest sentence, the first on a tie; null when none."""
     best = F.array_max(
-        F.transform(_col(sentences), lambda x: F.struct(x["length"].alias("l"), (-x["pos"]).alias("p"),
-                                                       x["class"].alias("c")))
+        F.transform(
+            _col(sentences),
+            lambda x: F.named_struct(F.lit("l"), x["length"], F.lit("p"), -x["pos"], F.lit("c"), x["class"]),
+        )
     )
     return F.struct((-best["p"]).alias("pos"), best["c"].alias("class"))
 
