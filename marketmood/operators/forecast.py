@@ -163,18 +163,14 @@ class LSTMForecaster:
     history: list = field(default_factory=list)
 
     def fit(self, samples: DataFrame) -> "LSTMModel":
-        first = samples.select("features").first()
+        rows = samples.select("position", "features", F.col("label").cast("double").alias("label")).checkpoint()
+        n = rows.count()
+        first = rows.select("features").first()
         if first is None:
             raise ValueError("no training samples")
         steps, n_in = len(first["features"]), len(first["features"][0])
-        n = samples.count()
         parts = max(1, math.ceil(n / self.rows_per_partition))
-        train = (
-            samples.select("position", "features", F.col("label").cast("double").alias("label"))
-            .repartition(parts, "position")
-            .sortWithinPartitions("position")
-            .checkpoint()
-        )
+        train = rows.repartition(parts, "position").sortWithinPartitions("position")
         params = init_params(n_in, self.units, self.seed)
         ms = {k: np.zeros_like(v) for k, v in params.items()}
         template = {k: v.copy() for k, v in params.items()}

@@ -20,3 +20,15 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; pass a smaller list")
     return rows
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer input partitions.
+
+    Used before CPU-heavy per-row work (lexicon scoring, JSON parsing).  Large inputs already
+    have many more splits than cores and pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -76,10 +76,9 @@ def tokens_of(sentence) -> Column:
     return F.regexp_extract_all(F.lower(_col(sentence)), F.lit(TOKEN), 0)
 
 
-def sentence_class(sentence, lex: Lexicon) -> Column:
-    """Class 0-4 of one sentence from the lexicon (array form)."""
+def class_of_tokens(toks, lex: Lexicon) -> Column:
+    """Class 0-4 from a sentence's token array (array form)."""
     weights, negators = lex.weight_map(), lex.negator_array()
-    toks = tokens_of(sentence)
 
     def signed(t, i):
         w = F.coalesce(F.try_element_at(weights, t), F.lit(0))
@@ -90,25 +89,45 @@ def sentence_class(sentence, lex: Lexicon) -> Column:
     return F.least(F.greatest(total + 2, F.lit(0)), F.lit(4)).cast("int")
 
 
+def sentence_class(sentence, lex: Lexicon) -> Column:
+    """Class 0-4 of one sentence from the lexicon (array form)."""
+    return F.transform(F.array(tokens_of(sentence)), lambda toks: class_of_tokens(toks, lex))[0]
+
+
 def scored_sentences(text, lex: Lexicon) -> Column:
-    """Array of ``struct(pos, sentence, length, class)`` for a text (array form)."""
+    """Array of ``struct(pos, sentence, length, class)`` for a text (array form).
+
+    Each sentence is tokenized once; the token array is then a lambda variable, so looking
+    at the previous token does not tokenize again.
+    """
+    with_tokens = F.transform(
+        sentences_of(text), lambda s: F.named_struct(F.lit("s"), s, F.lit("t"), tokens_of(s))
+    )
     return F.transform(
-        sentences_of(text),
-        lambda s, i: F.named_struct(
+        with_tokens,
+        lambda x, i: F.named_struct(
             F.lit("pos"), i.cast("int"),
-            F.lit("sentence"), s,
-            F.lit("length"), text_length(s).cast("int"),
-            F.lit("class"), sentence_class(s, lex),
+            F.lit("sentence"), x["s"],
+            F.lit("length"), text_length(x["s"]).cast("int"),
+            F.lit("class"), class_of_tokens(x["t"], lex),
         ),
     )
 
 
 def weighted_score(sentences) -> Column:
-    """``sum(class * length) / sum(length)`` over a scored-sentence array; null when empty."""
-    s = _col(sentences)
-    num = F.aggregate(s, F.lit(0).cast("bigint"), lambda acc, x: acc + x["class"] * x["length"])
-    den = F.aggregate(s, F.lit(0).cast("bigint"), lambda acc, x: acc + x["length"])
-    return F.when(den > 0, num.cast("double") / den)
+    """``sum(class * length) / sum(length)`` over a scored-sentence array; null when empty.
+
+    One pass over the array accumulates both sums.
+    """
+    zero = F.named_struct(F.lit("num"), F.lit(0).cast("bigint"), F.lit("den"), F.lit(0).cast("bigint"))
+    return F.aggregate(
+        _col(sentences),
+        zero,
+        lambda acc, x: F.named_struct(
+            F.lit("num"), acc["num"] + x["class"] * x["length"], F.lit("den"), acc["den"] + x["length"]
+        ),
+        lambda acc: F.when(acc["den"] > 0, acc["num"].cast("double") / acc["den"]),
+    )
 
 
 def score_sentiment(text, lex: Lexicon) -> Column:

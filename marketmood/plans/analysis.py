@@ -44,7 +44,8 @@ def _entities(spark: SparkSession, root: str) -> list[str]:
 
 def symbol_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Wide price matrix (one column per symbol, gaps null) and its ascending symbol list."""
-    bars = pr.price_bars(ticks(spark, root))
+    # Bars are small (one row per symbol and bucket) and feed several steps: materialise once.
+    bars = pr.price_bars(ticks(spark, root)).checkpoint()
     symbols = pr.bar_symbols(bars)
     return pr.pivot_symbols(bars, symbols), symbols
 
@@ -52,7 +53,7 @@ def symbol_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
 def price_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Positioned price-only matrix: every bucket, gaps 0.0."""
     wide, symbols = symbol_matrix(spark, root)
-    return fx.number_rows(fx.fill_gaps(wide, symbols)), symbols
+    return fx.number_rows(fx.fill_gaps(wide, symbols).checkpoint()), symbols
 
 
 def sentiment_columns(entities: list[str]) -> list[str]:
@@ -62,7 +63,7 @@ def sentiment_columns(entities: list[str]) -> list[str]:
 def feature_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Positioned matrix of imputed company sentiments then symbols, on WFC-observed buckets."""
     entities = _entities(spark, root)
-    series = ent.entity_sentiment(_tagged(spark, root)).select("entity", "bucket", "mean_sentiment")
+    series = ent.entity_sentiment(_tagged(spark, root)).select("entity", "bucket", "mean_sentiment").checkpoint()
     scols = sentiment_columns(entities)
     means_row = series.groupBy().pivot("entity", entities).agg(F.avg("mean_sentiment")).first()
     means = {c: (means_row[e] if means_row is not None else None) for c, e in zip(scols, entities)}
@@ -71,7 +72,7 @@ def feature_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]
     prices, symbols = symbol_matrix(spark, root)
     joined = wide_sent.join(prices, "bucket", "full")
     matrix = fx.fill_gaps(fx.keep_observed(fx.impute_with_means(joined, means), ANCHOR), symbols)
-    ordered = matrix.select("bucket", *[F.col(f"`{c}`") for c in scols + symbols])
+    ordered = matrix.select("bucket", *[F.col(f"`{c}`") for c in scols + symbols]).checkpoint()
     return fx.number_rows(ordered), scols + symbols
 
 
@@ -147,8 +148,8 @@ def forecaster_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(kind: str, spark: SparkSession, root: str) -> DataFrame:
-    _, model, train, test = _fit(kind, spark, root)
-    n_train = train.count()
+    est, model, _, test = _fit(kind, spark, root)
+    n_train = est.history[-1][1] if est.history else 0
     e = F.col("actual") - F.col("prediction")
     return model.transform(test).agg(
         F.count(F.lit(1)).alias("n_test"),

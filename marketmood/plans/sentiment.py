@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.operators import sentiment as sm
+from marketmood.operators.joins import spread
 from marketmood.plans.common import sentences_sql, table
 
 
@@ -15,7 +16,7 @@ def _lexicon(spark: SparkSession, root: str) -> sm.Lexicon:
 
 def sentence_split(spark: SparkSession, root: str) -> DataFrame:
     """Sentences of every stored post with position and UTF-16 length."""
-    return sm.split_sentences(table(spark, root, "post_docs").select("doc_id", "text"))
+    return sm.split_sentences(spread(table(spark, root, "post_docs").select("doc_id", "text")))
 
 
 SENTENCE_SPLIT_SQL = "WITH" + sentences_sql("post_docs", "doc_id", "text") + """
@@ -33,7 +34,8 @@ SELECT k AS doc_id, pos, CAST(tok_pos AS INTEGER) AS tok_pos, token FROM tok"""
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     lex = _lexicon(spark, root)
-    return table(spark, root, "post_docs").select("doc_id", sm.scored_sentences("text", lex).alias("s"))
+    docs = spread(table(spark, root, "post_docs").select("doc_id", "text"))
+    return docs.select("doc_id", sm.scored_sentences("text", lex).alias("s"))
 
 
 def sentence_classes(spark: SparkSession, root: str) -> DataFrame:

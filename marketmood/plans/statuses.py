@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmood.functions.text import extract_hashtags, join_tags, only_words as only_words_of
 from marketmood.functions.time import time_bucket
 from marketmood.operators import statuses as st
+from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon
 from marketmood.plans.common import sentences_sql, table, utf16_len_sql
 
@@ -163,7 +164,7 @@ GROUP BY ALL"""
 def status_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery as a flat stored post record with derived fields and sentiment."""
     lex = Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
-    return st.flatten_status(_statuses(spark, root), lex)
+    return st.flatten_status(spread(_statuses(spark, root)), lex)
 
 
 STATUS_FLATTEN_SQL = "WITH" + sentences_sql("statuses", "struct_pack(id := id, r := received_at)", "text") + f""",

@@ -26,6 +26,8 @@ POST_OUTPUT = [
     "statuses", "user_created_at", "text", "text_length", "hashtags", "created_at", "sentiment", "spam",
 ]
 STATUS_COLUMNS = [f.name for f in schemas.STATUS.fields]
+# Hash partitions of the serving copy; size so that one partition is a few hundred MB.
+COPY_PARTS = 16
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -166,8 +168,9 @@ def serving_copy_sync(spark: SparkSession, root: str) -> DataFrame:
     """Replication job: stream the change feed into the serving copy seeded from stored posts."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "serving_copy")
-    jobs.seed_serving_copy(table(spark, root, "post_docs"), table(spark, root, "sync_positions"), out)
-    jobs.run(jobs.sync_serving_copy(spark, table_path(root, "post_changes"), out, ckpt))
+    parts = COPY_PARTS
+    jobs.seed_serving_copy(table(spark, root, "post_docs"), table(spark, root, "sync_positions"), out, parts)
+    jobs.run(jobs.sync_serving_copy(spark, table_path(root, "post_changes"), out, ckpt, parts))
     return jobs.read_serving_copy(spark, out)
 
 

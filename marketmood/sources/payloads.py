@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.operators.joins import spread
 from marketmood.session import ship_with_tasks
 
 from marketmood.functions.numeric import finite_or_null, to_double
@@ -88,7 +89,7 @@ def explode_payload(fetches: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = keep or ["fetch_id", "symbol"]
     arr = F.try_variant_get(payload_array("body"), "$", "array<variant>")
-    rows = fetches.select(*keep, F.posexplode(arr).alias("pos", "_elem"))
+    rows = spread(fetches).select(*keep, F.posexplode(arr).alias("pos", "_elem"))
     return rows.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),

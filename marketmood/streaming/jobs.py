@@ -17,6 +17,7 @@ from marketmood.functions.time import time_bucket, utc_date
 from marketmood.operators import sync as sy
 from marketmood.operators.entities import entities_of
 from marketmood.operators.hashtags import BLANK_TAGS
+from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
 from marketmood.operators.tables import write_partitioned
@@ -91,7 +92,7 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
             n = batch.count()
             if n == 0:
                 return
-            posts = flag_spam(post_spam_rules(flatten_status(batch, lex), as_of="ingested_at"))
+            posts = flag_spam(post_spam_rules(flatten_status(spread(batch), lex), as_of="ingested_at"))
             write_batch(posts.withColumn("date", utc_date("created_at")), batch_id, f"{out}/posts", ["date"])
             log = batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id long, n long")
             write_partitioned(log, f"{out}/counts", ["batch_id"])
@@ -231,7 +232,7 @@ def _part(col: str, parts: int):
 def seed_serving_copy(docs: DataFrame, positions: DataFrame, out: str, parts: int = 64) -> None:
     """Seed the serving copy from stored documents and the saved per-shard positions."""
     copy = sy.initial_copy(docs).withColumn("part", _part("tweet_id", parts))
-    write_partitioned(copy, f"{out}/copy", ["part"])
+    write_partitioned(copy.repartition(parts, "part"), f"{out}/copy", ["part"])
     saved = positions.select("shard", "seq").withColumn("batch_id", F.lit(-1).cast("bigint"))
     write_partitioned(saved, f"{out}/positions", ["batch_id"])
 
@@ -264,7 +265,7 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
                     ss.read.schema(COPY_SCHEMA).parquet(f"{out}/copy").filter(F.col("part").isin(touched))
                 )
                 merged = sy.apply_changes(existing, rows).withColumn("part", _part("tweet_id", parts))
-                merged = merged.checkpoint()
+                merged = merged.repartition(len(touched), "part").checkpoint()
                 write_partitioned(merged, f"{out}/copy", ["part"])
             new_pos = sy.resume_positions(batch, positions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             write_partitioned(new_pos, f"{out}/positions", ["batch_id"])
