@@ -62,9 +62,11 @@ def test_array_form_equals_join_form(spark):
     assert join_form.exceptAll(array_form).count() == 0
 
 
+PIECES = ["a", "b", " ", ".", "!", "?", "\n", "love", "not ", "awful ", "\U0001F600", "\u00a0"]
+
+
 @settings(max_examples=25, deadline=None)
-@given(hs.lists(hs.text(alphabet=hs.sampled_from(list("ab .!?\n") + ["love", "not ", "awful ", "😀", " "]),
-                        max_size=40), min_size=1, max_size=8))
+@given(hs.lists(hs.lists(hs.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=8))
 def test_scores_stay_in_range(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in df.select(sm.score_sentiment("text", lex()).alias("s")).collect():
