@@ -9,8 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmood import schemas
 
 
-def file_glob(path: str) -> str:
-    """A glob matching exactly ``path``; lets a stream source watch a single file or a folder."""
+def file_glob(path: str, spark: SparkSession | None = None) -> str:
+    """Path for a stream source: a folder as is, a single file as a glob matching only it.
+
+    A file stream source watches a folder; a glob lets it read one existing file as well.
+    """
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+            return path
     head, tail = posixpath.split(path.rstrip("/"))
     if not tail or any(ch in tail for ch in "*?[{"):
         return path
@@ -34,4 +43,4 @@ def read_status_stream(
     reader = spark.readStream.format(fmt).schema(schemas.STATUS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(file_glob(path))
+    return reader.load(file_glob(path, spark))

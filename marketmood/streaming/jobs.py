@@ -250,7 +250,7 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
     via a checkpointed merge and dynamic partition overwrite; then the new positions of the
     batch are saved.  A replayed batch or a restart changes nothing already applied.
     """
-    feed = spark.readStream.schema(schemas.POST_CHANGE).parquet(file_glob(changes_path))
+    feed = spark.readStream.schema(schemas.POST_CHANGE).parquet(file_glob(changes_path, spark))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
