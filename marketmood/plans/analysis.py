@@ -274,3 +274,13 @@ pairs AS (SELECT label AS actual, features[-1][(SELECT i FROM fbi)] AS predictio
 SELECT count(*) AS n, avg(abs(actual - prediction)) AS mae, avg((actual - prediction) ^ 2) AS mse,
        sqrt(avg((actual - prediction) ^ 2)) AS rmse
 FROM pairs"""
+
+
+def symbol_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Wide price matrix: one row per 30-minute bucket, one column per symbol (gaps null)."""
+    return symbol_matrix(spark, root)[0]
+
+
+def sentiment_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Positioned feature matrix: imputed company sentiments then symbols, WFC-observed buckets."""
+    return feature_matrix(spark, root)[0]
