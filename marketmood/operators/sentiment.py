@@ -188,3 +188,23 @@ def classify_sentences(sentences: DataFrame, lexicon: DataFrame, key: str = "doc
     out = sentences.join(sums, [key, "pos"], "left")
     klass = F.least(F.greatest(F.coalesce("total", F.lit(0)) + 2, F.lit(0)), F.lit(4)).cast("int")
     return out.select(key, "pos", "length", klass.alias("class"))
+
+
+def score_documents(docs: DataFrame, lexicon: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per-document ``score`` and ``n_sentences`` by the table form (joins and aggregates).
+
+    Gives the same result as :func:`score_sentiment`; use it when the lexicon is too large to
+    embed in the plan.  ``key`` must identify a document.
+    """
+    classes = classify_sentences(split_sentences(docs, key, text), lexicon, key)
+    per_doc = classes.groupBy(key).agg(
+        F.sum(F.col("class") * F.col("length")).alias("_num"),
+        F.sum("length").alias("_den"),
+        F.count(F.lit(1)).cast("int").alias("n_sentences"),
+    )
+    out = docs.select(key).join(per_doc, key, "left")
+    return out.select(
+        key,
+        F.when(F.col("_den") > 0, F.col("_num").cast("double") / F.col("_den")).alias("score"),
+        F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
+    )

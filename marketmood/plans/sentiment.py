@@ -10,8 +10,12 @@ from marketmood.operators.joins import spread
 from marketmood.plans.common import sentences_sql, table
 
 
-def _lexicon(spark: SparkSession, root: str) -> sm.Lexicon:
-    return sm.Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
+def _lexicon(spark: SparkSession, root: str) -> sm.Lexicon | None:
+    """The lexicon as plan literals, or None when it is too large to embed."""
+    try:
+        return sm.Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
+    except ValueError:
+        return None
 
 
 def sentence_split(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +44,9 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 def sentence_classes(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon class 0-4 of every sentence of the stored posts."""
+    if _lexicon(spark, root) is None:
+        docs = table(spark, root, "post_docs").select("doc_id", "text")
+        return sm.classify_sentences(sm.split_sentences(docs), table(spark, root, "sentiment_lexicon"))
     return _scored(spark, root).select("doc_id", F.explode("s").alias("x")).select(
         "doc_id", "x.pos", "x.length", "x.class"
     )
@@ -51,6 +58,9 @@ SELECT k AS doc_id, pos, length, class FROM sent_class"""
 
 def post_sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Length-weighted lexicon score of each stored post, re-scored from its text."""
+    if _lexicon(spark, root) is None:
+        docs = table(spark, root, "post_docs").select("doc_id", "text")
+        return sm.score_documents(docs, table(spark, root, "sentiment_lexicon"))
     return _scored(spark, root).select(
         "doc_id", sm.weighted_score("s").alias("score"), F.size("s").cast("int").alias("n_sentences")
     )

@@ -30,6 +30,21 @@ AVAILABLE_NOW = {"availableNow": True}
 ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk, not executor heap, unless a provider is set.
+
+    The de-duplication state grows with the number of distinct ids, so it must not live in
+    memory.  The provider is recorded in the checkpoint when a query first starts.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -144,6 +159,7 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
     however late); the state lives in the checkpoint, so a restart never lets an id through
     twice.  Rows travel through the stateful step as compact JSON to keep nested fields.
     """
+    use_disk_state(spark)
     s = read_status_stream(spark, source)
     packed = s.select("id", "received_at", F.to_json(F.struct(*s.columns), ROW_JSON).alias("_row"))
     firsts = packed.groupBy("id").applyInPandasWithState(
@@ -183,6 +199,7 @@ def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: s
     The watermark (lateness plus an hour of slack) bounds the aggregation state; updated
     counts are appended per batch to a changelog, read back as the last value per key.
     """
+    use_disk_state(spark)
     live = _live_posts(spark, source, terms, minutes, lateness_minutes)
     tags = live.select("bucket", F.explode(extract_hashtags("text")).alias("tag"))
     tags = tags.withColumn("tag", F.lower("tag")).filter(~F.col("tag").isin(*BLANK_TAGS))
@@ -198,6 +215,7 @@ def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str],
                             lex: Lexicon, out: str, checkpoint: str, minutes: int = 30,
                             lateness_minutes: int = 90, trigger: dict | None = None) -> StreamingQuery:
     """Company sentiment per bucket on the live stream, with the same lateness limit."""
+    use_disk_state(spark)
     live = _live_posts(spark, source, terms, minutes, lateness_minutes)
     tagged = live.select(
         "bucket",

@@ -71,3 +71,17 @@ def test_scores_stay_in_range(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in df.select(sm.score_sentiment("text", lex()).alias("s")).collect():
         assert r["s"] is None or 0.0 <= r["s"] <= 4.0
+
+
+def test_table_form_scores_equal_array_form(spark):
+    docs = spark.read.parquet(data_dir("odd") + "/post_docs.parquet").select("doc_id", "text")
+    lexicon = spark.read.parquet(data_dir("odd") + "/sentiment_lexicon.parquet")
+    lx = sm.Lexicon.from_table(lexicon)
+    array_form = docs.select("doc_id", sm.score_sentiment("text", lx).alias("score"),
+                             F.size(sm.scored_sentences("text", lx)).cast("int").alias("n_sentences"))
+    table_form = sm.score_documents(docs, lexicon)
+    got = {r["doc_id"]: (r["score"], r["n_sentences"]) for r in table_form.collect()}
+    want = {r["doc_id"]: (r["score"], r["n_sentences"]) for r in array_form.collect()}
+    assert got.keys() == want.keys()
+    for k, (s, n) in want.items():
+        assert got[k][1] == n and (s is None) == (got[k][0] is None) and (s is None or abs(s - got[k][0]) < 1e-12)
