@@ -25,7 +25,7 @@ from marketmood.operators.forecast import LSTMForecaster
 from marketmood.plans.common import aliases_cte as _aliases_cte
 from marketmood.plans.common import table, ticks
 from marketmood.plans.prices import _TICKS_CTE
-from marketmood.plans.posts import _tagged
+from marketmood.sources.posts import load_posts
 
 TARGET = "FB"
 ANCHOR = "WFC"
@@ -36,23 +36,27 @@ SENTIMENT_ENTITIES = ("Apple", "Amazon", "Facebook")
 SEED = 7
 
 
-def _entities(spark: SparkSession, root: str) -> list[str]:
-    known = list(ent.alias_table(table(spark, root, "company_aliases")).keys())
+def _entities(aliases: dict[str, list[str]]) -> list[str]:
+    known = list(aliases.keys())
     first = [e for e in SENTIMENT_ENTITIES if e in known]
     return first + sorted(e for e in known if e not in first)
 
 
-def symbol_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Wide price matrix (one column per symbol, gaps null) and its ascending symbol list."""
-    # Bars are small (one row per symbol and bucket) and feed several steps: materialise once.
+def _bars(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Price bars, materialised once (one row per symbol and bucket), and their symbol list."""
     bars = pr.price_bars(ticks(spark, root)).checkpoint()
-    symbols = pr.bar_symbols(bars)
+    return bars, pr.bar_symbols(bars)
+
+
+def symbol_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame, list[str]]:
+    """Wide price matrix (one column per symbol, gaps null) and its ascending symbol list."""
+    bars, symbols = bars or _bars(spark, root)
     return pr.pivot_symbols(bars, symbols), symbols
 
 
-def price_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def price_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame, list[str]]:
     """Positioned price-only matrix: every bucket, gaps 0.0."""
-    wide, symbols = symbol_matrix(spark, root)
+    wide, symbols = symbol_matrix(spark, root, bars)
     return fx.number_rows(fx.fill_gaps(wide, symbols).checkpoint()), symbols
 
 
@@ -60,27 +64,33 @@ def sentiment_columns(entities: list[str]) -> list[str]:
     return [f"{e}_sentiment" for e in entities]
 
 
-def feature_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def feature_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame, list[str]]:
     """Positioned matrix of imputed company sentiments then symbols, on WFC-observed buckets."""
-    entities = _entities(spark, root)
-    series = ent.entity_sentiment(_tagged(spark, root)).select("entity", "bucket", "mean_sentiment").checkpoint()
+    aliases = ent.alias_table(table(spark, root, "company_aliases"))
+    entities = _entities(aliases)
+    tagged = ent.tag_entities(table(spark, root, "post_docs"), aliases, "hashtags")
+    series = (
+        ent.entity_sentiment(load_posts(tagged, keep=("entity",)))
+        .select("entity", "bucket", "mean_sentiment")
+        .checkpoint()
+    )
     scols = sentiment_columns(entities)
-    means_row = series.groupBy().pivot("entity", entities).agg(F.avg("mean_sentiment")).first()
-    means = {c: (means_row[e] if means_row is not None else None) for c, e in zip(scols, entities)}
+    found = {r["entity"]: r["m"] for r in series.groupBy("entity").agg(F.avg("mean_sentiment").alias("m")).collect()}
+    means = {c: found.get(e) for c, e in zip(scols, entities)}
     wide_sent = series.groupBy("bucket").pivot("entity", entities).agg(F.first("mean_sentiment"))
     wide_sent = wide_sent.select("bucket", *[F.col(f"`{e}`").alias(c) for e, c in zip(entities, scols)])
-    prices, symbols = symbol_matrix(spark, root)
+    prices, symbols = symbol_matrix(spark, root, bars)
     joined = wide_sent.join(prices, "bucket", "full")
     matrix = fx.fill_gaps(fx.keep_observed(fx.impute_with_means(joined, means), ANCHOR), symbols)
     ordered = matrix.select("bucket", *[F.col(f"`{c}`") for c in scols + symbols]).checkpoint()
     return fx.number_rows(ordered), scols + symbols
 
 
-def _samples(kind: str, spark: SparkSession, root: str) -> DataFrame:
+def _samples(kind: str, spark: SparkSession, root: str, bars=None) -> DataFrame:
     if kind == "prices":
-        matrix, cols = price_matrix(spark, root)
+        matrix, cols = price_matrix(spark, root, bars)
     else:
-        matrix, cols = feature_matrix(spark, root)
+        matrix, cols = feature_matrix(spark, root, bars)
     return fx.lookback_windows(matrix, cols, TARGET, LOOKBACK, GAP)
 
 
@@ -99,15 +109,16 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return fx.chronological_split(lookback_windows(spark, root)).select("bucket", "position", "split")
 
 
-def _split(kind: str, spark: SparkSession, root: str) -> DataFrame:
-    return fx.chronological_split(_samples(kind, spark, root).checkpoint())
+def _split(kind: str, spark: SparkSession, root: str, bars=None) -> DataFrame:
+    return fx.chronological_split(_samples(kind, spark, root, bars).checkpoint())
 
 
 def naive_baseline_error(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute test label per feature set: the error of always predicting no change."""
     parts = []
+    bars = _bars(spark, root)
     for kind in ("prices", "prices_sentiment"):
-        test = _split(kind, spark, root).filter(F.col("split") == "test")
+        test = _split(kind, spark, root, bars).filter(F.col("split") == "test")
         parts.append(fx.mean_abs_target(test).select(F.lit(kind).alias("feature_set"), "n_test", "mean_abs_target"))
     return parts[0].unionByName(parts[1])
 
@@ -124,8 +135,8 @@ def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     return fx.forecast_error_metrics(pairs)
 
 
-def _fit(kind: str, spark: SparkSession, root: str, seed: int = SEED):
-    split = _split(kind, spark, root)
+def _fit(kind: str, spark: SparkSession, root: str, seed: int = SEED, bars=None):
+    split = _split(kind, spark, root, bars)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     est = LSTMForecaster(seed=seed)
@@ -147,8 +158,8 @@ def forecaster_predictions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _report(kind: str, spark: SparkSession, root: str) -> DataFrame:
-    est, model, _, test = _fit(kind, spark, root)
+def _report(kind: str, spark: SparkSession, root: str, bars=None) -> DataFrame:
+    est, model, _, test = _fit(kind, spark, root, bars=bars)
     n_train = est.history[-1][1] if est.history else 0
     e = F.col("actual") - F.col("prediction")
     return model.transform(test).agg(
@@ -174,7 +185,8 @@ def price_only_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out errors with prices alone and with prices plus company sentiment."""
-    return _report("prices", spark, root).unionByName(_report("prices_sentiment", spark, root))
+    bars = _bars(spark, root)
+    return _report("prices", spark, root, bars).unionByName(_report("prices_sentiment", spark, root, bars))
 
 
 # --------------------------------------------------------------------------- DuckDB SQL
