@@ -18,6 +18,7 @@ from marketmood.plans.common import (
     aliases_cte,
     posts,
     table,
+    utf16_len_sql,
 )
 
 # Companies whose series are compared when filling gaps: the series to fill and the reference.
@@ -179,6 +180,31 @@ def stored_post_spam_flags(spark: SparkSession, root: str) -> DataFrame:
     return flag_spam(post_spam_rules(posts(spark, root))).select("doc_id", "spam", "failed")
 
 
+_BAIT_SQL = " OR ".join(
+    f"contains(lower(text), '{p}')" for p in ("rt and follow", "rt & follow", "rt+follow", "follow and rt",
+                                              "follow & rt", "follow+rt")
+)
+
+STORED_POST_SPAM_FLAGS_SQL = "WITH" + TYPED_POSTS_CTE + f""",
+rules AS (
+  SELECT doc_id,
+    coalesce(epoch_us(ingested_at) - epoch_us(user_created_at) >= 172800000000, false) AS age_ok,
+    coalesce(statuses > 50, false) AS activity_ok,
+    coalesce(CAST(followers AS HUGEINT) * 100 > friends, false) AS audience_ok,
+    coalesce({utf16_len_sql('description')} > 20, false) AS profile_ok,
+    coalesce(len(list_filter(string_split(text, ' '), lambda t: starts_with(t, '#'))) < 5, false) AS tag_count_ok,
+    coalesce(text_length > 20, false) AS content_ok,
+    coalesce(NOT ({_BAIT_SQL}), false) AS no_bait_ok
+  FROM typed_posts
+)
+SELECT doc_id,
+  CAST((NOT age_ok)::INT + (NOT activity_ok)::INT + (NOT audience_ok)::INT + (NOT profile_ok)::INT
+       + (NOT tag_count_ok)::INT + (NOT content_ok)::INT + (NOT no_bait_ok)::INT AS INTEGER) > 0 AS spam,
+  CAST((NOT age_ok)::INT + (NOT activity_ok)::INT + (NOT audience_ok)::INT + (NOT profile_ok)::INT
+       + (NOT tag_count_ok)::INT + (NOT content_ok)::INT + (NOT no_bait_ok)::INT AS INTEGER) AS failed
+FROM rules"""
+
+
 def post_document_export(spark: SparkSession, root: str) -> DataFrame:
     """Typed stored posts rendered back into compact JSON documents."""
     p = posts(spark, root)
