@@ -15,6 +15,7 @@ from marketmood.functions.text import (
 )
 from marketmood.functions.time import (
     account_age_at_least,
+    account_age_days,
     format_timestamp,
     parse_timestamp,
     tick_timestamp,
@@ -24,7 +25,7 @@ from marketmood.functions.time import (
 from marketmood.functions.json import from_document, to_document
 
 __all__ = [
-    "account_age_at_least", "bin_right_closed", "extract_hashtags", "finite_or_null",
+    "account_age_at_least", "account_age_days", "bin_right_closed", "extract_hashtags", "finite_or_null",
     "format_timestamp", "from_document", "join_tags", "keyword_tokens", "normalize_tags",
     "only_words", "parse_timestamp", "plain_decimal", "split_clock", "split_stored_tags",
     "string_or_empty", "text_length", "tick_id", "tick_timestamp", "time_bucket",

@@ -46,6 +46,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def account_age_days(created, as_of) -> Column:
+    """Whole days elapsed between two instants (24-hour units, not calendar midnights)."""
+    return F.floor((F.unix_micros(_col(as_of)) - F.unix_micros(_col(created))) / _MICROS_PER_DAY).cast("bigint")
+
+
 def account_age_at_least(created, as_of, days: int = 2) -> Column:
     """True when at least ``days`` whole days lie between ``created`` and ``as_of``."""
     return (F.unix_micros(_col(as_of)) - F.unix_micros(_col(created))) >= days * _MICROS_PER_DAY

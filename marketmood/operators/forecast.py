@@ -241,4 +241,28 @@ class LSTMModel:
         return samples.select(*cols).mapInPandas(run, out_schema)
 
 
+# --------------------------------------------------------------------------- linear baseline
+
+
+def flatten_features(samples: DataFrame, column: str = "features") -> DataFrame:
+    """Add ``vec``: the look-back steps concatenated into one MLlib vector (JVM side)."""
+    from pyspark.ml.functions import array_to_vector
+
+    return samples.withColumn("vec", array_to_vector(F.flatten(column)))
+
+
+def train_linear_forecaster(train: DataFrame, reg_param: float = 0.0):
+    """MLlib least-squares model on the flattened look-back window: a simple, fully JVM baseline."""
+    from pyspark.ml.regression import LinearRegression
+
+    lr = LinearRegression(featuresCol="vec", labelCol="label", predictionCol="prediction", regParam=reg_param)
+    return lr.fit(flatten_features(train))
+
+
+def predict_linear(model, samples: DataFrame, keep: tuple[str, ...] = ("bucket", "position")) -> DataFrame:
+    """``keep`` columns, ``actual`` and ``prediction`` of a linear forecaster."""
+    out = model.transform(flatten_features(samples))
+    return out.select(*keep, F.col("label").alias("actual"), "prediction")
+
+
 ship_with_tasks(__name__)

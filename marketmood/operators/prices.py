@@ -135,6 +135,11 @@ def series_positions(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "bucket", (F.row_number().over(w) - 1).cast("int").alias("position"), "change")
 
 
+def distinct_axes(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct symbols and the distinct buckets of a bar table."""
+    return bars.select("symbol").distinct(), bars.select("bucket").distinct()
+
+
 def bar_symbols(bars: DataFrame) -> list[str]:
     """Distinct symbols of a bar table in ascending binary order (a bounded list)."""
     rows = collect_small(bars.select("symbol").distinct(), SYMBOLS_MAX, "symbol list")

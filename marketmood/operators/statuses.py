@@ -60,6 +60,12 @@ def follower_ratio(followers, friends) -> Column:
     return F.when(fr != 0, fo.cast("double") / fr.cast("double"))
 
 
+def geo_coordinates(geo="geo") -> tuple[Column, Column]:
+    """Latitude and longitude of a geo struct; both null when the status has no location."""
+    g = _col(geo)
+    return g["latitude"], g["longitude"]
+
+
 def audience_ok(followers, friends) -> Column:
     """``followers * 100 > friends`` on exact integers; a null count fails."""
     fo, fr = _col(followers), _col(friends)
@@ -149,8 +155,8 @@ def flatten_status(df: DataFrame, lex: Lexicon, ingested_at="received_at") -> Da
         F.col("user.favourites").alias("favourites"),
         F.col("user.followers").alias("followers"),
         follower_ratio("user.followers", "user.friends").alias("follower_ratio"),
-        F.col("geo.latitude").alias("latitude"),
-        F.col("geo.longitude").alias("longitude"),
+        geo_coordinates()[0].alias("latitude"),
+        geo_coordinates()[1].alias("longitude"),
         F.col("user.lang").alias("user_lang"),
         F.col("user.location").alias("location"),
         F.col("user.verified").alias("verified"),

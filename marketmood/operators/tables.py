@@ -113,6 +113,15 @@ def upsert_by_key(backup: DataFrame | None, src: DataFrame, key: str) -> DataFra
     return backup.join(src.select(key), key, "left_anti").unionByName(src)
 
 
+def upsert_backup(src: DataFrame, backup: "VersionedTable", key: str, column: str, schema=None) -> int:
+    """Save retyped copies of rows that have ``column`` into a versioned backup, replacing by key.
+
+    Writes the merged table as the backup's next version and returns that version number.
+    """
+    rows = migrate_column(src.filter(F.col(column).isNotNull()), column)
+    return backup.write(upsert_by_key(backup.read(schema), rows, key))
+
+
 def write_keyed_table(
     df: DataFrame, name: str, key: str, date: str, buckets: int, path: str, fmt: str = "parquet"
 ) -> DataFrame:

@@ -80,9 +80,9 @@ def feature_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame
     wide_sent = series.groupBy("bucket").pivot("entity", entities).agg(F.first("mean_sentiment"))
     wide_sent = wide_sent.select("bucket", *[F.col(f"`{e}`").alias(c) for e, c in zip(entities, scols)])
     prices, symbols = symbol_matrix(spark, root, bars)
-    joined = wide_sent.join(prices, "bucket", "full")
-    matrix = fx.fill_gaps(fx.keep_observed(fx.impute_with_means(joined, means), ANCHOR), symbols)
-    ordered = matrix.select("bucket", *[F.col(f"`{c}`") for c in scols + symbols]).checkpoint()
+    joined = fx.align_series(wide_sent, prices)
+    observed = fx.keep_observed(fx.impute_with_means(joined, means), ANCHOR)
+    ordered = fx.select_features(observed, scols, symbols).checkpoint()
     return fx.number_rows(ordered), scols + symbols
 
 

@@ -78,20 +78,8 @@ def approx_hashtag_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Posts per right-closed unit sentiment bin (0,1] .. (4,5]; empty bins show 0.
-
-    Counted in one pass with conditional counts, so no join with a bin table is needed.
-    """
-    s = F.col("sentiment")
-    edges = HISTOGRAM_EDGES
-    counts = posts(spark, root).agg(
-        *[F.count_if((s > lo) & (s <= hi)).alias(f"b{i}") for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]
-    )
-    pairs = ", ".join(
-        f"CAST({float(lo)} AS DOUBLE), CAST({float(hi)} AS DOUBLE), b{i}"
-        for i, (lo, hi) in enumerate(zip(edges, edges[1:]))
-    )
-    return counts.selectExpr(f"stack({len(edges) - 1}, {pairs}) AS (bin_lo, bin_hi, n)")
+    """Posts per right-closed unit sentiment bin (0,1] .. (4,5]; empty bins show 0."""
+    return ht.sentiment_histogram(posts(spark, root), HISTOGRAM_EDGES)
 
 
 SENTIMENT_HISTOGRAM_SQL = "WITH" + TYPED_POSTS_CTE + """,

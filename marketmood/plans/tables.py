@@ -16,7 +16,7 @@ from marketmood.operators.tables import (
     VersionedTable,
     copy_table,
     migrate_column,
-    upsert_by_key,
+    upsert_backup,
     write_keyed_table,
 )
 from marketmood.plans.common import TYPED_POSTS_CTE, posts, table
@@ -62,11 +62,9 @@ SENTIMENT_INT_MIGRATION_SQL = f"SELECT * REPLACE ({_RETYPE} AS sentiment) FROM p
 def sentiment_backup_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert retyped copies of documents that have a sentiment into a backup table by doc_id."""
     docs = table(spark, root, "post_docs")
-    src = migrate_column(docs.filter(F.col("sentiment").isNotNull()), "sentiment")
     backup = VersionedTable(spark, fresh_dir(spark, "post_docs_backup"))
     for _ in range(2):
-        current = backup.read(RETYPED_DOC)
-        backup.write(upsert_by_key(current, src, "doc_id"))
+        upsert_backup(docs, backup, "doc_id", "sentiment", RETYPED_DOC)
     return backup.read(RETYPED_DOC).select(*DOC_COLUMNS)
 
 

@@ -16,6 +16,11 @@ def scan_tick_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).schema(schemas.TICK_DOC).load(path)
 
 
+def scan_ticks(spark: SparkSession, path: str, symbols: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Full scan of stored ticks straight into typed ticks."""
+    return load_ticks(scan_tick_docs(spark, path, fmt), symbols)
+
+
 def load_ticks(tick_docs: DataFrame, symbols: DataFrame) -> DataFrame:
     """Typed ticks with exchange-time instants and numeric changes.
 

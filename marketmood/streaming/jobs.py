@@ -65,19 +65,25 @@ def copy_status_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     return _start(s.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
-def write_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Append streamed statuses to a folder partitioned by UTC date of ``created_at``.
+def write_post_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                      time_column: str = "created_at") -> StreamingQuery:
+    """Append a stream of posts to a folder partitioned by UTC date of ``time_column``.
 
     Each micro-batch lands in its own ``batch_id`` partitions with dynamic overwrite, so a
     replayed or restarted batch replaces its rows; a write error fails the batch.
     """
-    s = read_status_stream(spark, source).withColumn("date", utc_date("created_at"))
+    dated = stream.withColumn("date", utc_date(time_column))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, out, ["date"])
 
-    return _start(s.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(dated.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def write_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Raw statuses streamed into the date-partitioned folder table (see :func:`write_post_stream`)."""
+    return write_post_stream(read_status_stream(spark, source), out, checkpoint, trigger)
 
 
 STATUS_WITH_DATE = StructType(list(schemas.STATUS.fields) + [StructField("date", DateType(), True)])

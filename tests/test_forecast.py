@@ -58,3 +58,15 @@ def test_partitions_average_to_a_working_model(spark):
     pred = model.transform(test, keep=("position",)).toPandas()
     assert np.isfinite(pred["prediction"]).all()
     assert float(np.mean(np.abs(pred["actual"] - pred["prediction"]))) < float(np.mean(np.abs(pred["actual"])))
+
+
+def test_linear_baseline_learns_a_linear_signal(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(200):
+        x = rng.normal(size=(11, 2))
+        rows.append((i, x.tolist(), float(0.3 * x[-1, 0] - 0.2 * x[0, 1])))
+    df = spark.createDataFrame(rows, "position int, features array<array<double>>, label double")
+    model = fc.train_linear_forecaster(df.filter("position < 150"))
+    pred = fc.predict_linear(model, df.filter("position >= 150"), keep=("position",)).toPandas()
+    assert float(np.mean(np.abs(pred["actual"] - pred["prediction"]))) < 1e-6
