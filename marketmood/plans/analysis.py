@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketmood.operators import entities as ent
 from marketmood.operators import features as fx
 from marketmood.operators import prices as pr
-from marketmood.operators.forecast import LSTMForecaster
+from marketmood.operators.forecast import LSTMForecaster, predict_linear, train_linear_forecaster
 from marketmood.plans.common import aliases_cte as _aliases_cte
 from marketmood.plans.common import table, ticks
 from marketmood.plans.prices import _TICKS_CTE
@@ -296,3 +296,32 @@ def symbol_pivot(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Positioned feature matrix: imputed company sentiments then symbols, WFC-observed buckets."""
     return feature_matrix(spark, root)[0]
+
+
+def _linear_report(kind: str, spark: SparkSession, root: str, bars) -> DataFrame:
+    split = _split(kind, spark, root, bars)
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    model = train_linear_forecaster(train)
+    e = F.col("actual") - F.col("prediction")
+    return predict_linear(model, test).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.abs("actual")).alias("mean_abs_target"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(e * e).alias("mse"),
+    ).select(
+        F.lit(kind).alias("feature_set"),
+        F.lit(train.count()).cast("bigint").alias("n_train"),
+        "n_test", "mean_abs_target", "mae", "mse", F.sqrt("mse").alias("rmse"),
+    )
+
+
+def linear_forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The same two feature sets and split, scored with an MLlib least-squares baseline.
+
+    Separates what the features carry from what the recurrent model adds.
+    """
+    bars = _bars(spark, root)
+    return _linear_report("prices", spark, root, bars).unionByName(
+        _linear_report("prices_sentiment", spark, root, bars)
+    )

@@ -93,6 +93,10 @@ def test_forecast_report_laws(spark):
         assert r["n_test"] == base[k]["n_test"]
         assert abs(r["mean_abs_target"] - base[k]["mean_abs_target"]) < 1e-12
         assert abs(r["rmse"] - math.sqrt(r["mse"])) < 1e-12 and r["mae"] <= r["rmse"] + 1e-12
+    linear = {r["feature_set"]: r for r in analysis.linear_forecast_comparison(spark, root).collect()}
+    for k, r in linear.items():
+        assert (r["n_train"], r["n_test"]) == (rows[k]["n_train"], rows[k]["n_test"])
+        assert abs(r["rmse"] - math.sqrt(r["mse"])) < 1e-12
     preds = analysis.forecaster_predictions(spark, root).collect()
     assert preds and all(-1 <= p["prediction"] <= 1 for p in preds)
     again = {p["position"]: p["prediction"] for p in analysis.forecaster_predictions(spark, root).collect()}
