@@ -28,8 +28,9 @@ EDGE_BLANKS = r"\A[\s\u00A0]+|[\s\u00A0]+\z"
 # A token is a maximal run of Unicode letters, digits and apostrophes.
 TOKEN = r"[\p{L}\p{Nd}']+"
 
-# Largest lexicon embedded in the plan as a literal map.
-LEXICON_LITERAL_MAX = 200_000
+# Largest lexicon embedded in the plan as a literal map.  Map lookups scan keys, so larger
+# lexicons use the join form, where the lexicon is a (broadcast) hash-join side.
+LEXICON_LITERAL_MAX = 1_000
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmood.functions.text import extract_hashtags, keyword_tokens, text_length
 from marketmood.functions.time import account_age_at_least
 from marketmood.operators.joins import collect_small
-from marketmood.operators.sentiment import Lexicon, score_sentiment
+from marketmood.operators.sentiment import Lexicon, score_documents, score_sentiment
 
 # Phrases that mark follow-for-retweet bait, matched as substrings of the lower-cased text.
 BAIT_PHRASES = ("rt and follow", "rt & follow", "rt+follow", "follow and rt", "follow & rt", "follow+rt")
@@ -138,12 +138,26 @@ def flag_spam(df: DataFrame, drop_rules: bool = True) -> DataFrame:
     return out.drop(*SPAM_RULES) if drop_rules else out
 
 
-def flatten_status(df: DataFrame, lex: Lexicon, ingested_at="received_at") -> DataFrame:
+def flatten_status(df: DataFrame, lex: Lexicon | None, ingested_at="received_at",
+                   lexicon: DataFrame | None = None) -> DataFrame:
     """Nested raw status -> flat stored post record, stamped with ``ingested_at``.
 
     Adds UTF-16 text length, hashtag tokens, follower ratio, coordinates (null when not
-    geotagged) and the lexicon sentiment score of the text.
+    geotagged) and the lexicon sentiment score of the text.  With ``lex`` the score is
+    computed in-row; with ``lex=None`` it comes from the join form over ``lexicon``, per
+    delivery (``id``, ``received_at``; repeated deliveries are identical rows).
     """
+    if lex is None:
+        if lexicon is None:
+            raise ValueError("pass a Lexicon or the lexicon table")
+        keyed = df.select(F.struct("id", "received_at").alias("_k"), "text").dropDuplicates(["_k"])
+        scores = score_documents(keyed, lexicon, key="_k").select("_k", F.col("score").alias("_score"))
+        flat = _flat_columns(df.withColumn("_k", F.struct("id", "received_at")), ingested_at, F.lit(None), keep=("_k",))
+        return flat.join(scores, "_k", "left").withColumn("sentiment", F.col("_score")).drop("_k", "_score")
+    return _flat_columns(df, ingested_at, score_sentiment("text", lex))
+
+
+def _flat_columns(df: DataFrame, ingested_at, sentiment: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         F.col("id").alias("post_id"),
         F.col("user.id").alias("user_id"),
@@ -167,7 +181,8 @@ def flatten_status(df: DataFrame, lex: Lexicon, ingested_at="received_at") -> Da
         text_length("text").alias("text_length"),
         extract_hashtags("text").alias("hashtags"),
         "created_at",
-        score_sentiment("text", lex).alias("sentiment"),
+        sentiment.cast("double").alias("sentiment"),
+        *keep,
     )
 
 

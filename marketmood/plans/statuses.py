@@ -163,8 +163,12 @@ GROUP BY ALL"""
 
 def status_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery as a flat stored post record with derived fields and sentiment."""
-    lex = Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
-    return st.flatten_status(spread(_statuses(spark, root)), lex)
+    lexicon = table(spark, root, "sentiment_lexicon")
+    try:
+        lex = Lexicon.from_table(lexicon)
+    except ValueError:
+        lex = None
+    return st.flatten_status(spread(_statuses(spark, root)), lex, lexicon=lexicon)
 
 
 STATUS_FLATTEN_SQL = "WITH" + sentences_sql("statuses", "struct_pack(id := id, r := received_at)", "text") + f""",

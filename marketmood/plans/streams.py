@@ -62,9 +62,13 @@ FROM statuses"""
 def _ingest(spark: SparkSession, root: str) -> str:
     use_utc(spark)
     terms = track_terms(table(spark, root, "track_terms"))
-    lex = Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
+    lexicon = table(spark, root, "sentiment_lexicon")
+    try:
+        lex = Lexicon.from_table(lexicon)
+    except ValueError:
+        lex = None
     out, ckpt = _dirs(spark, "post_ingest")
-    jobs.run(jobs.ingest_posts(spark, table_path(root, "statuses"), terms, lex, out, ckpt))
+    jobs.run(jobs.ingest_posts(spark, table_path(root, "statuses"), terms, lex, out, ckpt, lexicon=lexicon))
     return out
 
 

@@ -96,13 +96,14 @@ def read_status_table(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------------------------- ingestion
 
 
-def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexicon, out: str,
-                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexicon | None, out: str,
+                 checkpoint: str, trigger: dict | None = None, lexicon: DataFrame | None = None) -> StreamingQuery:
     """Post ingestion: tracked English statuses -> flat, scored, spam-labelled post table.
 
     Per micro-batch: the batch is persisted once, counted, skipped when empty, enriched and
     written under ``<out>/posts`` (partitioned by UTC date and batch id), and its row count
     is written to the count log ``<out>/counts``.  Nothing is dropped for being spam.
+    A lexicon too large to embed (``lex=None``) is joined per batch from ``lexicon``.
     """
     s = read_status_stream(spark, source)
     kept = filter_language(s).filter(mentions_any("text", terms))
@@ -113,7 +114,8 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
             n = batch.count()
             if n == 0:
                 return
-            posts = flag_spam(post_spam_rules(flatten_status(spread(batch), lex), as_of="ingested_at"))
+            flat = flatten_status(spread(batch), lex, lexicon=lexicon)
+            posts = flag_spam(post_spam_rules(flat, as_of="ingested_at"))
             write_batch(posts.withColumn("date", utc_date("created_at")), batch_id, f"{out}/posts", ["date"])
             log = batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id long, n long")
             write_partitioned(log, f"{out}/counts", ["batch_id"])

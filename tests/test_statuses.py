@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from marketmood import schemas
 from marketmood.operators import statuses as st
 from tests.helpers import status, ts
@@ -72,3 +74,19 @@ def test_follower_ratio_null_without_friends(spark):
                                schemas.STATUS)
     got = {r["id"]: r["r"] for r in df.select("id", st.follower_ratio("user.followers", "user.friends").alias("r")).collect()}
     assert got == {1: None, 2: 0.5}
+
+
+def test_flatten_join_form_equals_in_row_form(spark):
+    import os
+
+    from marketmood.operators.sentiment import Lexicon
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    statuses = spark.read.schema(schemas.STATUS).parquet(root + "/statuses.parquet")
+    lexicon = spark.read.parquet(root + "/sentiment_lexicon.parquet")
+    in_row = st.flatten_status(statuses, Lexicon.from_table(lexicon))
+    joined = st.flatten_status(statuses, None, lexicon=lexicon)
+    assert joined.columns == in_row.columns
+    a = in_row.withColumn("sentiment", F.round("sentiment", 9))
+    b = joined.withColumn("sentiment", F.round("sentiment", 9))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
