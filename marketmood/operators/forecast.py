@@ -241,6 +241,17 @@ class LSTMModel:
         return samples.select(*cols).mapInPandas(run, out_schema)
 
 
+def train_forecaster(train: DataFrame, units: int = 32, epochs: int = 50, batch_size: int = 15,
+                     seed: int = 7) -> "LSTMModel":
+    """Fit the LSTM forecaster on training samples ``(position, features, label)``."""
+    return LSTMForecaster(units=units, epochs=epochs, batch_size=batch_size, seed=seed).fit(train)
+
+
+def predict(model: "LSTMModel", samples: DataFrame) -> DataFrame:
+    """Actual against predicted label for each sample (``bucket, position, actual, prediction``)."""
+    return model.transform(samples)
+
+
 # --------------------------------------------------------------------------- linear baseline
 
 

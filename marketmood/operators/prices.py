@@ -125,14 +125,19 @@ def price_bars(ticks: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
+def order_series(df: DataFrame, keys: Sequence[str], time: str = "bucket") -> DataFrame:
+    """Add ``position``: the 0-based time rank of each row within its key's series."""
+    w = Window.partitionBy(*keys).orderBy(time)
+    return df.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+
+
 def series_positions(bars: DataFrame) -> DataFrame:
     """0-based time rank of each bucket within its symbol's series.
 
     The window is partitioned by symbol; one symbol's series has at most one row per bucket,
     so a partition stays small however many ticks the symbol has.
     """
-    w = Window.partitionBy("symbol").orderBy("bucket")
-    return bars.select("symbol", "bucket", (F.row_number().over(w) - 1).cast("int").alias("position"), "change")
+    return order_series(bars, ["symbol"]).select("symbol", "bucket", "position", "change")
 
 
 def distinct_axes(bars: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -183,10 +183,19 @@ def price_only_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _report("prices", spark, root)
 
 
+def compare_feature_sets(spark: SparkSession, root: str, sets=("prices", "prices_sentiment")) -> DataFrame:
+    """Windows, split, training and hold-out errors for each feature set, one row per set."""
+    bars = _bars(spark, root)
+    rows = [_report(kind, spark, root, bars) for kind in sets]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def sentiment_forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out errors with prices alone and with prices plus company sentiment."""
-    bars = _bars(spark, root)
-    return _report("prices", spark, root, bars).unionByName(_report("prices_sentiment", spark, root, bars))
+    return compare_feature_sets(spark, root)
 
 
 # --------------------------------------------------------------------------- DuckDB SQL

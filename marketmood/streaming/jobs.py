@@ -125,10 +125,19 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
     return _start(kept.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
+# Post ingestion run as a pipeline; pass ``trigger={"processingTime": "2 seconds"}`` to run live.
+run_post_pipeline = ingest_posts
+
+
 def read_post_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(f"{out}/posts").select(*columns)
 
 
+def running_total(spark: SparkSession, out: str) -> DataFrame:
+    """Per-batch counts and the running total of the ingestion count log."""
+    return read_counts(spark, out)
+
+
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
     """Count log with a running total; survives restarts because it is a table."""
     log = spark.read.schema("n long, batch_id long").parquet(f"{out}/counts")
@@ -301,6 +310,10 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
     return _start(feed.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
+# The replication job under its operator name.
+sync_table = sync_serving_copy
+
+
 def read_serving_copy(spark: SparkSession, out: str) -> DataFrame:
     copy = spark.read.schema(COPY_SCHEMA).parquet(f"{out}/copy")
     return copy.filter(~F.col("deleted")).select("tweet_id", "user_id", "text", "sentiment", "status_created_at", "seq")
