@@ -18,7 +18,10 @@ from marketmood.operators.joins import collect_small
 # Hashtag substrings of the watch list.
 WATCHLIST = ("amzn", "aapl", "fb")
 
-ALIASES_MAX = 10_000
+# Alias lists up to EXPR_ALIASES_MAX become a chain of `contains`; up to ALIASES_MAX an
+# Aho-Corasick automaton in a vectorized UDF; longer lists are refused.
+EXPR_ALIASES_MAX = 200
+ALIASES_MAX = 2_000_000
 
 
 def alias_table(aliases: DataFrame) -> dict[str, list[str]]:
@@ -41,7 +44,12 @@ def _contains_any(text: Column, needles: Sequence[str]) -> Column:
 
 def entities_of(tags_text, aliases: dict[str, list[str]]) -> Column:
     """Array of the entities whose aliases occur in ``lower(tags_text)``, each at most once."""
-    low = F.lower(F.col(tags_text) if isinstance(tags_text, str) else tags_text)
+    col = F.col(tags_text) if isinstance(tags_text, str) else tags_text
+    if sum(len(a) for a in aliases.values()) > EXPR_ALIASES_MAX:
+        from marketmood.operators.matching import substring_entities
+
+        return substring_entities(aliases)(col)
+    low = F.lower(col)
     hits = [F.when(_contains_any(low, a), F.lit(e)) for e, a in aliases.items()]
     if not hits:
         return F.array().cast("array<string>")

@@ -1,0 +1,72 @@
+"""Vectorized matchers for lookup lists too long to compile into column expressions.
+
+Short lists become plain Spark expressions (``arrays_overlap`` of tokens, a chain of
+``contains``), which cost time proportional to the list for every row.  Longer lists (up to a
+checked bound) are shipped once per task as a hashed set or an Aho-Corasick automaton and
+applied to Arrow batches, costing time proportional to the text instead.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from marketmood.session import ship_with_tasks
+
+_NON_TOKEN = re.compile(r"[^a-z0-9]+")
+
+
+def token_match(terms: Sequence[str]):
+    """pandas UDF: True when any whole lower-cased ``[a-z0-9]`` token of the text is a term."""
+    vocab = frozenset(t.lower() for t in terms)
+
+    @pandas_udf("boolean")
+    def matches(text: pd.Series) -> pd.Series:
+        def one(s):
+            if s is None:
+                return False
+            return any(tok in vocab for tok in _NON_TOKEN.split(s.lower()) if tok)
+
+        return text.map(one).astype(bool)
+
+    return matches
+
+
+def substring_entities(aliases: dict[str, Sequence[str]]):
+    """pandas UDF: sorted entities whose aliases occur as substrings of the lower-cased text."""
+    import ahocorasick
+
+    pairs = sorted((a.lower(), e) for e, al in aliases.items() for a in al if a)
+
+    @pandas_udf("array<string>")
+    def entities(text: pd.Series) -> pd.Series:
+        auto = ahocorasick.Automaton()
+        for alias, entity in pairs:
+            prev = auto.get(alias, set())
+            auto.add_word(alias, prev | {entity})
+        auto.make_automaton()
+
+        def one(s):
+            if s is None:
+                return []
+            found = set()
+            for _, ents in auto.iter(s.lower()):
+                found |= ents
+            return sorted(found)
+
+        return text.map(one)
+
+    return entities
+
+
+def mentions_any_udf(text, terms: Sequence[str]) -> Column:
+    c = F.col(text) if isinstance(text, str) else text
+    return token_match(terms)(c)
+
+
+ship_with_tasks(__name__)

@@ -19,8 +19,10 @@ SPAM_RULES = (
     "age_ok", "activity_ok", "audience_ok", "profile_ok", "tag_count_ok", "content_ok", "no_bait_ok",
 )
 
-# Largest keyword list embedded in the plan.
-TERMS_MAX = 100_000
+# Keyword lists up to EXPR_TERMS_MAX are compiled into the plan; up to TERMS_MAX they are
+# matched by a vectorized UDF holding a hashed set; longer lists are refused.
+EXPR_TERMS_MAX = 500
+TERMS_MAX = 5_000_000
 
 
 def _col(c) -> Column:
@@ -41,6 +43,10 @@ def mentions_any(text, terms: list[str]) -> Column:
     """True when a whole token of the lower-cased text equals one of ``terms``."""
     if not terms:
         return F.lit(False)
+    if len(terms) > EXPR_TERMS_MAX:
+        from marketmood.operators.matching import mentions_any_udf
+
+        return mentions_any_udf(text, terms)
     return F.coalesce(F.arrays_overlap(keyword_tokens(text), F.array(*[F.lit(t) for t in terms])), F.lit(False))
 
 
