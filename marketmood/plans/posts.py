@@ -21,7 +21,7 @@ from marketmood.plans.common import (
     utf16_len_sql,
 )
 
-# Companies whose series are compared when filling gaps: the series to fill and the reference.
+# Companies whose series are compared when filling gaps: the series to fill, and the one whose extra buckets it gets.
 FILL_TARGET, FILL_LIKE = "Apple", "Facebook"
 
 # Right-closed unit bins of the sentiment histogram.
