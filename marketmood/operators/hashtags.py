@@ -59,15 +59,22 @@ def top_hashtags(posts: DataFrame, k: int = 10, minutes: int = 30) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("bucket", "rank", "tag", "n")
 
 
-def sentiment_histogram(posts: DataFrame, edges=(0, 1, 2, 3, 4, 5), column: str = "sentiment") -> DataFrame:
+def sentiment_histogram(posts: DataFrame, edges=(0, 1, 2, 3, 4, 5), column: str = "sentiment",
+                        include_lowest: bool = False) -> DataFrame:
     """Posts per right-closed bin ``(lo, hi]``; empty bins show 0; values outside count nowhere.
 
+    With ``include_lowest`` the first bin is ``[lo, hi]``, so a score of exactly 0 counts.
+
     Conditional counts in one aggregation, then a ``stack`` into one row per bin: one pass
     with map-side partial counts and no join with a bin table.
     """
     s = F.col(column)
     pairs = list(zip(edges, edges[1:]))
-    counts = posts.agg(*[F.count_if((s > lo) & (s <= hi)).alias(f"b{i}") for i, (lo, hi) in enumerate(pairs)])
+    def inside(i, lo, hi):
+        low = (s >= lo) if (include_lowest and i == 0) else (s > lo)
+        return low & (s <= hi)
+
+    counts = posts.agg(*[F.count_if(inside(i, lo, hi)).alias(f"b{i}") for i, (lo, hi) in enumerate(pairs)])
     rows = ", ".join(
         f"CAST({float(lo)} AS DOUBLE), CAST({float(hi)} AS DOUBLE), b{i}" for i, (lo, hi) in enumerate(pairs)
     )

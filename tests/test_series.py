@@ -122,3 +122,19 @@ def test_forecast_error_metrics_are_row_wise(spark):
     assert (r["n"], r["mae"], r["mse"], r["rmse"]) == (2, 0.0, 0.0, 0.0)
     empty = fx.forecast_error_metrics(df.filter(F.lit(False))).first()
     assert empty["n"] == 0 and empty["mae"] is None
+
+
+def test_gap_zero_keeps_all_twelve_steps(spark):
+    m = fx.number_rows(_matrix(spark, 14))
+    got = fx.lookback_windows(m, ["FB"], "FB", gap=0).orderBy("position").collect()
+    assert [len(r["features"]) for r in got] == [12, 12]
+    assert [s[0] for s in got[0]["features"]] == [float(i) for i in range(12)]
+
+
+def test_histogram_can_count_exact_zeros(spark):
+    from marketmood.operators.hashtags import sentiment_histogram
+
+    df = spark.createDataFrame([(0.0,), (0.5,), (None,)], "sentiment double")
+    default = [r["n"] for r in sentiment_histogram(df).orderBy("bin_lo").collect()]
+    lowest = [r["n"] for r in sentiment_histogram(df, include_lowest=True).orderBy("bin_lo").collect()]
+    assert default == [1, 0, 0, 0, 0] and lowest == [2, 0, 0, 0, 0]

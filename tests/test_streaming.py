@@ -116,3 +116,19 @@ def test_sync_applies_feed_once_across_restart(spark):
     pos = {r["shard"]: r["seq"] for r in jobs.current_positions(spark, base).groupBy("shard").max("seq")
            .withColumnRenamed("max(seq)", "seq").collect()}
     assert pos == {"s1": 101, "s2": 7}
+
+
+def test_failed_write_fails_the_batch_and_is_retried(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="fail-")
+    drop_file(spark, src, "part-a", statuses_a())
+    blocked = f"{base}/out"
+    with open(blocked, "w") as fh:  # a file where the output folder should be
+        fh.write("x")
+    with pytest.raises(StreamingQueryException):
+        jobs.run(jobs.write_status_stream(spark, src, blocked + "/t", f"{base}/ckpt"))
+    os.remove(blocked)
+    jobs.run(jobs.write_status_stream(spark, src, blocked + "/t", f"{base}/ckpt"))
+    assert sorted(r["id"] for r in jobs.read_status_table(spark, blocked + "/t").collect()) == [1, 2, 3, 4]
