@@ -64,8 +64,13 @@ def sentiment_columns(entities: list[str]) -> list[str]:
     return [f"{e}_sentiment" for e in entities]
 
 
-def feature_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame, list[str]]:
-    """Positioned matrix of imputed company sentiments then symbols, on WFC-observed buckets."""
+def feature_matrix(spark: SparkSession, root: str, bars=None, fit_before=None) -> tuple[DataFrame, list[str]]:
+    """Positioned matrix of imputed company sentiments then symbols, on WFC-observed buckets.
+
+    Sentiment gaps get each company's mean of bucket means over all buckets, which lets the
+    test period inform the fill; pass ``fit_before`` (an instant) to take the means only from
+    earlier buckets.
+    """
     aliases = ent.alias_table(table(spark, root, "company_aliases"))
     entities = _entities(aliases)
     tagged = ent.tag_entities(table(spark, root, "post_docs"), aliases, "hashtags")
@@ -75,7 +80,8 @@ def feature_matrix(spark: SparkSession, root: str, bars=None) -> tuple[DataFrame
         .checkpoint()
     )
     scols = sentiment_columns(entities)
-    found = {r["entity"]: r["m"] for r in series.groupBy("entity").agg(F.avg("mean_sentiment").alias("m")).collect()}
+    fit = series if fit_before is None else series.filter(F.col("bucket") < F.lit(fit_before))
+    found = {r["entity"]: r["m"] for r in fit.groupBy("entity").agg(F.avg("mean_sentiment").alias("m")).collect()}
     means = {c: found.get(e) for c, e in zip(scols, entities)}
     wide_sent = series.groupBy("bucket").pivot("entity", entities).agg(F.first("mean_sentiment"))
     wide_sent = wide_sent.select("bucket", *[F.col(f"`{e}`").alias(c) for e, c in zip(entities, scols)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmood.operators import features as fx
 from marketmood.plans import posts
+from tests.conftest import data_dir as data_dir_for
 from tests.helpers import UTC, post_doc, write_tables
 
 ALIASES = [dict(entity="Apple", alias="apple", symbol="AAPL"), dict(entity="Apple", alias="aapl", symbol="AAPL"),
@@ -138,3 +139,13 @@ def test_histogram_can_count_exact_zeros(spark):
     default = [r["n"] for r in sentiment_histogram(df).orderBy("bin_lo").collect()]
     lowest = [r["n"] for r in sentiment_histogram(df, include_lowest=True).orderBy("bin_lo").collect()]
     assert default == [1, 0, 0, 0, 0] and lowest == [2, 0, 0, 0, 0]
+
+
+def test_imputation_means_can_come_from_the_training_range(spark):
+    from marketmood.plans import analysis
+
+    root = data_dir_for("sf0.01")
+    full, cols = analysis.feature_matrix(spark, root)
+    cut = full.agg(F.max("bucket")).first()[0]
+    early, _ = analysis.feature_matrix(spark, root, fit_before=cut)
+    assert early.count() == full.count() and early.columns == full.columns
