@@ -10,7 +10,7 @@ from marketmood.functions.text import join_tags
 from marketmood.functions.time import format_timestamp
 from marketmood.operators import entities as ent
 from marketmood.operators import hashtags as ht
-from marketmood.operators.statuses import flag_spam, post_spam_rules
+from marketmood.operators.statuses import BAIT_PHRASES, flag_spam, post_spam_rules
 from marketmood.sources.posts import load_posts
 from marketmood.plans.common import (
     TAG_OCCURRENCES_CTE,
@@ -21,7 +21,8 @@ from marketmood.plans.common import (
     utf16_len_sql,
 )
 
-# Companies whose series are compared when filling gaps: the series to fill, and the one whose extra buckets it gets.
+# Companies whose series are compared when filling gaps: the series to fill, and the one
+# whose extra buckets it receives.
 FILL_TARGET, FILL_LIKE = "Apple", "Facebook"
 
 # Right-closed unit bins of the sentiment histogram.
@@ -168,10 +169,7 @@ def stored_post_spam_flags(spark: SparkSession, root: str) -> DataFrame:
     return flag_spam(post_spam_rules(posts(spark, root))).select("doc_id", "spam", "failed")
 
 
-_BAIT_SQL = " OR ".join(
-    f"contains(lower(text), '{p}')" for p in ("rt and follow", "rt & follow", "rt+follow", "follow and rt",
-                                              "follow & rt", "follow+rt")
-)
+_BAIT_SQL = " OR ".join(f"contains(lower(text), '{p}')" for p in BAIT_PHRASES)
 
 STORED_POST_SPAM_FLAGS_SQL = "WITH" + TYPED_POSTS_CTE + f""",
 rules AS (

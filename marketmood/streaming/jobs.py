@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marketmood import schemas
 from marketmood.functions.text import extract_hashtags, join_tags
@@ -90,7 +90,7 @@ STATUS_WITH_DATE = StructType(list(schemas.STATUS.fields) + [StructField("date",
 
 
 def read_status_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, STATUS_WITH_DATE, ["date"]).drop("batch_id")
+    return read_batches(spark, out, STATUS_WITH_DATE).drop("batch_id")
 
 
 # ----------------------------------------------------------------------------- ingestion

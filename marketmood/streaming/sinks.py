@@ -19,11 +19,12 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[s
     write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*partition_by, "batch_id"])
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
-    """Read a batch-partitioned folder with its declared schema; ``batch_id`` is kept."""
-    fields = list(schema.fields)
-    full = StructType(fields + [StructField("batch_id", LongType(), True)])
-    del partition_by
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a batch-partitioned folder with its declared schema (partition columns included).
+
+    ``batch_id`` is kept; every row written by a committed or replayed batch appears once.
+    """
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
     return spark.read.schema(full).parquet(path)
 
 
