@@ -61,3 +61,20 @@ def test_keyed_layout_date_filter_is_exact(spark):
     assert out.count() == 10
     assert out.filter(F.col("date").isNull()).count() == 1
     assert sorted(r["doc_id"] for r in out.filter(F.col("date") == F.lit("2026-03-02").cast("date")).collect()) == ["d0", "d3", "d6"]
+
+
+def test_keyed_layout_prunes_buckets_and_dates(spark):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = tables.keyed_post_layout(spark, root)
+    some = table.select("post_id", "date").first()
+    def formatted(df):
+        return spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+    lookup = table.filter(F.col("post_id") == some["post_id"])
+    leaves = lookup._jdf.queryExecution().executedPlan().collectLeaves()
+    buckets = leaves.apply(0).optionalBucketSet()
+    assert buckets.isDefined() and buckets.get().cardinality() == 1
+    dated = table.filter(F.col("date") == F.lit(some["date"]))
+    assert "PartitionFilters: [isnotnull(date" in formatted(dated)
