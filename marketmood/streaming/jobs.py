@@ -97,7 +97,8 @@ def read_status_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexicon | None, out: str,
-                 checkpoint: str, trigger: dict | None = None, lexicon: DataFrame | None = None) -> StreamingQuery:
+                 checkpoint: str, trigger: dict | None = None, lexicon: DataFrame | None = None,
+                 files_per_batch: int | None = None) -> StreamingQuery:
     """Post ingestion: tracked English statuses -> flat, scored, spam-labelled post table.
 
     Per micro-batch: the batch is persisted once, counted, skipped when empty, enriched and
@@ -105,7 +106,7 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
     is written to the count log ``<out>/counts``.  Nothing is dropped for being spam.
     A lexicon too large to embed (``lex=None``) is joined per batch from ``lexicon``.
     """
-    s = read_status_stream(spark, source)
+    s = read_status_stream(spark, source, max_files_per_trigger=files_per_batch)
     kept = filter_language(s).filter(mentions_any("text", terms))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -193,8 +194,9 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
 # ----------------------------------------------------------------------------- roll-ups
 
 
-def _live_posts(spark: SparkSession, source: str, terms: list[str], minutes: int, lateness_minutes: int):
-    s = read_status_stream(spark, source)
+def _live_posts(spark: SparkSession, source: str, terms: list[str], minutes: int, lateness_minutes: int,
+                files_per_batch: int | None = None):
+    s = read_status_stream(spark, source, max_files_per_trigger=files_per_batch)
     kept = filter_language(s).filter(mentions_any("text", terms))
     bucket = time_bucket("created_at", minutes)
     on_time = F.col("received_at") < F.col("bucket") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
@@ -209,7 +211,8 @@ def _changelog(out: str):
 
 
 def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: str, checkpoint: str,
-                      minutes: int = 30, lateness_minutes: int = 90, trigger: dict | None = None) -> StreamingQuery:
+                      minutes: int = 30, lateness_minutes: int = 90, trigger: dict | None = None,
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Hashtag occurrences per bucket on the live stream, counting deliveries that arrive
     within ``lateness_minutes`` of their bucket's start.
 
@@ -217,7 +220,7 @@ def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: s
     counts are appended per batch to a changelog, read back as the last value per key.
     """
     use_disk_state(spark)
-    live = _live_posts(spark, source, terms, minutes, lateness_minutes)
+    live = _live_posts(spark, source, terms, minutes, lateness_minutes, files_per_batch)
     tags = live.select("bucket", F.explode(extract_hashtags("text")).alias("tag"))
     tags = tags.withColumn("tag", F.lower("tag")).filter(~F.col("tag").isin(*BLANK_TAGS))
     counts = (

@@ -132,3 +132,24 @@ def test_failed_write_fails_the_batch_and_is_retried(spark):
     os.remove(blocked)
     jobs.run(jobs.write_status_stream(spark, src, blocked + "/t", f"{base}/ckpt"))
     assert sorted(r["id"] for r in jobs.read_status_table(spark, blocked + "/t").collect()) == [1, 2, 3, 4]
+
+
+def test_tag_counts_over_several_batches_equal_one_batch(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    rows = [status(10 + i, f"#AAPL stocks {i}", created=f"2026-03-02T{10 + i // 4:02d}:{(i * 7) % 60:02d}:00",
+                   received=f"2026-03-02T{10 + i // 4:02d}:{(i * 7) % 60:02d}:30") for i in range(24)]
+    rows.append(status(99, "#aapl stocks late", created="2026-03-02T10:05:00", received="2026-03-02T15:00:00"))
+    for k in range(5):
+        drop_file(spark, src, f"part-{k}", rows[k * 5:(k + 1) * 5])
+
+    def run(files_per_batch):
+        base = tempfile.mkdtemp(prefix="tags-")
+        jobs.run(jobs.stream_tag_counts(spark, src, TERMS, f"{base}/out", f"{base}/ckpt", files_per_batch=files_per_batch))
+        ch = spark.read.schema("tag string, bucket timestamp, n long, batch_id long").parquet(f"{base}/out")
+        return ch, {(r["tag"], r["bucket"]): r["n"] for r in latest_per_key(ch, ["tag", "bucket"], ["n"]).collect()}
+
+    changes, many = run(1)
+    _, one = run(None)
+    assert changes.select("batch_id").distinct().count() > 1
+    assert many == one
+    assert sum(one.values()) == 24
