@@ -20,7 +20,7 @@ from marketmood.operators.hashtags import BLANK_TAGS
 from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
-from marketmood.operators.tables import write_partitioned
+from marketmood.operators.tables import path_exists, write_partitioned
 from marketmood.session import ship_with_tasks
 from marketmood.sources.statuses import file_glob, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
@@ -130,8 +130,20 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
 run_post_pipeline = ingest_posts
 
 
+def post_table_schema(spark: SparkSession) -> StructType:
+    """Schema of the ingested post table (flat record, spam, date and batch id)."""
+    empty = spark.createDataFrame([], schemas.STATUS)
+    flat = flag_spam(post_spam_rules(flatten_status(empty, Lexicon({}, frozenset())), as_of="ingested_at"))
+    dated = flat.withColumn("date", utc_date("created_at")).withColumn("batch_id", F.lit(0).cast("bigint"))
+    return dated.schema
+
+
 def read_post_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out}/posts").select(*columns)
+    """The ingested post table; empty (with its schema) when no batch kept a row."""
+    schema = post_table_schema(spark)
+    if not path_exists(spark, f"{out}/posts"):
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).parquet(f"{out}/posts").select(*columns)
 
 
 def running_total(spark: SparkSession, out: str) -> DataFrame:
@@ -141,6 +153,8 @@ def running_total(spark: SparkSession, out: str) -> DataFrame:
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
     """Count log with a running total; survives restarts because it is a table."""
+    if not path_exists(spark, f"{out}/counts"):
+        return spark.createDataFrame([], "batch_id long, n long, running_total long")
     log = spark.read.schema("n long, batch_id long").parquet(f"{out}/counts")
     # One row per micro-batch, so this small window is cheap.
     total = F.sum("n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))

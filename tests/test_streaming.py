@@ -153,3 +153,11 @@ def test_tag_counts_over_several_batches_equal_one_batch(spark):
     assert changes.select("batch_id").distinct().count() > 1
     assert many == one
     assert sum(one.values()) == 24
+
+
+def test_ingestion_with_nothing_kept_reads_back_empty(spark):
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="empty-")
+    drop_file(spark, src, "part-a", [status(1, "nothing tracked here", lang="en"), status(2, "#AAPL", lang="de")])
+    jobs.run(jobs.ingest_posts(spark, src, TERMS, lex(), f"{base}/out", f"{base}/ckpt"))
+    assert jobs.read_post_table(spark, f"{base}/out", ["post_id", "spam"]).count() == 0
+    assert jobs.read_counts(spark, f"{base}/out").count() == 0
