@@ -78,3 +78,15 @@ def test_keyed_layout_prunes_buckets_and_dates(spark):
     assert buckets.isDefined() and buckets.get().cardinality() == 1
     dated = table.filter(F.col("date") == F.lit(some["date"]))
     assert "PartitionFilters: [isnotnull(date" in formatted(dated)
+
+
+def test_backup_upsert_run_twice_is_unchanged(spark):
+    from marketmood import schemas
+    from marketmood.operators.tables import upsert_backup
+
+    docs = spark.createDataFrame([post_doc("a", 1, sentiment="2.7"), post_doc("b", 2, sentiment=None)], schemas.POST_DOC)
+    backup = VersionedTable(spark, tempfile.mkdtemp(prefix="backup-"))
+    upsert_backup(docs, backup, "doc_id", "sentiment", tables.RETYPED_DOC)
+    first = sorted(map(tuple, backup.read(tables.RETYPED_DOC).collect()))
+    upsert_backup(docs, backup, "doc_id", "sentiment", tables.RETYPED_DOC)
+    assert sorted(map(tuple, backup.read(tables.RETYPED_DOC).collect())) == first and len(first) == 1
