@@ -81,6 +81,30 @@ def sentiment_histogram(posts: DataFrame, edges=(0, 1, 2, 3, 4, 5), column: str
     return counts.selectExpr(f"stack({len(pairs)}, {rows}) AS (bin_lo, bin_hi, n)")
 
 
+def hashtag_bursts(posts: DataFrame, minutes: int = 30, history: int = 6, factor: float = 3.0,
+                   min_count: int = 5) -> DataFrame:
+    """Tag buckets whose occurrences reach ``factor`` times the tag's trailing mean.
+
+    The trailing mean covers the ``history`` buckets before each bucket (empty buckets count
+    as 0).  A bucket is a burst when it has at least ``min_count`` occurrences and at least
+    ``factor`` times that mean; ``ratio`` is null when the tag had no earlier occurrence.
+    The window is partitioned by tag and holds one row per bucket, so a very common tag
+    adds rows only as time passes, not as posts pile up.
+    """
+    width = minutes * 60
+    occ = tag_occurrences(posts, minutes).filter(F.col("bucket").isNotNull())
+    counts = occ.groupBy("tag", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    t = F.unix_seconds("bucket")
+    w = Window.partitionBy("tag").orderBy(t).rangeBetween(-history * width, -width)
+    trailing = F.coalesce(F.sum("n").over(w), F.lit(0)) / F.lit(float(history))
+    scored = counts.withColumn("trailing_mean", trailing)
+    burst = (F.col("n") >= min_count) & (F.col("n") >= F.col("trailing_mean") * factor)
+    return scored.filter(burst).select(
+        "tag", "bucket", "n", "trailing_mean",
+        F.when(F.col("trailing_mean") > 0, F.col("n") / F.col("trailing_mean")).alias("ratio"),
+    )
+
+
 def hashtag_reach(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct authors (HyperLogLog++) and exact occurrences per tag and UTC day."""
     occ = tag_occurrences(posts, extra=("user_id", "created_at"))

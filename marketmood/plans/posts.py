@@ -73,6 +73,23 @@ ranked AS (SELECT bucket, tag, n,
 SELECT bucket, rank, tag, n FROM ranked WHERE rank <= 10"""
 
 
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtag buckets with at least 5 uses and 3 times the tag's mean of the previous 3 hours."""
+    return ht.hashtag_bursts(posts(spark, root))
+
+
+HASHTAG_BURSTS_SQL = "WITH" + TAG_OCCURRENCES_CTE + """,
+counts AS (SELECT tag, bucket, count(*) AS n FROM occ WHERE bucket IS NOT NULL GROUP BY tag, bucket),
+trail AS (
+  SELECT tag, bucket, n,
+         coalesce(sum(n) OVER (PARTITION BY tag ORDER BY epoch(bucket)
+                               RANGE BETWEEN 10800 PRECEDING AND 1800 PRECEDING), 0) / 6.0 AS trailing_mean
+  FROM counts
+)
+SELECT tag, bucket, n, trailing_mean, CASE WHEN trailing_mean > 0 THEN n / trailing_mean END AS ratio
+FROM trail WHERE n >= 5 AND n >= trailing_mean * 3"""
+
+
 def approx_hashtag_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct authors and exact occurrences per lower-cased hashtag and day."""
     return ht.hashtag_reach(posts(spark, root))
