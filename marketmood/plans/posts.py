@@ -208,6 +208,18 @@ SELECT doc_id,
 FROM rules"""
 
 
+POST_DOCUMENT_EXPORT_SQL = "WITH" + TYPED_POSTS_CTE + """,
+docs AS (
+  SELECT doc_id, CAST(to_json(struct_pack(
+      tweet_id := post_id, UserID := user_id, Text := text,
+      HashTags := array_to_string(hashtags, ' '),
+      StatusCreatedAt := strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || '+0000',
+      Sentiment := CAST(sentiment AS VARCHAR))) AS VARCHAR) AS j
+  FROM typed_posts
+)
+SELECT doc_id, regexp_replace(j, '"Sentiment":"([-0-9.]+)"}$', '"Sentiment":\\1}') AS document FROM docs"""
+
+
 def post_document_export(spark: SparkSession, root: str) -> DataFrame:
     """Typed stored posts rendered back into compact JSON documents."""
     p = posts(spark, root)
