@@ -308,6 +308,15 @@ def symbol_pivot(spark: SparkSession, root: str) -> DataFrame:
     return symbol_matrix(spark, root)[0]
 
 
+SYMBOL_PIVOT_SQL = "WITH" + _TICKS_CTE + """,
+bars AS (
+  SELECT symbol, to_timestamp(floor(epoch(ts) / 1800) * 1800) AS bucket,
+         CAST(sum(CAST(change AS DECIMAL(38, 12))) AS DOUBLE) AS change
+  FROM typed_ticks WHERE ts IS NOT NULL GROUP BY ALL
+)
+PIVOT bars ON symbol USING first(change) GROUP BY bucket"""
+
+
 def sentiment_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Positioned feature matrix: imputed company sentiments then symbols, WFC-observed buckets."""
     return feature_matrix(spark, root)[0]
