@@ -26,8 +26,6 @@ from marketmood.sources.statuses import file_glob, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
-# Exact JSON round trip of a status row, microseconds included.
-ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -180,7 +178,7 @@ def _first_arrival(key, frames: Iterator[pd.DataFrame], state):
     if best is None:
         return
     state.update((True,))
-    yield best[["id", "_row"]]
+    yield best
 
 
 def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -189,20 +187,18 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
     Keyed state remembers every id already emitted (no watermark, so no id is dropped
     however late); the state lives in the checkpoint, so a restart never lets an id through
-    twice.  Rows travel through the stateful step as compact JSON to keep nested fields.
+    twice.  Nested ``geo`` and ``user`` pass through the stateful step unchanged.
     """
     use_disk_state(spark)
     s = read_status_stream(spark, source)
-    packed = s.select("id", "received_at", F.to_json(F.struct(*s.columns), ROW_JSON).alias("_row"))
-    firsts = packed.groupBy("id").applyInPandasWithState(
+    firsts = s.groupBy("id").applyInPandasWithState(
         _first_arrival,
-        outputStructType="id long, _row string",
+        outputStructType=schemas.STATUS,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    rows = firsts.select(F.from_json("_row", schemas.STATUS, ROW_JSON).alias("r")).select("r.*")
-    return _start(rows.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    return _start(firsts.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 # ----------------------------------------------------------------------------- roll-ups
