@@ -105,7 +105,7 @@ def status_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     out, ckpt = _dirs(spark, "status_dedupe")
     jobs.run(jobs.dedupe_status_stream(spark, table_path(root, "statuses"), out, ckpt))
-    return spark.read.schema(schemas.STATUS).parquet(out)
+    return jobs.read_first_arrivals(spark, out)
 
 
 STATUS_DEDUPE_STREAM_SQL = """

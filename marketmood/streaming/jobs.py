@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DateType, StructField, StructType
 
 from marketmood import schemas
@@ -21,7 +17,6 @@ from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
 from marketmood.operators.tables import path_exists, write_partitioned
-from marketmood.session import ship_with_tasks
 from marketmood.sources.statuses import file_glob, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
 
@@ -43,8 +38,21 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+def _start(writer, checkpoint: str, trigger: dict | None, partitions: int | None = None) -> StreamingQuery:
+    """Start a query with its shuffle (and state) partitions set to ``partitions``.
+
+    A stream copies the session's settings when it starts, so the count is set only around
+    ``start()`` and the session keeps its own value.  It defaults to the cluster's cores; a
+    restarted query keeps the count recorded in its checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -162,43 +170,37 @@ def read_counts(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------------------------- dedupe
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state):
-    """Emit the earliest delivery of an id the first time the id is seen; remember it."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        cand = pdf.sort_values("received_at", kind="stable").iloc[[0]]
-        if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = cand
-    if best is None:
-        return
-    state.update((True,))
-    yield best
+def _changelog(out: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, out, [])
+
+    return sink
 
 
-def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """One row per status id, the delivery with the smallest ``received_at``.
 
-    Keyed state remembers every id already emitted (no watermark, so no id is dropped
-    however late); the state lives in the checkpoint, so a restart never lets an id through
-    twice.  Nested ``geo`` and ``user`` pass through the stateful step unchanged.
+def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+    """One row per status id: the delivery with the smallest ``received_at``.
+
+    A streaming aggregation keeps ``min_by(row, received_at)`` per id in the state store (no
+    watermark, so no id is dropped however late), independent of arrival order.  Each batch
+    appends the ids it touched, with their current first delivery, to a changelog; reading it
+    back keeps the last entry per id (:func:`read_first_arrivals`), so an id is never
+    returned twice, also across restarts.  All of it runs in the JVM.
     """
     use_disk_state(spark)
     s = read_status_stream(spark, source)
-    firsts = s.groupBy("id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=schemas.STATUS,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _start(firsts.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    firsts = s.groupBy("id").agg(F.min_by(F.struct(*s.columns), F.col("received_at")).alias("row"))
+    rows = firsts.select("row.*")
+    return _start(rows.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger,
+                  partitions)
+
+
+def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """The de-duplicated statuses: the last changelog entry of every id."""
+    log = read_batches(spark, out, schemas.STATUS)
+    best = log.groupBy("id").agg(F.max_by(F.struct(*[c for c in schemas.STATUS.fieldNames()]), "batch_id").alias("r"))
+    return best.select("r.*")
 
 
 # ----------------------------------------------------------------------------- roll-ups
@@ -213,13 +215,6 @@ def _live_posts(spark: SparkSession, source: str, terms: list[str], minutes: int
     return kept.withColumn("bucket", bucket).filter(on_time)
 
 
-def _changelog(out: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, out, [])
-
-    return sink
-
-
 def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: str, checkpoint: str,
                       minutes: int = 30, lateness_minutes: int = 90, trigger: dict | None = None,
                       files_per_batch: int | None = None) -> StreamingQuery:
@@ -331,5 +326,3 @@ def read_serving_copy(spark: SparkSession, out: str) -> DataFrame:
     copy = spark.read.schema(COPY_SCHEMA).parquet(f"{out}/copy")
     return copy.filter(~F.col("deleted")).select("tweet_id", "user_id", "text", "sentiment", "status_created_at", "seq")
 
-
-ship_with_tasks(__name__)

@@ -79,7 +79,7 @@ def test_dedupe_keeps_first_arrival_across_restart(spark):
     jobs.run(jobs.dedupe_status_stream(spark, src, f"{base}/out", f"{base}/ckpt"))
     drop_file(spark, src, "part-b", statuses_b())
     jobs.run(jobs.dedupe_status_stream(spark, src, f"{base}/out", f"{base}/ckpt"))
-    rows = spark.read.schema(schemas.STATUS).parquet(f"{base}/out").collect()
+    rows = jobs.read_first_arrivals(spark, f"{base}/out").collect()
     assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5, 6]
     first = [r for r in rows if r["id"] == 1][0]
     assert first["received_at"].minute == 0 and first["user"]["statuses"] == 500
