@@ -38,14 +38,14 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, partitions: int | None = None) -> StreamingQuery:
+def _start(spark: SparkSession, writer, checkpoint: str, trigger: dict | None,
+           partitions: int | None = None) -> StreamingQuery:
     """Start a query with its shuffle (and state) partitions set to ``partitions``.
 
     A stream copies the session's settings when it starts, so the count is set only around
     ``start()`` and the session keeps its own value.  It defaults to the cluster's cores; a
     restarted query keeps the count recorded in its checkpoint.
     """
-    spark = SparkSession.getActiveSession()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
@@ -68,7 +68,7 @@ def copy_status_stream(spark: SparkSession, source: str, out: str, checkpoint: s
                        trigger: dict | None = None) -> StreamingQuery:
     """Read the raw status feed as a stream and append it, exactly once, to a Parquet folder."""
     s = read_status_stream(spark, source)
-    return _start(s.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    return _start(spark, s.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 def write_post_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -78,12 +78,13 @@ def write_post_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     Each micro-batch lands in its own ``batch_id`` partitions with dynamic overwrite, so a
     replayed or restarted batch replaces its rows; a write error fails the batch.
     """
+    spark = stream.sparkSession
     dated = stream.withColumn("date", utc_date(time_column))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, out, ["date"])
 
-    return _start(dated.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(spark, dated.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def write_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -129,7 +130,7 @@ def ingest_posts(spark: SparkSession, source: str, terms: list[str], lex: Lexico
         finally:
             batch.unpersist()
 
-    return _start(kept.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(spark, kept.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 # Post ingestion run as a pipeline; pass ``trigger={"processingTime": "2 seconds"}`` to run live.
@@ -192,7 +193,7 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
     s = read_status_stream(spark, source)
     firsts = s.groupBy("id").agg(F.min_by(F.struct(*s.columns), F.col("received_at")).alias("row"))
     rows = firsts.select("row.*")
-    return _start(rows.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger,
+    return _start(spark, rows.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger,
                   partitions)
 
 
@@ -233,7 +234,7 @@ def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: s
         .groupBy("tag", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
+    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
 
 
 def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str], aliases: dict[str, list[str]],
@@ -256,7 +257,7 @@ def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str],
             F.count(F.lit(1)).alias("n_posts"),
         )
     )
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
+    return _start(spark, agg.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
 
 
 # ----------------------------------------------------------------------------- replication
@@ -315,7 +316,7 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
         finally:
             rows.unpersist()
 
-    return _start(feed.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(spark, feed.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 # The replication job under its operator name.
