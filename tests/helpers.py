@@ -1,4 +1,7 @@
-"""Small builders for test tables written as Parquet into a temporary table folder."""
+"""Small builders for test tables written as Parquet into a temporary table folder.
+
+All users, posts and texts built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -42,6 +42,7 @@ def test_payload_to_ticks_rejects_and_bars(spark):
 
 
 def test_fetch_level_rejects_take_the_first_reason(spark):
+    # Made-up failed fetches: error texts, a deliberately truncated body, an unknown symbol.
     root = write_tables(spark, {"price_payloads": [
         fetch(1, "AAPL", None, status=429), fetch(2, "AAPL", "Internal Server Error", status=500),
         fetch(3, "AAPL", '[{"date": "2018', status=200), fetch(4, "ZZZ", "[]", status=200),
@@ -55,7 +56,7 @@ def test_ingest_takes_latest_valid_fetch_and_reruns_replace_the_day(spark):
     later = json.dumps([{"date": "20181120", "minute": "09:31", "marketChangeOverTime": "0.004"}])
     root = write_tables(spark, {"price_payloads": [
         fetch(1, "AAPL", PAYLOAD, at="2018-11-21T09:00:00"), fetch(2, "AAPL", later, at="2018-11-21T10:00:00"),
-        fetch(3, "AAPL", "[", at="2018-11-21T11:00:00"),
+        fetch(3, "AAPL", "[", at="2018-11-21T11:00:00"),  # made-up truncated body
     ], "symbols": SYMBOLS})
     got = prices.price_payload_ingest(spark, root).collect()
     assert [(r["fetch_id"], r["tick_id"], r["change"], str(r["date"])) for r in got] == [(2, "AAPL0931", 0.004, "2018-11-20")]

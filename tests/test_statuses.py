@@ -1,4 +1,4 @@
-"""Spam rules at their boundaries, filters and the flat record."""
+"""Spam rules at their boundaries, filters and the flat record (on made-up statuses)."""
 
 from __future__ import annotations
 

@@ -29,6 +29,7 @@ def drop_file(spark, folder, name, rows, schema=schemas.STATUS):
     shutil.copy(part, os.path.join(folder, f"{name}.parquet"))
 
 
+# The statuses below are made up for the tests.
 def statuses_a():
     return [status(1, "I love #AAPL stocks. Great!", created="2026-03-02T15:00:00", received="2026-03-02T15:00:05"),
             status(2, "Nothing to see here", created="2026-03-02T15:01:00"),
@@ -103,6 +104,7 @@ def test_sync_applies_feed_once_across_restart(spark):
     positions = spark.createDataFrame([("s1", 100, None)], schemas.SYNC_POSITION)
     jobs.seed_serving_copy(docs, positions, base, parts=4)
     feed_dir = tempfile.mkdtemp(prefix="feed-")
+    # Made-up change documents; "x" is a deliberately unparseable time.
     doc = '{"tweet_id":%d,"UserID":1,"Text":"%s","Sentiment":"2.0","StatusCreatedAt":"x"}'
     first = [(101, "s1", "u", 10, doc % (10, "new"), None), (90, "s1", "d", 20, None, None),
              (5, "s2", "i", 30, doc % (30, "ins"), None), (6, "s2", "n", None, None, None)]
