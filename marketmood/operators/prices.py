@@ -51,15 +51,20 @@ def normalize_ticks(elements: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def fetch_rejects(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Fetch-level rejects with their first reason: ``http_status``, ``bad_body``, ``unknown_symbol``."""
+    """Every fetch with its parsed body ``_v`` and first reject ``reason`` (null when accepted).
+
+    Reasons, in order: ``http_status`` (not 200), ``bad_body`` (null or not a JSON array),
+    ``unknown_symbol`` (not in ``symbols``).
+    """
     known = _zones(symbols).select("symbol", F.lit(True).alias("_known"))
+    ok_status = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
+    parsed = payloads.withColumn("_v", F.when(ok_status, payload_array("body")))
     reason = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
-        .when(payload_array("body").isNull(), F.lit("bad_body"))
+        F.when(~ok_status, F.lit("http_status"))
+        .when(F.col("_v").isNull(), F.lit("bad_body"))
         .when(F.col("_known").isNull(), F.lit("unknown_symbol"))
     )
-    tagged = payloads.join(known, "symbol", "left").withColumn("reason", reason)
-    return tagged
+    return parsed.join(known, "symbol", "left").withColumn("reason", reason)
 
 
 def payload_rejects(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -72,12 +77,37 @@ def payload_rejects(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     bad_fetch = tagged.filter(F.col("reason").isNotNull()).select(
         "fetch_id", F.lit(None).cast("int").alias("pos"), "symbol", "reason"
     )
-    elements = explode_payload(tagged.filter(F.col("reason").isNull()))
+    elements = explode_payload(tagged.filter(F.col("reason").isNull()), parsed="_v")
+    return bad_fetch.unionByName(element_rejects(elements))
+
+
+def element_rejects(elements: DataFrame) -> DataFrame:
+    """Elements without an ``HH:mm`` minute (``no_minute``), else without a day (``no_date``)."""
     elem_reason = F.when(~valid_clock("minute"), F.lit("no_minute")).when(~valid_day("date"), F.lit("no_date"))
-    bad_elem = elements.select("fetch_id", "pos", "symbol", elem_reason.alias("reason")).filter(
+    return elements.select("fetch_id", "pos", "symbol", elem_reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
-    return bad_fetch.unionByName(bad_elem)
+
+
+def ingest_day(payloads: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ticks of the latest accepted fetch per symbol and day, and the rejects, from one parse.
+
+    Each body is parsed once; its elements are persisted and feed both outputs.  The latest
+    fetch per (symbol, trade_date) is chosen on the narrow fetch table, without bodies.
+    Also returns the persisted elements, which the caller unpersists when both are written.
+    """
+    tagged = fetch_rejects(payloads, symbols)
+    bad_fetch = tagged.filter(F.col("reason").isNotNull()).select(
+        "fetch_id", F.lit(None).cast("int").alias("pos"), "symbol", "reason"
+    )
+    accepted = tagged.filter(F.col("reason").isNull())
+    elements = explode_payload(accepted, keep=["fetch_id", "symbol", "trade_date"], parsed="_v").persist()
+    latest = accepted.groupBy("symbol", "trade_date").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
+    ).select("fetch_id")
+    ticks = ticks_from_elements(elements.join(broadcast_if_small(latest), "fetch_id"), symbols)
+    rejects = bad_fetch.unionByName(element_rejects(elements.drop("trade_date")))
+    return ticks, rejects, elements
 
 
 def latest_valid_fetches(payloads: DataFrame) -> DataFrame:
@@ -93,9 +123,8 @@ def latest_valid_fetches(payloads: DataFrame) -> DataFrame:
     return best.select("f.fetch_id", "symbol", "trade_date", "f.body")
 
 
-def ingest_ticks(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Ticks of the latest valid fetch per symbol and trade date, with the trade ``date``."""
-    elements = explode_payload(latest_valid_fetches(payloads), keep=["fetch_id", "symbol", "trade_date"])
+def ticks_from_elements(elements: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Typed ticks of parsed elements that carry ``trade_date``; the tick ``date`` is the trade date."""
     ok = elements.filter(valid_clock("minute") & valid_day("date")).join(_zones(symbols), "symbol")
     hh, mm = split_clock(F.col("minute"))
     return ok.select(
@@ -110,6 +139,12 @@ def ingest_ticks(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+def ingest_ticks(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Ticks of the latest valid fetch per symbol and trade date, with the trade ``date``."""
+    elements = explode_payload(latest_valid_fetches(payloads), keep=["fetch_id", "symbol", "trade_date"])
+    return ticks_from_elements(elements, symbols)
+
+
 def price_bars(ticks: DataFrame, minutes: int = 30) -> DataFrame:
     """Plain sum of change, and tick count, per symbol and bucket (ticks with an instant).
 

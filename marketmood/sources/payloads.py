@@ -81,14 +81,16 @@ def valid_fetch(status="http_status", body="body") -> Column:
     return (F.col(status) == 200) & payload_array(body).isNotNull()
 
 
-def explode_payload(fetches: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_payload(fetches: DataFrame, keep: list[str] | None = None, parsed: str | None = None) -> DataFrame:
     """One row per element of each fetch body: ``pos``, raw ``date``, ``minute`` and ``change``.
 
     Only fields that are JSON strings count as date and minute; the change is
-    ``marketChangeOverTime`` as a JSON number or numeric text, else null.
+    ``marketChangeOverTime`` as a JSON number or numeric text, else null.  ``parsed`` names a
+    column already holding :func:`payload_array` of the body, so it is not parsed again.
     """
     keep = keep or ["fetch_id", "symbol"]
-    arr = F.try_variant_get(payload_array("body"), "$", "array<variant>")
+    body = F.col(parsed) if parsed else payload_array("body")
+    arr = F.try_variant_get(body, "$", "array<variant>")
     rows = spread(fetches).select(*keep, F.posexplode(arr).alias("pos", "_elem"))
     return rows.select(
         *keep,
