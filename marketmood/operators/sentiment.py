@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmood.functions.text import text_length
@@ -174,12 +174,12 @@ def classify_sentences(sentences: DataFrame, lexicon: DataFrame, key: str = "doc
     window; token weights come from an equi-join on the word, broadcast when the lexicon is
     small.  Sentences without tokens keep class 2.
     """
-    toks = sentences.select(
-        key, "pos", F.posexplode(tokens_of("sentence")).alias("tok_pos", "token")
-    )
-    toks = toks.withColumn(
-        "prev", F.lag("token").over(Window.partitionBy(key, "pos").orderBy("tok_pos"))
+    words = tokens_of("sentence")
+    pairs = F.transform(
+        words,
+        lambda t, i: F.struct(t.alias("token"), F.when(i > 0, F.get(words, i - 1)).alias("prev")),
     )
+    toks = sentences.select(key, "pos", F.explode(pairs).alias("_t")).select(key, "pos", "_t.token", "_t.prev")
     lex = broadcast_if_small(lexicon.select("word", "weight", "negator").dropDuplicates(["word"]))
     w = lex.select(F.col("word").alias("token"), F.col("weight").alias("w"))
     negs = lex.filter("negator").select(F.col("word").alias("prev"), F.lit(True).alias("neg"))
