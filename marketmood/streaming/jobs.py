@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
@@ -12,6 +12,7 @@ from marketmood.functions.text import extract_hashtags, join_tags
 from marketmood.functions.time import time_bucket, utc_date
 from marketmood.operators import sync as sy
 from marketmood.operators.entities import entities_of
+from marketmood.operators.features import running_sum
 from marketmood.operators.hashtags import BLANK_TAGS
 from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
@@ -163,9 +164,8 @@ def read_counts(spark: SparkSession, out: str) -> DataFrame:
     if not path_exists(spark, f"{out}/counts"):
         return spark.createDataFrame([], "batch_id long, n long, running_total long")
     log = spark.read.schema("n long, batch_id long").parquet(f"{out}/counts")
-    # One row per micro-batch, so this small window is cheap.
-    total = F.sum("n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    return log.select("batch_id", "n", total.alias("running_total"))
+    # One row per micro-batch; blocked so a long-lived stream's log never lands in one task.
+    return running_sum(log, "batch_id", "n", "running_total").select("batch_id", "n", "running_total")
 
 
 # ----------------------------------------------------------------------------- dedupe

@@ -149,3 +149,19 @@ def test_imputation_means_can_come_from_the_training_range(spark):
     cut = full.agg(F.max("bucket")).first()[0]
     early, _ = analysis.feature_matrix(spark, root, fit_before=cut)
     assert early.count() == full.count() and early.columns == full.columns
+
+
+@settings(max_examples=10, deadline=None)
+@given(hs.lists(hs.tuples(hs.integers(0, 60), hs.one_of(hs.none(), hs.integers(-5, 5))), max_size=30))
+def test_running_sum_equals_a_sequential_sum(spark, rows):
+    # Keys are sparse and may fall in one block or many; values include nulls.
+    keyed = dict(rows)
+    df = spark.createDataFrame(sorted(keyed.items()), "k long, n long")
+    got = {r["k"]: r["t"] for r in fx.running_sum(df, "k", "n", "t", block_size=7).collect()}
+    want, total, seen = {}, None, False
+    for k in sorted(keyed):
+        if keyed[k] is not None:
+            total = (total or 0) + keyed[k]
+            seen = True
+        want[k] = total if seen else None
+    assert got == want
