@@ -218,12 +218,13 @@ def _live_posts(spark: SparkSession, source: str, terms: list[str], minutes: int
 
 def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: str, checkpoint: str,
                       minutes: int = 30, lateness_minutes: int = 90, trigger: dict | None = None,
-                      files_per_batch: int | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, partitions: int | None = None) -> StreamingQuery:
     """Hashtag occurrences per bucket on the live stream, counting deliveries that arrive
     within ``lateness_minutes`` of their bucket's start.
 
     The watermark (lateness plus an hour of slack) bounds the aggregation state; updated
     counts are appended per batch to a changelog, read back as the last value per key.
+    ``partitions`` sets the state partitions on first start (default: cluster cores).
     """
     use_disk_state(spark)
     live = _live_posts(spark, source, terms, minutes, lateness_minutes, files_per_batch)
@@ -234,13 +235,18 @@ def stream_tag_counts(spark: SparkSession, source: str, terms: list[str], out: s
         .groupBy("tag", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
+    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger,
+                  partitions)
 
 
 def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str], aliases: dict[str, list[str]],
                             lex: Lexicon, out: str, checkpoint: str, minutes: int = 30,
-                            lateness_minutes: int = 90, trigger: dict | None = None) -> StreamingQuery:
-    """Company sentiment per bucket on the live stream, with the same lateness limit."""
+                            lateness_minutes: int = 90, trigger: dict | None = None,
+                            partitions: int | None = None) -> StreamingQuery:
+    """Company sentiment per bucket on the live stream, with the same lateness limit.
+
+    ``partitions`` sets the state partitions on first start (default: cluster cores).
+    """
     use_disk_state(spark)
     live = _live_posts(spark, source, terms, minutes, lateness_minutes)
     tagged = live.select(
@@ -257,7 +263,8 @@ def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str],
             F.count(F.lit(1)).alias("n_posts"),
         )
     )
-    return _start(spark, agg.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger)
+    return _start(spark, agg.writeStream.outputMode("update").foreachBatch(_changelog(out)), checkpoint, trigger,
+                  partitions)
 
 
 # ----------------------------------------------------------------------------- replication

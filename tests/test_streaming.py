@@ -163,3 +163,18 @@ def test_ingestion_with_nothing_kept_reads_back_empty(spark):
     jobs.run(jobs.ingest_posts(spark, src, TERMS, lex(), f"{base}/out", f"{base}/ckpt"))
     assert jobs.read_post_table(spark, f"{base}/out", ["post_id", "spam"]).count() == 0
     assert jobs.read_counts(spark, f"{base}/out").count() == 0
+
+
+def test_tag_counts_do_not_depend_on_state_partitions(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    drop_file(spark, src, "a", statuses_a())
+    drop_file(spark, src, "b", statuses_b())
+
+    def counts(partitions):
+        base = tempfile.mkdtemp(prefix="tags-")
+        jobs.run(jobs.stream_tag_counts(spark, src, TERMS, f"{base}/out", f"{base}/ckpt", partitions=partitions))
+        ch = spark.read.schema("tag string, bucket timestamp, n long, batch_id long").parquet(f"{base}/out")
+        return {(r["tag"], r["bucket"]): r["n"] for r in latest_per_key(ch, ["tag", "bucket"], ["n"]).collect()}
+
+    one, several = counts(1), counts(5)
+    assert one == several and one
