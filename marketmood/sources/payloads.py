@@ -27,10 +27,11 @@ _NUMERIC_VARIANT = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 def fetch_price_payloads(
     symbols: DataFrame, trade_date: str, fetch: Fetcher, partitions: int | None = None
 ) -> DataFrame:
-    """One request per symbol for ``trade_date``, spread over executors.
+    """One request per distinct symbol for ``trade_date``, spread over executors.
 
     ``fetch`` is called inside tasks; any exception it raises is recorded in ``error`` with
-    a null body, so one failing symbol never fails the job.
+    a null body, so one failing symbol never fails the job.  A symbol listed twice is
+    fetched once; the de-duplication reuses the partitioning by symbol, so one shuffle.
     """
     n = partitions or max(1, symbols.sparkSession.sparkContext.defaultParallelism)
 
@@ -46,7 +47,8 @@ def fetch_price_payloads(
                 out.append((sym, trade_date, _dt.datetime.now(_dt.timezone.utc), status, body, error))
             yield pd.DataFrame(out, columns=["symbol", "trade_date", "fetched_at", "http_status", "body", "error"])
 
-    return symbols.select("symbol").repartition(n, "symbol").mapInPandas(run, FETCH_SCHEMA)
+    requests = symbols.select("symbol").filter(F.col("symbol").isNotNull()).repartition(n, "symbol")
+    return requests.dropDuplicates(["symbol"]).mapInPandas(run, FETCH_SCHEMA)
 
 
 def _field(elem: Column, name: str) -> Column:

@@ -76,3 +76,19 @@ def test_tick_day_write_keeps_each_tick_once(spark):
     assert out.count() == 4
     got = {r["doc_id"]: (r["change"], r["defaulted"], r["ts"] is None) for r in out.collect()}
     assert got == {"d0": (0.1, False, False), "d1": (0.0, True, False), "d2": (0.0, False, False), "d3": (0.2, False, True)}
+
+
+def test_fetch_asks_once_per_symbol_and_records_failures(spark):
+    from marketmood.sources.payloads import fetch_price_payloads
+
+    # A made-up price service: one symbol fails, the others answer with an empty day.
+    def fetch(symbol, day):
+        if symbol == "BAD":
+            raise ConnectionError("no response")
+        return 200, "[]"
+
+    symbols = spark.createDataFrame([("AAPL",), ("AAPL",), ("BAD",), (None,), ("FB",)], "symbol string")
+    rows = {r["symbol"]: r for r in fetch_price_payloads(symbols, "20260302", fetch, partitions=3).collect()}
+    assert sorted(rows) == ["AAPL", "BAD", "FB"]
+    assert rows["AAPL"]["http_status"] == 200 and rows["AAPL"]["error"] is None
+    assert rows["BAD"]["body"] is None and rows["BAD"]["error"].startswith("ConnectionError")
