@@ -110,7 +110,8 @@ def upsert_by_key(backup: DataFrame | None, src: DataFrame, key: str) -> DataFra
     """Rows of ``src`` replace backup rows with the same key; other backup rows stay."""
     if backup is None:
         return src
-    return backup.join(src.select(key), key, "left_anti").unionByName(src)
+    # distinct() combines a hot repeated key map-side; its exchange is the one the join needs.
+    return backup.join(src.select(key).distinct(), key, "left_anti").unionByName(src)
 
 
 def upsert_backup(src: DataFrame, backup: "VersionedTable", key: str, column: str, schema=None) -> int:
