@@ -89,7 +89,7 @@ def copy_table(src: DataFrame, target: str, key: str, fmt: str = "parquet") -> N
     spark = src.sparkSession
     new = src
     if path_exists(spark, target):
-        existing = spark.read.format(fmt).load(target).select(key)
+        existing = spark.read.format(fmt).load(target).select(key).distinct()
         new = src.join(existing, key, "left_anti")
     new.write.mode("append").format(fmt).save(target)
 
