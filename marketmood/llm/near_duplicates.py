@@ -179,7 +179,12 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                                              F.first("bands").alias("bands")).checkpoint())
 
     spread = classes.select("id", "weight", F.explode("bands").alias("key"))
-    hubs = spread.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # The hub is the member with the most company over all its buckets: in a group of near copies, the original.
+    sizes = spread.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    company = spread.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = (spread.join(company, "id").groupBy("key")
+            .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"), F.count("*").alias("n"))
+            .filter("n > 1").drop("n"))
     members = spread.join(hubs, "key").checkpoint()
     weights = classes.select(F.col("id").alias("b"), F.col("weight").alias("weight_b"))
     first = (members.filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"), "weight").distinct()
