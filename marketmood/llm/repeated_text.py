@@ -205,9 +205,9 @@ def _windows(docs: pd.DataFrame, state: pd.DataFrame, powers: hashing.Powers):
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Documents without the bytes of any 200-byte string that also starts elsewhere.
 
-    Takes the columns of documents and returns them with ``n_bytes``, ``n_removed``, ``n_spans``
-    (runs of removed bytes) and ``kept`` (the remaining bytes).  Strings are judged on the
-    input, overlaps count, and all occurrences go.  A null text is empty; repeated rows are
+    Takes the columns of documents and returns them, ``text`` cut accordingly, with ``n_bytes``, ``n_removed``, ``n_spans``
+    (runs of removed bytes) and ``kept`` (the remaining bytes; ``text`` also lacks characters
+    that a passage cut in half).  Strings are judged on the input, overlaps count, and all occurrences go.  A null text is empty; repeated rows are
     copies of each other; texts under 200 bytes stay as they are.
     """
     spark = docs.sparkSession
@@ -240,8 +240,10 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         first[inner] = gone[inner]
         count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
+        removed = count(gone)
+        text = [k.decode(errors="ignore") if r else t for k, r, t in zip(kept, removed, docs["text"], strict=True)]
         return docs.drop(columns=["key", "block"]).assign(
-            n_bytes=np.diff(offsets), n_removed=count(gone), n_spans=count(first), kept=kept
+            text=text, n_bytes=np.diff(offsets), n_removed=removed, n_spans=count(first), kept=kept
         ).astype({"doc_id": "Int64", "n_chars": "Int64"})
 
     asked = rows.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(ask, exchange.QUESTIONS)
@@ -259,9 +261,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents without their repeated passages; those of which nothing is left are dropped.
 
-    A character that a passage cuts in half goes with it, and ``n_chars`` is counted anew.
+    ``n_chars`` is counted anew.
     """
-    cut = cut_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", ""))
-    return (cut.withColumn("text", F.coalesce(text, "text")).filter(F.trim("text") != "")
+    return (cut_repeats(docs).filter(F.trim("text") != "")
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
