@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,10 +103,10 @@ def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS, scale: floa
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0), 1.0)
 
-    def frequencies(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         is_letter, out = letters(), np.zeros((1 << BITS) + 1, np.int64)
         for batch in batches:
-            for text in batch["text"]:
+            for text in map(pa.Scalar.as_py, batch.column("text")):
                 seen = np.zeros((1 << BITS) + 1, bool)
                 seen[hashed_grams(text, is_letter)] = seen[-1] = True
                 out += seen

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +92,11 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     Undamped, the text that a large group of near copies shares would weigh so little that
     their few edits would set them apart.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         powers, out = hashing.Powers(), np.zeros((1 << IDF_BITS) + 1, np.int64)
         for batch in batches:
             out[-1] += len(batch)
-            for _, _, runs, *_ in weighted_runs(pa.array(batch["text"], pa.large_string()), powers):
+            for _, _, runs, *_ in weighted_runs(batch.column("text"), powers):
                 out[:-1] += np.bincount(run_bucket(runs), minlength=1 << IDF_BITS)
         return out
 
@@ -114,10 +113,10 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, draws, idf = hashing.Powers(), Draws(BANDS * DRAWS), shared.value
         for batch in batches:
-            for a, text, runs, times, content, words in weighted_runs(pa.array(batch["text"], pa.large_string()), powers):
+            for a, text, runs, times, content, words in weighted_runs(batch.column("text"), powers):
                 has = np.flatnonzero(words)
                 if not len(has):
                     continue
@@ -127,10 +126,12 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                 keys = np.full((len(has), BANDS), 0, np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(DRAWS):
                     keys = hashing.mix(keys ^ drawn[:, :, k])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[a + has], "content": content[has],
-                                    "weight": np.add.reduceat(weights, firsts), "bands": list(keys.view(np.int64))})
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id").take(pa.array(a + has)), "content": content[has],
+                    "weight": np.add.reduceat(weights, firsts).astype(np.float64),
+                    "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.view(np.int64).ravel())})
 
-    return docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(
+    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
         sign, "doc_id long, content long, weight double, bands array<long>")
 
 
@@ -138,28 +139,28 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold
     """The pairs ``(a, b)`` whose texts have a weighted Jaccard similarity of ``threshold`` or more."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, idf = hashing.Powers(), shared.value
 
-        def runs_of(column: pd.Series) -> list[tuple[np.ndarray, np.ndarray]]:
+        def runs_of(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
             out = []
-            for _, text, runs, times, _, words in weighted_runs(pa.array(column, pa.large_string()), powers):
+            for _, text, runs, times, _, words in weighted_runs(column, powers):
                 bounds = np.searchsorted(text, np.arange(len(words) + 1))
                 weights = times * idf[run_bucket(runs)]
                 out += [(runs[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             return out
 
-        for batch in batches:
+        for batch in (b.slice(k, 200) for b in batches for k in range(0, b.num_rows, 200)):
             keep = []
-            for (x, v), (y, w) in zip(runs_of(batch["text_a"]), runs_of(batch["text_b"]), strict=True):
+            for (x, v), (y, w) in zip(runs_of(batch.column("text_a")), runs_of(batch.column("text_b")), strict=True):
                 _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
                 both = np.minimum(v[i], w[j]).sum(dtype=np.float64)
                 keep.append(both >= threshold * (v.sum(dtype=np.float64) + w.sum(dtype=np.float64) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total, distinct = training_totals(docs.filter("trained"), shards)
     all_words = float(total + distinct + 1)
-    rows = docs.select("doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("block"))
+    rows = docs.select("doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * shards)).alias("block"))
 
     def ask(docs: pd.DataFrame) -> pd.DataFrame:
         return BlockPairs(docs, shards).questions(docs["block"].iloc[0])

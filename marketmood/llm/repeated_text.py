@@ -213,7 +213,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _blocks(docs.select("doc_id", "text", "lang", "source", "n_chars"), shards)
+    rows = _blocks(docs.select("doc_id", "text", "lang", "source", "n_chars"), 2 * shards)
     parsed = rows.select("text", "key", "block").mapInPandas(
         _phrase_rows, "block long, key long, size long, starts binary, names binary")
     state = parsed.groupBy("block").applyInPandas(_first_state, STATE).checkpoint()
@@ -230,20 +230,19 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         state, answers = notes[notes["data"].isna()], notes[notes["data"].notna()]
         docs, data, offsets, starts, places, keys = _windows(docs, state, hashing.Powers())
         starts[places[exchange.answered(keys, answers, shards) > 0]] = True
-        edge = np.zeros(len(data) + 1, np.int32)
-        edge[:-1] += starts
-        edge[np.flatnonzero(starts) + WINDOW] -= 1
-        gone = np.cumsum(edge[:-1]) > 0
-        first = gone.copy()
-        first[1:] &= ~gone[:-1]
-        inner = offsets[:-1][offsets[:-1] < len(data)]
-        first[inner] = gone[inner]
-        count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
-        kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
-        removed = count(gone)
+        sizes, removed, spans, kept = np.diff(offsets), [], [], []
+        for a, b in zip(offsets, offsets[1:], strict=False):
+            edge = np.zeros(b - a + 1, np.int16)
+            begin = np.flatnonzero(starts[a:b])
+            edge[begin] += 1
+            edge[begin + WINDOW] -= 1
+            gone = np.cumsum(edge[:-1], dtype=np.int16) > 0
+            removed.append(int(gone.sum()))
+            spans.append(int((gone[1:] > gone[:-1]).sum() + gone[:1].sum()))
+            kept.append(data[a:b][~gone].tobytes())
         text = [k.decode(errors="ignore") if r else t for k, r, t in zip(kept, removed, docs["text"], strict=True)]
         return docs.drop(columns=["key", "block"]).assign(
-            text=text, n_bytes=np.diff(offsets), n_removed=removed, n_spans=count(first), kept=kept
+            text=text, n_bytes=sizes, n_removed=removed, n_spans=spans, kept=kept
         ).astype({"doc_id": "Int64", "n_chars": "Int64"})
 
     asked = rows.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(ask, exchange.QUESTIONS)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketmood.session import ship_with_tasks
@@ -15,7 +16,7 @@ ship_with_tasks(__name__)
 SLICES = 16
 
 
-def summed_counts(rows: DataFrame, length: int, count: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
+def summed_counts(rows: DataFrame, length: int, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
     """The sum of the vectors that ``count`` makes of each partition's batches.
 
     Every task sends its vector in slices, and each slice is added up as it streams in, so
@@ -23,12 +24,12 @@ def summed_counts(rows: DataFrame, length: int, count: Callable[[Iterator[pd.Dat
     """
     step = -(-length // SLICES)
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.zeros(step * SLICES, np.int64)
         vector[:length] = count(batches)
         if vector.any():
-            yield pd.DataFrame({"slice": range(SLICES),
-                                "counts": [vector[k * step:(k + 1) * step].tobytes() for k in range(SLICES)]})
+            yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
+                                   "counts": [vector[k * step:(k + 1) * step].tobytes() for k in range(SLICES)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
@@ -41,6 +42,6 @@ def summed_counts(rows: DataFrame, length: int, count: Callable[[Iterator[pd.Dat
 
     schema = "slice int, counts binary"
     out = np.zeros(step * SLICES, np.int64)
-    for row in rows.mapInPandas(local, schema).repartition(SLICES, "slice").mapInPandas(add, schema).collect():
+    for row in rows.mapInArrow(local, schema).repartition(SLICES, "slice").mapInPandas(add, schema).collect():
         out[row["slice"] * step:][:step] += np.frombuffer(row["counts"], np.int64)
     return out[:length]
