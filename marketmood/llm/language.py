@@ -106,7 +106,7 @@ def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS, scale: floa
     def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         is_letter, out = letters(), np.zeros((1 << BITS) + 1, np.int64)
         for batch in batches:
-            for text in map(pa.Scalar.as_py, batch.column("text")):
+            for text in (value.as_py() for value in batch.column("text")):
                 seen = np.zeros((1 << BITS) + 1, bool)
                 seen[hashed_grams(text, is_letter)] = seen[-1] = True
                 out += seen
