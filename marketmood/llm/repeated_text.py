@@ -11,7 +11,7 @@ Documents are handled in blocks with their arrays; only keys and ranks are excha
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,6 +58,11 @@ def cut_phrases(data: np.ndarray, offsets: np.ndarray, powers: hashing.Powers) -
     return np.concatenate(starts), np.concatenate(names)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes: most of a block's arrays repeat or are zero."""
+    return zlib.compress(values.tobytes(), 1)
+
+
 class Phrases:
     """The phrases of one block of documents and what is known of them.
 
@@ -70,16 +75,16 @@ class Phrases:
 
     def __init__(self, row: pd.Series | dict) -> None:
         self.block, self.level = int(row["block"]), int(row["level"])
-        for name, kind in zip(self.arrays, (np.int64, np.int64, np.int64, np.uint64, bool, np.uint8), strict=True):
-            setattr(self, name, np.frombuffer(row[name], kind).copy())
+        for name, kind in zip(self.arrays, (np.int32, np.int32, np.int32, np.uint64, bool, np.uint8), strict=True):
+            setattr(self, name, np.frombuffer(zlib.decompress(row[name]), kind).copy())
         here = np.arange(len(self.start))
         following = np.minimum(here + 1, self.last)
         reach = np.where(here < self.last, self.start[following], self.end) - 1 + WINDOW
         self.need = np.clip(np.searchsorted(self.start, reach), here + 1, self.last + 1) - here
 
     def row(self) -> dict:
-        return {"block": self.block, "level": self.level, "open": int((self.need >= 2 << self.level).any()),
-                **{name: getattr(self, name).tobytes() for name in self.arrays}}
+        return {"block": self.block, "level": self.level,
+                **{name: pack(getattr(self, name)) for name in self.arrays}}
 
     def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Phrases whose cover is settled at this level, phrases that go on, and the keys of both."""
@@ -134,10 +139,11 @@ def _first_state(rows: pd.DataFrame) -> pd.DataFrame:
     n = int(counts.sum())
     return pd.DataFrame([{
         "block": rows["block"].iloc[0], "level": -1, "open": 1,
-        "start": (np.frombuffer(b"".join(rows["starts"]), np.int64) + np.repeat(offsets[:-1], counts)).tobytes(),
-        "last": np.repeat(np.cumsum(counts) - 1, counts).astype(np.int64).tobytes(),
-        "end": np.repeat(offsets[1:], counts).astype(np.int64).tobytes(),
-        "rank": b"".join(rows["names"]), "single": bytes(n), "cover": bytes(n)}])
+        "start": pack((np.frombuffer(b"".join(rows["starts"]), np.int64) + np.repeat(offsets[:-1], counts)).astype(np.int32)),
+        "last": pack(np.repeat(np.cumsum(counts) - 1, counts).astype(np.int32)),
+        "end": pack(np.repeat(offsets[1:], counts).astype(np.int32)),
+        "rank": pack(np.frombuffer(b"".join(rows["names"]), np.uint64)), "single": pack(np.zeros(n, bool)),
+        "cover": pack(np.zeros(n, np.uint8))}])
 
 
 def _double(state: DataFrame, shards: int) -> DataFrame:
@@ -145,17 +151,16 @@ def _double(state: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.to_dict("records"):
-                keys = np.frombuffer(row["rank"], np.uint64) if row["level"] < 0 else Phrases(row).keys()[2]
+                keys = Phrases(row).rank if row["level"] < 0 else Phrases(row).keys()[2]
                 yield exchange.questions(row["block"], keys, shards)
 
     def learn(state: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = state.iloc[0].to_dict()
         if row["level"] < 0:
-            names = np.frombuffer(row["rank"], np.uint64)
-            repeated = exchange.answered(names, answers, shards) > 0
-            row |= {"level": 0, "single": repeated.tobytes(),
-                    "rank": np.where(repeated, names | np.uint64(1), 0).astype(np.uint64).tobytes()}
-            return pd.DataFrame([Phrases(row).row() | {"open": 1}])
+            phrases = Phrases(row | {"level": 0})
+            phrases.single = exchange.answered(phrases.rank, answers, shards) > 0
+            phrases.rank = np.where(phrases.single, phrases.rank | np.uint64(1), np.uint64(0))
+            return pd.DataFrame([phrases.row() | {"open": 1}])
         phrases = Phrases(row)
         settled, going, keys = phrases.keys()
         still = bool((phrases.need >= 2 << phrases.level).any())
@@ -171,12 +176,11 @@ def _windows(docs: pd.DataFrame, state: pd.DataFrame, powers: hashing.Powers):
     docs = docs.sort_values("key", kind="stable")
     data, offsets = hashing.text_bytes(pa.array(docs["text"], pa.large_string()))
     known = np.zeros(len(data), bool)
-    if not len(state) or not len(state["start"].iloc[0]):
+    if not len(state) or not len(Phrases(state.iloc[0]).start):
         return docs, data, offsets, known, np.zeros(0, np.int64), np.zeros(0, np.uint64)
     p = Phrases(state.iloc[0])
     ends = np.append(p.start[1:], 0)
     ends = np.where(np.arange(len(ends)) < p.last, ends, p.end)
-    repeated = np.concatenate([[0], np.cumsum(p.single)])
     places, keys = [], []
     for i, j in hashing.chunks(offsets):
         a, b = np.searchsorted(p.start, offsets[[i, j]])
@@ -189,10 +193,10 @@ def _windows(docs: pd.DataFrame, state: pd.DataFrame, powers: hashing.Powers):
         at, phrase = at[fits], phrase[fits]
         cover = p.cover[phrase]
         known[at[cover > 0]] = True
-        # Phrases that lie within the window, from the first cut at or after its start to the last one it reaches.
-        low = phrase + (at > p.start[phrase])
-        high = np.searchsorted(ends[a:b], at + WINDOW, "right") + a
-        asks = (cover != 2) & (repeated[np.maximum(high, low)] > repeated[low])
+        # Of the cuts that a window settles by itself, one is among its first REACH bytes and one is later.
+        # So equal windows share the whole phrase that holds the byte after those.
+        middle = np.searchsorted(p.start[a:b], at + REACH, "right") - 1 + a
+        asks = (cover != 2) & p.single[middle]
         at = at[asks]
         prefix = hashing.prefix_hashes(data[offsets[i]:offsets[j]], powers)
         places.append(at)
