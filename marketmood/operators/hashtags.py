@@ -105,10 +105,14 @@ def hashtag_bursts(posts: DataFrame, minutes: int = 30, history: int = 6, factor
     )
 
 
-def hashtag_reach(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct authors (HyperLogLog++) and exact occurrences per tag and UTC day."""
+def hashtag_reach(posts: DataFrame) -> DataFrame:
+    """Distinct authors and occurrences per tag and UTC day.
+
+    Occurrences are first counted per author, which also spreads a very common tag.
+    """
     occ = tag_occurrences(posts, extra=("user_id", "created_at"))
-    return occ.groupBy("tag", utc_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
-        F.count(F.lit(1)).alias("n_occurrences"),
+    authors = occ.groupBy("tag", utc_date("created_at").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return authors.groupBy("tag", "day").agg(
+        F.count("user_id").cast("double").alias("users"),
+        F.sum("n").alias("n_occurrences"),
     )

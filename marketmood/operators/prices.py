@@ -146,15 +146,12 @@ def ingest_ticks(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def price_bars(ticks: DataFrame, minutes: int = 30) -> DataFrame:
-    """Plain sum of change, and tick count, per symbol and bucket (ticks with an instant).
-
-    The sum runs in decimal so that it does not depend on row order, then returns a double.
-    """
+    """Plain sum of change, and tick count, per symbol and bucket (ticks with an instant)."""
     return (
         ticks.filter(F.col("ts").isNotNull())
         .groupBy("symbol", time_bucket("ts", minutes).alias("bucket"))
         .agg(
-            F.sum(F.col("change").cast("decimal(38,12)")).cast("double").alias("change"),
+            F.sum("change").alias("change"),
             F.count(F.lit(1)).alias("n_ticks"),
         )
     )

@@ -28,14 +28,13 @@ EDGE_BLANKS = r"\A[\s\u00A0]+|[\s\u00A0]+\z"
 # A token is a maximal run of Unicode letters, digits and apostrophes.
 TOKEN = r"[\p{L}\p{Nd}']+"
 
-# Largest lexicon embedded in the plan as a literal map.  Map lookups scan keys, so larger
-# lexicons use the join form, where the lexicon is a (broadcast) hash-join side.
-LEXICON_LITERAL_MAX = 1_000
+# A lexicon is a dictionary of a language: it may fill memory only by mistake.
+LEXICON_LITERAL_MAX = 1_000_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word weights and negators, as literal maps for the array form."""
+    """Word weights and negators, as literal word sets for the array form."""
 
     weights: dict
     negators: frozenset
@@ -47,18 +46,16 @@ class Lexicon:
         negs = frozenset(r["word"] for r in rows if r["word"] is not None and r["negator"])
         return Lexicon(weights, negs)
 
-    def weight_map(self) -> Column:
-        if not self.weights:
-            return F.create_map().cast("map<string,int>")
-        items = sorted(self.weights.items())
-        return F.map_from_arrays(
-            F.array(*[F.lit(k) for k, _ in items]), F.array(*[F.lit(v) for _, v in items])
-        )
+    def weight(self, token: Column) -> Column:
+        """Weight of a token, 0 for an unknown one: one hashed set of words per distinct weight."""
+        by_weight: dict[int, list[str]] = {}
+        for word, weight in self.weights.items():
+            by_weight.setdefault(weight, []).append(word)
+        found = [F.when(token.isin(sorted(words)), F.lit(w)) for w, words in sorted(by_weight.items()) if w]
+        return F.coalesce(*found, F.lit(0))
 
-    def negator_array(self) -> Column:
-        if not self.negators:
-            return F.array().cast("array<string>")
-        return F.array(*[F.lit(w) for w in sorted(self.negators)])
+    def is_negator(self, token: Column) -> Column:
+        return F.coalesce(token.isin(sorted(self.negators)), F.lit(False)) if self.negators else F.lit(False)
 
 
 def _col(c) -> Column:
@@ -79,11 +76,10 @@ def tokens_of(sentence) -> Column:
 
 def class_of_tokens(toks, lex: Lexicon) -> Column:
     """Class 0-4 from a sentence's token array (array form)."""
-    weights, negators = lex.weight_map(), lex.negator_array()
 
     def signed(t, i):
-        w = F.coalesce(F.try_element_at(weights, t), F.lit(0))
-        after_negator = (i > 0) & F.array_contains(negators, F.get(toks, i - 1))
+        w = lex.weight(t)
+        after_negator = (i > 0) & lex.is_negator(F.get(toks, i - 1))
         return F.when(after_negator, -w).otherwise(w)
 
     total = F.aggregate(F.transform(toks, signed), F.lit(0), lambda acc, w: acc + w)

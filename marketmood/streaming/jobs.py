@@ -296,7 +296,8 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
                       trigger: dict | None = None) -> StreamingQuery:
     """Replication: apply the change feed, read as a stream, to the serving copy.
 
-    Per micro-batch: entries at or before their shard's saved position are skipped; the net
+    Per micro-batch: entries at or before the position their shard was seeded with are skipped
+    (not those of later batches: an entry may arrive after a newer one of its shard); the net
     change per key is merged into only the copy partitions it touches (hash of tweet id),
     via a checkpointed merge and dynamic partition overwrite; then the new positions of the
     batch are saved.  A replayed batch or a restart changes nothing already applied.
@@ -306,7 +307,8 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
         positions = current_positions(ss, out)
-        fresh = sy.unapplied(batch, positions)
+        seeded = ss.read.schema("shard string, seq long, batch_id long").parquet(f"{out}/positions").filter("batch_id = -1")
+        fresh = sy.unapplied(batch, seeded.select("shard", "seq"))
         rows = sy.change_rows(sy.latest_changes(fresh)).withColumn("part", _part("tweet_id", parts))
         rows = rows.persist()
         try:
