@@ -6,8 +6,9 @@ similarity.  Texts that agree on all draws of a band meet in a bucket and are co
 
 Buckets are never expanded into all pairs.  Each member is first compared with one hub, which
 settles a large group of near copies in as many comparisons as it has members.  Only members
-that did not join their bucket's main group are then compared with the rest of the bucket, so
-no link between groups is lost.
+that did not join their bucket's main group are then held against the rest of the bucket, in
+blocks.  There, one byte of each draw tells nearly all pairs apart that only share a passage,
+and just the pairs that may be similar have their texts compared.
 """
 
 from __future__ import annotations
@@ -29,10 +30,17 @@ ship_with_tasks(hashing.__name__)
 
 RUN_WORDS = 5
 BANDS, DRAWS = 10, 3
+#: Bits in which the draws of a pair may differ for its texts to be compared.  A draw on which
+#: two texts disagree differs in 4 of its 8 bits on average, so texts of similarity 0.8 differ in
+#: 24 bits of 240, and in more than 52 in about 3 of 1,000 cases.
+DIFFERING_BITS = 52
+#: Words of a bucket's members that are compared in one block.
+BLOCK_WORDS = 250_000
 #: Runs are counted in hashed buckets.  What collisions add is a fixed share of the documents
 #: (runs per document / buckets), so rare and common runs stay apart at any corpus size.
 IDF_BITS = 20
 _POOL_BITS = 16
+_DRAW_LONGS = -(-BANDS * DRAWS // 8)
 
 
 class Draws:
@@ -106,10 +114,10 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``(doc_id, content, weight, bands)`` of each text with words.
+    """``(doc_id, content, weight, bands, draws)`` of each text with words.
 
     ``content`` is equal for texts with the same words, ``weight`` is the sum of the run
-    weights, and ``bands`` has one bucket key per band.
+    weights, ``bands`` has one bucket key per band, and ``draws`` one byte per draw.
     """
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
@@ -126,41 +134,88 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                 keys = np.full((len(has), BANDS), 0, np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(DRAWS):
                     keys = hashing.mix(keys ^ drawn[:, :, k])
+                short = np.zeros((len(has), _DRAW_LONGS * 8), np.uint8)
+                short[:, :BANDS * DRAWS] = drawn.reshape(len(has), -1)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(pa.array(a + has)), "content": content[has],
                     "weight": np.add.reduceat(weights, firsts).astype(np.float64),
-                    "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.view(np.int64).ravel())})
+                    "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, np.int32), keys.view(np.int64).ravel()),
+                    "draws": pa.ListArray.from_arrays(np.arange(0, len(has) * _DRAW_LONGS + 1, _DRAW_LONGS, np.int32),
+                                                      short.view(np.int64).ravel())})
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, content long, weight double, bands array<long>")
+        sign, "doc_id long, content long, weight double, bands array<long>, draws array<long>")
+
+
+def are_similar(cells: pa.RecordBatch, powers: hashing.Powers, idf: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each pair of some cells has a weighted Jaccard similarity of ``threshold`` or more.
+
+    A cell has the texts ``text`` with the ids ``id``, and the pairs ``a``, ``b`` of these ids.
+    Each text is taken apart once, and then held against all its partners together.
+    """
+    sizes, runs, weights = [], [], []
+    for _, text, found, times, _, words in weighted_runs(cells.column("text").flatten(), powers):
+        sizes.append(np.bincount(text, minlength=len(words)))
+        runs.append(found)
+        weights.append(times * idf[run_bucket(found)])
+    sizes, weights = np.concatenate(sizes), np.concatenate(weights).astype(np.float64)
+    runs = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    begins = np.cumsum(sizes) - sizes
+    total = np.add.reduceat(weights, begins)
+
+    ids = np.unique(cells.column("id").flatten().to_numpy())
+
+    def places(name: str) -> np.ndarray:
+        column = cells.column(name)
+        cell = np.repeat(np.arange(len(cells)), column.value_lengths().to_numpy())
+        return cell * len(ids) + np.searchsorted(ids, column.flatten().to_numpy())
+
+    known = places("id")
+    order = np.argsort(known)
+    a, b = (order[np.searchsorted(known[order], places(name))] for name in "ab")
+    similar, held = np.zeros(len(a), bool), np.zeros(len(runs))
+    by_a = np.argsort(a, kind="stable")
+    for pairs in np.split(by_a, np.flatnonzero(np.diff(a[by_a])) + 1):
+        one, others = a[pairs[0]], b[pairs]
+        own = slice(begins[one], begins[one] + sizes[one])
+        held[runs[own]] = weights[own]
+        firsts = np.cumsum(sizes[others]) - sizes[others]
+        at = np.arange(sizes[others].sum()) + np.repeat(begins[others] - firsts, sizes[others])
+        both = np.add.reduceat(np.minimum(held[runs[at]], weights[at]), firsts)
+        similar[pairs] = both >= threshold * (total[one] + total[others] - both)
+        held[runs[own]] = 0
+    return similar
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts have a weighted Jaccard similarity of ``threshold`` or more."""
+    """The pairs ``(a, b)`` whose texts have a weighted Jaccard similarity of ``threshold`` or more.
+
+    Pairs of the same ``cell`` are compared together, so that a text travels once per cell.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, idf = hashing.Powers(), shared.value
+        for batch in batches:
+            column = batch.column("text")
+            offsets = hashing.text_bytes(column.flatten())[1]
+            cells = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
+            for i, j in hashing.chunks(offsets[cells]):
+                part = batch.slice(i, j - i)
+                both = pa.record_batch({name: part.column(name).flatten() for name in "ab"})
+                yield both.filter(pa.array(are_similar(part, powers, idf, threshold)))
 
-        def runs_of(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-            out = []
-            for _, text, runs, times, _, words in weighted_runs(column, powers):
-                bounds = np.searchsorted(text, np.arange(len(words) + 1))
-                weights = times * idf[run_bucket(runs)]
-                out += [(runs[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            return out
+    members = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
+    members = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
+    return (pairs.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).join(members, "cell")
+            .select(F.col("docs.doc_id").alias("id"), "docs.text", "pairs.a", "pairs.b")
+            .mapInArrow(compare, "a long, b long"))
 
-        for batch in (b.slice(k, 200) for b in batches for k in range(0, b.num_rows, 200)):
-            keep = []
-            for (x, v), (y, w) in zip(runs_of(batch.column("text_a")), runs_of(batch.column("text_b")), strict=True):
-                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                both = np.minimum(v[i], w[j]).sum(dtype=np.float64)
-                keep.append(both >= threshold * (v.sum(dtype=np.float64) + w.sum(dtype=np.float64) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+def _one_cell_each(pairs: DataFrame) -> DataFrame:
+    """Each pair once, in the first of its cells ``(key, block, block_b)``."""
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.min(F.struct("key", "block", "block_b")).alias("cell")).checkpoint())
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -174,38 +229,50 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     idf = inverse_frequencies(docs)
-    signed = signatures(docs, idf).groupBy("doc_id").agg(F.min(F.struct("content", "weight", "bands")).alias("s"))
+    signed = signatures(docs, idf).groupBy("doc_id").agg(F.min(F.struct("content", "weight", "bands", "draws")).alias("s"))
     signed = signed.select("doc_id", "s.*").checkpoint()
     classes = (signed.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("weight").alias("weight"),
-                                             F.first("bands").alias("bands")).checkpoint())
+                                             F.first("bands").alias("bands"), F.first("draws").alias("draws"))
+               .checkpoint())
 
     spread = classes.select("id", "weight", F.explode("bands").alias("key"))
     # The hub is the member with the most company over all its buckets: in a group of near copies, the original.
     sizes = spread.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     company = spread.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("company"))
     hubs = (spread.join(company, "id").groupBy("key")
-            .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"), F.count("*").alias("n"))
+            .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"), F.count("*").alias("n"),
+                 F.ceil(F.sum("weight") / BLOCK_WORDS).cast("int").alias("blocks"))
             .filter("n > 1").drop("n"))
     members = spread.join(hubs, "key").checkpoint()
     weights = classes.select(F.col("id").alias("b"), F.col("weight").alias("weight_b"))
-    first = (members.filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"), "weight").distinct()
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    first = (members.filter("id <> hub")
+             .select("key", block.alias("block"), F.lit(0).alias("block_b"), F.col("id").alias("a"), F.col("hub").alias("b"), "weight")
              .join(weights, "b"))
     # The lighter text can hold at most this share of the heavier one.
     alike = F.least("weight", "weight_b") >= (threshold - 1e-6) * F.greatest("weight", "weight_b")
     texts = (docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
              .groupBy("doc_id").agg(F.min("text").alias("text")).checkpoint())
-    links = similar_pairs(first.filter(alike), texts, idf, threshold).checkpoint()
+    links = similar_pairs(_one_cell_each(first.filter(alike)), texts, idf, threshold).checkpoint()
 
     found = components(links)
-    grouped = (members.join(found, "id", "left").select("key", "id", "weight", F.coalesce("root", "id").alias("root")))
+    grouped = (members.join(found, "id", "left").select("key", "id", "weight", "blocks", F.coalesce("root", "id").alias("root")))
     sizes = grouped.groupBy("key", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
-    open_ = grouped.join(main.filter("roots > 1"), "key").checkpoint()
-    rest = open_.filter("root <> main").select("key", F.col("id").alias("a"), "weight", F.col("root").alias("root_a"), "main")
-    others = open_.select("key", F.col("id").alias("b"), F.col("weight").alias("weight_b"), F.col("root").alias("root_b"))
-    second = (rest.join(others, "key").filter((F.col("root_a") != F.col("root_b")) & alike)
-              .filter((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))).select("a", "b").distinct())
-    links = links.union(similar_pairs(second, texts, idf, threshold))
+    open_ = grouped.join(main.filter("roots > 1"), "key").join(classes.select("id", "draws"), "id").checkpoint()
+    rest = open_.filter("root <> main").select(
+        "key", block.alias("block"), F.col("id").alias("a"), "weight",
+        F.col("root").alias("root_a"), "main", *(F.col("draws")[k].alias(f"a{k}") for k in range(_DRAW_LONGS)))
+    others = open_.select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), block.alias("block_b"), F.col("id").alias("b"),
+        F.col("weight").alias("weight_b"), F.col("root").alias("root_b"),
+        *(F.col("draws")[k].alias(f"b{k}") for k in range(_DRAW_LONGS)))
+    differing = " + ".join(f"bit_count(a{k} ^ b{k})" for k in range(_DRAW_LONGS))
+    second = (rest.join(others, ["key", "block"])
+              .filter((F.col("root_a") != F.col("root_b")) & alike
+                      & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))))
+              .filter(f"{differing} <= {DIFFERING_BITS}"))
+    links = links.union(similar_pairs(_one_cell_each(second), texts, idf, threshold))
 
     roots = components(links)
     whole = classes.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("group_id"))

@@ -66,6 +66,17 @@ def test_near_duplicates_find_copies_and_leave_others(docs):
     assert groups == {i: 0 if i in (0, 1, 2) else i for i in range(12)}
 
 
+def test_near_duplicates_link_through_any_member_of_a_group(spark):
+    """Made-up copies with growing edits: most pairs are too far apart, yet neighbours link them all."""
+    words, fresh = made_up_text(21, 400).split(), made_up_text(22, 400).split()
+    chain = [" ".join(fresh[:12 * k] + words[12 * k:]) for k in range(34)]
+    passage = " ".join(made_up_text(23, 60).split())
+    apart = [passage + " " + made_up_text(100 + k, 60) for k in range(60)]  # share a passage only
+    docs = spark.createDataFrame(list(enumerate(chain + apart)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.text_groups(docs).collect()}
+    assert groups == {i: 0 if i < len(chain) else i for i in range(len(chain + apart))}
+
+
 def test_mix_takes_whole_documents_up_to_targets(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.apply_mix(sized, mixing.plan_mix(sized)).collect()
