@@ -205,9 +205,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold
                 both = pa.record_batch({name: part.column(name).flatten() for name in "ab"})
                 yield both.filter(pa.array(are_similar(part, powers, idf, threshold)))
 
-    members = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
+    cells = pairs.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    members = cells.select("cell", F.explode(F.array_union("pairs.a", "pairs.b")).alias("doc_id")).join(texts, "doc_id")
     members = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-    return (pairs.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).join(members, "cell")
+    return (cells.join(members, "cell")
             .select(F.col("docs.doc_id").alias("id"), "docs.text", "pairs.a", "pairs.b")
             .mapInArrow(compare, "a long, b long"))
 
