@@ -2,7 +2,7 @@
 
 Posts belong to a company when their lower-cased hashtag string contains one of its aliases
 as a substring (so ``#pineapple`` counts for Apple).  The alias list is a small lookup table;
-it is checked for size and compiled into the plan, so tagging is a narrow map with no join.
+it is compiled into the plan, so tagging is a narrow map with no join.
 """
 
 from __future__ import annotations
@@ -12,21 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmood.functions.text import split_stored_tags
 from marketmood.functions.time import time_bucket, utc_date
-from marketmood.operators.joins import collect_small
 
 # Hashtag substrings of the watch list.
 WATCHLIST = ("amzn", "aapl", "fb")
 
-# Alias lists up to EXPR_ALIASES_MAX become a chain of `contains`; up to ALIASES_MAX an
-# Aho-Corasick automaton in a vectorized UDF; longer lists are refused.
-EXPR_ALIASES_MAX = 200
-ALIASES_MAX = 2_000_000
-
 
 def alias_table(aliases: DataFrame) -> dict[str, list[str]]:
     """``{entity: [alias, ...]}`` from a table with columns ``entity, alias``."""
-    rows = collect_small(aliases.select("entity", "alias").distinct(), ALIASES_MAX, "alias table")
+    rows = aliases.select("entity", "alias").distinct().collect()
     out: dict[str, set] = {}
     for r in rows:
         if r["entity"] is not None and r["alias"]:
@@ -35,25 +30,26 @@ def alias_table(aliases: DataFrame) -> dict[str, list[str]]:
 
 
 def _contains_any(text: Column, needles: Sequence[str]) -> Column:
-    hit = None
-    for n in needles:
-        h = text.contains(n)
-        hit = h if hit is None else (hit | h)
-    return F.coalesce(hit, F.lit(False)) if hit is not None else F.lit(False)
+    """True when any needle occurs in the text; the list is one literal, however long it is."""
+    return F.coalesce(F.exists(F.lit(list(needles)).cast("array<string>"), lambda n: text.contains(n)), F.lit(False))
 
 
-def entities_of(tags_text, aliases: dict[str, list[str]]) -> Column:
-    """Array of the entities whose aliases occur in ``lower(tags_text)``, each at most once."""
-    col = F.col(tags_text) if isinstance(tags_text, str) else tags_text
-    if sum(len(a) for a in aliases.values()) > EXPR_ALIASES_MAX:
-        from marketmood.operators.matching import substring_entities
+def entities_of(tags_text, aliases: dict[str, list[str]], match: str = "substring") -> Column:
+    """Array of the entities whose aliases occur in ``lower(tags_text)``, each at most once.
 
-        return substring_entities(aliases)(col)
-    low = F.lower(col)
-    hits = [F.when(_contains_any(low, a), F.lit(e)) for e, a in aliases.items()]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
+    ``match="substring"`` finds an alias anywhere in the tags; ``match="tag"`` wants a whole tag,
+    so ``#pineapple`` no longer counts for ``apple``.
+    """
+    if match not in ("substring", "tag"):
+        raise ValueError(f"match must be 'substring' or 'tag', not {match!r}")
+    low = F.lower(F.col(tags_text) if isinstance(tags_text, str) else tags_text)
+    if match == "tag":
+        tags = F.transform(split_stored_tags(low), lambda t: F.ltrim(t, F.lit("#")))
+        hit = lambda names: F.coalesce(F.exists(tags, lambda t: t.isin([n.lstrip("#") for n in names])), F.lit(False))
+    else:
+        hit = lambda names: _contains_any(low, names)
+    hits = [F.when(hit(names), F.lit(entity)) for entity, names in aliases.items()]
+    return F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
 
 
 def filter_watchlist(docs: DataFrame, needles: Sequence[str] = WATCHLIST, tags: str = "hashtags") -> DataFrame:
@@ -62,9 +58,9 @@ def filter_watchlist(docs: DataFrame, needles: Sequence[str] = WATCHLIST, tags:
     return docs.filter(_contains_any(low, [n.lower() for n in needles])).withColumn("tags", low)
 
 
-def tag_entities(df: DataFrame, aliases: dict[str, list[str]], tags_text) -> DataFrame:
+def tag_entities(df: DataFrame, aliases: dict[str, list[str]], tags_text, match: str = "substring") -> DataFrame:
     """One row per (row, entity) hit; rows with no hit disappear."""
-    return df.withColumn("entity", F.explode(entities_of(tags_text, aliases)))
+    return df.withColumn("entity", F.explode(entities_of(tags_text, aliases, match)))
 
 
 def entity_sentiment(tagged: DataFrame, minutes: int = 30) -> DataFrame:

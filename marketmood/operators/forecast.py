@@ -5,13 +5,13 @@ then one ``tanh`` output unit; MSE loss; RMSprop; inputs are not scaled.  Initia
 follows the usual defaults: Glorot-uniform input and output weights, orthogonal recurrent
 weights, zero biases except a forget-gate bias of 1.
 
-Training uses iterative parameter mixing: every epoch, each partition of the training
-samples starts from the current weights (shipped with the task), runs one epoch of
+Training uses iterative parameter mixing: in every round, each partition of the training
+samples starts from the current weights (shipped with the task), runs a few epochs of
 mini-batch RMSprop over its own rows in a seeded shuffled order, and returns its weights and
 row count; the driver averages them by row count.  Only model weights travel to the
-driver.  With at most ``rows_per_partition`` training rows there is a single partition; it
-then runs every epoch in one task, which equals ordinary sequential training.  A fixed seed
-repeats the model exactly.
+driver.  The method is the same for any number of rows: ``partitions`` says how many tasks
+train, and should grow with the samples, as a task holds its share in memory.  A fixed seed
+and partition count repeat the model exactly.
 """
 
 from __future__ import annotations
@@ -159,28 +159,28 @@ class LSTMForecaster:
     batch_size: int = 15
     learning_rate: float = 0.001
     seed: int = 7
-    rows_per_partition: int = 4096
+    partitions: int = 4
+    epochs_per_round: int = 5
     history: list = field(default_factory=list)
 
     def fit(self, samples: DataFrame) -> "LSTMModel":
-        rows = samples.select("position", "features", F.col("label").cast("double").alias("label")).checkpoint()
-        n = rows.count()
-        first = rows.select("features").first()
+        rows = samples.select("position", "features", F.col("label").cast("double").alias("label"))
+        train = rows.repartition(self.partitions, "position").sortWithinPartitions("position").checkpoint()
+        first = train.select("features").first()
         if first is None:
             raise ValueError("no training samples")
         steps, n_in = len(first["features"]), len(first["features"][0])
-        parts = max(1, math.ceil(n / self.rows_per_partition))
-        train = rows.repartition(parts, "position").sortWithinPartitions("position")
         params = init_params(n_in, self.units, self.seed)
         ms = {k: np.zeros_like(v) for k, v in params.items()}
         template = {k: v.copy() for k, v in params.items()}
-        opt = RMSprop(lr=self.learning_rate)
-        batch_size, seed = self.batch_size, self.seed
+        # The tasks share each batch, so an epoch has as many steps for any number of partitions.  RMSprop
+        # shortens its steps for the noise of small batches, which grows with the root of their number.
+        shares = min(self.partitions, self.batch_size)
+        batch_size, seed = round(self.batch_size / shares), self.seed
+        opt = RMSprop(lr=self.learning_rate * math.sqrt(shares))
         self.history = []
-        # Mixing weights only matters across partitions; one partition trains all epochs in one task.
-        per_round = self.epochs if parts == 1 else 1
-        for start in range(0, self.epochs, per_round):
-            rounds = list(range(start, min(start + per_round, self.epochs)))
+        for start in range(0, self.epochs, self.epochs_per_round):
+            rounds = list(range(start, min(start + self.epochs_per_round, self.epochs)))
             blob_p, blob_m = pack(params), pack(ms)
 
             def run(batches: Iterator[pd.DataFrame], blob_p=blob_p, blob_m=blob_m, rounds=rounds):

@@ -81,10 +81,10 @@ def payload_rejects(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     return bad_fetch.unionByName(element_rejects(elements))
 
 
-def element_rejects(elements: DataFrame) -> DataFrame:
+def element_rejects(elements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Elements without an ``HH:mm`` minute (``no_minute``), else without a day (``no_date``)."""
     elem_reason = F.when(~valid_clock("minute"), F.lit("no_minute")).when(~valid_day("date"), F.lit("no_date"))
-    return elements.select("fetch_id", "pos", "symbol", elem_reason.alias("reason")).filter(
+    return elements.select("fetch_id", "pos", "symbol", elem_reason.alias("reason"), *keep).filter(
         F.col("reason").isNotNull()
     )
 
@@ -92,35 +92,22 @@ def element_rejects(elements: DataFrame) -> DataFrame:
 def ingest_day(payloads: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Ticks of the latest accepted fetch per symbol and day, and the rejects, from one parse.
 
-    Each body is parsed once; its elements are persisted and feed both outputs.  The latest
-    fetch per (symbol, trade_date) is chosen on the narrow fetch table, without bodies.
-    Also returns the persisted elements, which the caller unpersists when both are written.
+    Each body is parsed once, into a persisted row per fetch with its verdict; the latest fetch,
+    its ticks and the rejects all come from there.  Ticks and rejects carry the trade ``date``.
+    Also returns the persisted rows, which the caller unpersists when both are written.
     """
-    tagged = fetch_rejects(payloads, symbols)
-    bad_fetch = tagged.filter(F.col("reason").isNotNull()).select(
-        "fetch_id", F.lit(None).cast("int").alias("pos"), "symbol", "reason"
+    parsed = fetch_rejects(payloads, symbols).drop("body").persist()
+    bad_fetch = parsed.filter(F.col("reason").isNotNull()).select(
+        "fetch_id", F.lit(None).cast("int").alias("pos"), "symbol", "reason", "trade_date"
     )
-    accepted = tagged.filter(F.col("reason").isNull())
-    elements = explode_payload(accepted, keep=["fetch_id", "symbol", "trade_date"], parsed="_v").persist()
+    accepted = parsed.filter(F.col("reason").isNull())
+    elements = explode_payload(accepted, keep=["fetch_id", "symbol", "trade_date"], parsed="_v")
     latest = accepted.groupBy("symbol", "trade_date").agg(
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
     ).select("fetch_id")
-    ticks = ticks_from_elements(elements.join(broadcast_if_small(latest), "fetch_id"), symbols)
-    rejects = bad_fetch.unionByName(element_rejects(elements.drop("trade_date")))
-    return ticks, rejects, elements
-
-
-def latest_valid_fetches(payloads: DataFrame) -> DataFrame:
-    """Per (symbol, trade_date), the valid fetch with the latest ``fetched_at``, then ``fetch_id``.
-
-    ``max_by`` in a grouped aggregate keeps one body per group and map task before the
-    shuffle, so repeated fetches do not multiply the shuffled bytes.
-    """
-    valid = payloads.filter((F.col("http_status") == 200) & payload_array("body").isNotNull())
-    best = valid.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct("fetch_id", "body"), F.struct("fetched_at", "fetch_id")).alias("f")
-    )
-    return best.select("f.fetch_id", "symbol", "trade_date", "f.body")
+    ticks = ticks_from_elements(elements.join(latest, "fetch_id"), symbols)
+    rejects = bad_fetch.unionByName(element_rejects(elements, ["trade_date"]))
+    return ticks, rejects.withColumn("date", parse_day("trade_date")).drop("trade_date"), parsed
 
 
 def ticks_from_elements(elements: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -139,12 +126,6 @@ def ticks_from_elements(elements: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ticks(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Ticks of the latest valid fetch per symbol and trade date, with the trade ``date``."""
-    elements = explode_payload(latest_valid_fetches(payloads), keep=["fetch_id", "symbol", "trade_date"])
-    return ticks_from_elements(elements, symbols)
-
-
 def price_bars(ticks: DataFrame, minutes: int = 30) -> DataFrame:
     """Plain sum of change, and tick count, per symbol and bucket (ticks with an instant)."""
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketmood.functions.text import extract_hashtags, keyword_tokens, text_length
 from marketmood.functions.time import account_age_at_least
-from marketmood.operators.joins import collect_small
 from marketmood.operators.sentiment import Lexicon, score_documents, score_sentiment
 
 # Phrases that mark follow-for-retweet bait, matched as substrings of the lower-cased text.
@@ -19,10 +18,6 @@ SPAM_RULES = (
     "age_ok", "activity_ok", "audience_ok", "profile_ok", "tag_count_ok", "content_ok", "no_bait_ok",
 )
 
-# Keyword lists up to EXPR_TERMS_MAX are compiled into the plan; up to TERMS_MAX they are
-# matched by a vectorized UDF holding a hashed set; longer lists are refused.
-EXPR_TERMS_MAX = 500
-TERMS_MAX = 5_000_000
 
 
 def _col(c) -> Column:
@@ -32,7 +27,7 @@ def _col(c) -> Column:
 def track_terms(terms: DataFrame | Iterable[str]) -> list[str]:
     """Lower-cased, distinct tracking terms from a table (column ``term``) or a list."""
     if isinstance(terms, DataFrame):
-        rows = collect_small(terms.select(F.lower("term").alias("t")).distinct(), TERMS_MAX, "term list")
+        rows = terms.select(F.lower("term").alias("t")).distinct().collect()
         values = [r["t"] for r in rows]
     else:
         values = [t.lower() for t in terms]
@@ -43,11 +38,7 @@ def mentions_any(text, terms: list[str]) -> Column:
     """True when a whole token of the lower-cased text equals one of ``terms``."""
     if not terms:
         return F.lit(False)
-    if len(terms) > EXPR_TERMS_MAX:
-        from marketmood.operators.matching import mentions_any_udf
-
-        return mentions_any_udf(text, terms)
-    return F.coalesce(F.arrays_overlap(keyword_tokens(text), F.array(*[F.lit(t) for t in terms])), F.lit(False))
+    return F.coalesce(F.exists(keyword_tokens(text), lambda token: token.isin(terms)), F.lit(False))
 
 
 def filter_keywords(df: DataFrame, terms, text: str = "text") -> DataFrame:

@@ -54,17 +54,23 @@ class VersionedTable:
         return f"{self.base}/v{version:06d}"
 
     def versions(self) -> list[int]:
+        """Numbers of the committed versions."""
         fs, p = _fs(self.spark, f"{self.base}/v*/_SUCCESS")
         found = fs.globStatus(p) or []
         return sorted(int(st.getPath().getParent().getName()[1:]) for st in found)
 
+    def _next(self) -> int:
+        """The number after every version folder, also those that a failed write left behind."""
+        fs, p = _fs(self.spark, f"{self.base}/v*")
+        return max((int(st.getPath().getName()[1:]) for st in fs.globStatus(p) or []), default=0) + 1
+
     def current(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version; it becomes current when the job commits."""
-        version = (self.current() or 0) + 1
+        version = self._next()
         w = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -128,14 +134,15 @@ def write_keyed_table(
 ) -> DataFrame:
     """Store ``df`` as catalog table ``name``: partitioned by ``date``, hashed into ``buckets`` by ``key``.
 
-    Rows are first hash-partitioned on the key with the bucket count, which is the same hash
-    the bucketed writer uses, so each task writes one file per date for its single bucket.
-    Key lookups then read one bucket and date filters prune partitions.
+    Rows are first shuffled by their bucket (the writer's own hash) and date, so the write runs
+    in as many tasks as the session's shuffles and makes one file for each bucket and date.
+    Key lookups then read one bucket and date filters prune partitions.  A table of that name
+    must not exist yet; it is never replaced.
     """
     spark = df.sparkSession
     (
-        df.repartition(buckets, key)
-        .write.mode("overwrite")
+        df.repartition(F.pmod(F.hash(key), F.lit(buckets)), date)
+        .write.mode("errorifexists")
         .format(fmt)
         .option("path", path)
         .partitionBy(date)

@@ -68,13 +68,16 @@ def sentiment_backup_upsert(spark: SparkSession, root: str) -> DataFrame:
 SENTIMENT_BACKUP_UPSERT_SQL = f"SELECT * REPLACE ({_RETYPE} AS sentiment) FROM post_docs WHERE sentiment IS NOT NULL"
 
 
-def keyed_post_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Typed posts stored as a named table, partitioned by UTC date and bucketed by post id."""
+def keyed_post_layout(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Typed posts stored as catalog table ``name``, partitioned by UTC date and bucketed by post id.
+
+    Without a name the table gets a new one for each run.
+    """
     p = posts(spark, root).select(
         "doc_id", "post_id", "user_id", "created_at", "ingested_at", "text", "hashtags", "sentiment",
         utc_date("created_at").alias("date"),
     )
-    name = "posts_by_key_" + fresh_dir(spark, "k").rsplit("-", 1)[-1]
+    name = name or "posts_by_key_" + fresh_dir(spark, "k").rsplit("-", 1)[-1]
     return write_keyed_table(p, name, "post_id", "date", KEYED_BUCKETS, fresh_dir(spark, "posts_by_key")).select(
         "doc_id", "post_id", "user_id", "created_at", "ingested_at", "text", "hashtags", "sentiment", "date"
     )

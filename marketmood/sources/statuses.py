@@ -5,10 +5,15 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmood import schemas
 
 
+# Files that one micro-batch reads at most, unless a job sets its own limit.
+FILES_PER_BATCH = 1_000
+
+
 def file_glob(path: str, spark: SparkSession | None = None) -> str:
     """Path for a stream source: a folder as is, a single file as a glob matching only it.
 
@@ -38,9 +43,18 @@ def read_status_stream(
 
     The schema is declared, never inferred, so nested ``geo`` and ``user`` stay structs and
     timestamps stay instants.  For a message bus, parse its value column with
-    ``from_json(value, schemas.STATUS)`` instead.
+    ``parse_status_messages`` instead.  A micro-batch takes at most ``max_files_per_trigger``
+    files (default ``FILES_PER_BATCH``), so a backlog is worked off in batches of bounded size.
     """
     reader = spark.readStream.format(fmt).schema(schemas.STATUS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.load(file_glob(path, spark))
+
+
+def parse_status_messages(messages: DataFrame, column: str = "value") -> DataFrame:
+    """Statuses from a message bus: each row's JSON ``column`` (text or bytes) as a status row.
+
+    Works on batches and streams.  A message that is not a JSON object gives a row of nulls.
+    """
+    parsed = F.from_json(F.col(column).cast("string"), schemas.STATUS)
+    return messages.select(parsed.alias("_s")).select("_s.*")

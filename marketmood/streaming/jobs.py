@@ -18,7 +18,7 @@ from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
 from marketmood.operators.tables import path_exists, write_partitioned
-from marketmood.sources.statuses import file_glob, read_status_stream
+from marketmood.sources.statuses import FILES_PER_BATCH, file_glob, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -302,7 +302,7 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
     via a checkpointed merge and dynamic partition overwrite; then the new positions of the
     batch are saved.  A replayed batch or a restart changes nothing already applied.
     """
-    feed = spark.readStream.schema(schemas.POST_CHANGE).parquet(file_glob(changes_path, spark))
+    feed = spark.readStream.schema(schemas.POST_CHANGE).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(file_glob(changes_path, spark))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession

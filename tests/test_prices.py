@@ -8,7 +8,6 @@ import tempfile
 
 
 from marketmood.operators import prices as pr
-from marketmood.operators.tables import write_ticks
 from marketmood.plans import prices
 from tests.helpers import UTC, write_tables
 
@@ -60,11 +59,16 @@ def test_ingest_takes_latest_valid_fetch_and_reruns_replace_the_day(spark):
     ], "symbols": SYMBOLS})
     got = prices.price_payload_ingest(spark, root).collect()
     assert [(r["fetch_id"], r["tick_id"], r["change"], str(r["date"])) for r in got] == [(2, "AAPL0931", 0.004, "2018-11-20")]
-    path = tempfile.mkdtemp(prefix="ticks-")
-    ticks = pr.ingest_ticks(spark.read.parquet(root + "/price_payloads.parquet"), spark.read.parquet(root + "/symbols.parquet"))
-    write_ticks(ticks, path)
-    write_ticks(ticks, path)
-    assert spark.read.parquet(path).count() == 1
+    out = tempfile.mkdtemp(prefix="ticks-")
+    other = write_tables(spark, {"price_payloads": [fetch(7, "FB", later, day="20181121")], "symbols": SYMBOLS})
+    for source in (other, root, root):
+        prices.price_payload_ingest(spark, source, out)
+    assert sorted(r["fetch_id"] for r in prices.read_ingested(spark, out, "ticks").collect()) == [2, 7]
+    rejected = [(r["fetch_id"], r["reason"]) for r in prices.read_ingested(spark, out, "rejects").collect()]
+    assert sorted(rejected) == [(1, "no_minute"), (3, "bad_body")]
+    empty = write_tables(spark, {"price_payloads": [fetch(8, "AAPL", "[]")], "symbols": SYMBOLS})
+    assert [r["fetch_id"] for r in prices.price_payload_ingest(spark, empty, out).collect()] == [7]
+    assert prices.read_ingested(spark, out, "rejects").count() == 0
 
 
 def test_tick_day_write_keeps_each_tick_once(spark):

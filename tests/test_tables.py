@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketmood.operators.tables import VersionedTable, copy_table, migrate_column, upsert_by_key
@@ -30,6 +33,23 @@ def test_versions_keep_the_old_one_readable(spark):
     assert t.current() == 2 and t.read().count() == 5 and t.read(version=1).count() == 3
 
 
+def test_a_failed_write_does_not_block_the_next_version(spark):
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="versions-"))
+    t.write(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        t.write(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("int").alias("id")))
+    os.makedirs(t.path(5), exist_ok=True)  # a folder without a commit marker
+    assert t.current() == 1
+    assert t.write(spark.range(7)) == 6 and t.read().count() == 7
+
+
+def test_keyed_layout_has_the_name_it_was_given(spark):
+    root = write_tables(spark, {"post_docs": [post_doc("a", 1), post_doc("b", 2)]})
+    name = "posts_" + uuid.uuid4().hex
+    tables.keyed_post_layout(spark, root, name)
+    assert spark.table(name).count() == 2
+
+
 def test_copy_twice_adds_nothing(spark):
     target = tempfile.mkdtemp(prefix="copy-") + "/t"
     src = spark.createDataFrame([("a", 1), ("b", 2), ("c", 2)], "doc_id string, v int")
