@@ -90,3 +90,11 @@ def test_flatten_join_form_equals_in_row_form(spark):
     a = in_row.withColumn("sentiment", F.round("sentiment", 9))
     b = joined.withColumn("sentiment", F.round("sentiment", 9))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_statuses_from_message_values(spark):
+    from marketmood.sources.statuses import parse_status_messages
+
+    rows = spark.createDataFrame([status(1, "a #b", lang="en"), status(2, None)], schemas.STATUS)
+    messages = rows.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
+    assert sorted(parse_status_messages(messages).collect()) == sorted(rows.collect())
