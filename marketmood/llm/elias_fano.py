@@ -56,8 +56,10 @@ class EliasFano:
         bits = np.zeros(self.n + (most >> self.width) + 2, np.uint8)
         bits[high + np.arange(self.n)] = 1
         self.high = Bits(bits)
-        low = (values[:, None] >> np.arange(self.width, dtype=np.uint64)) & np.uint64(1)
-        packed = np.packbits(low.astype(np.uint8).ravel(), bitorder="little")
+        places = np.arange(self.width, dtype=np.uint64)
+        packed = np.concatenate([np.zeros(0, np.uint8), *(
+            np.packbits(((values[a:a + (1 << 16), None] >> places) & np.uint64(1)).astype(np.uint8).ravel(), bitorder="little")
+            for a in range(0, self.n, 1 << 16))])
         self.low = mapped(np.concatenate([packed, np.zeros(16 - len(packed) % 8, np.uint8)]).view(np.uint64))
 
     def _low(self, at: np.ndarray) -> np.ndarray:
@@ -71,18 +73,21 @@ class EliasFano:
         high = (self.high.place(at, 1) - at).astype(np.uint64)
         return ((high << np.uint64(self.width)) | self._low(at)).astype(np.int64)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The places of some values, -1 for those not in the sequence."""
+    def find(self, values: np.ndarray, begin: np.ndarray | int = 0, before: np.ndarray | int | None = None) -> np.ndarray:
+        """The places of some values from ``begin`` up to ``before``, -1 for those not there."""
         high = values >> self.width
         at = np.where(high > 0, self.high.place(np.maximum(high - 1, 0), 0) - high + 1, 0)
         end = self.high.place(high, 0) - high
+        at, end = np.maximum(at, begin), np.minimum(end, self.n if before is None else before)
         low = (values & ((1 << self.width) - 1)).astype(np.uint64)
-        found, look = np.full(len(values), -1), np.flatnonzero(at < end)
+        first, last, look = at.copy(), end.copy(), np.flatnonzero(at < end)
         while len(look):
-            here = self._low(at[look])
-            hit = here == low[look]
-            found[look[hit]] = at[look[hit]]
-            look = look[here < low[look]]
-            at[look] += 1
-            look = look[at[look] < end[look]]
+            middle = (first[look] + last[look]) >> 1
+            less = self._low(middle) < low[look]
+            first[look[less]] = middle[less] + 1
+            last[look[~less]] = middle[~less]
+            look = look[first[look] < last[look]]
+        found, inside = np.full(len(values), -1), np.flatnonzero(first < end)
+        inside = inside[self._low(first[inside]) == low[inside]]
+        found[inside] = first[inside]
         return found

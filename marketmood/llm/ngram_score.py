@@ -1,15 +1,18 @@
-"""Score texts with a word-pair language model held in Elias-Fano tries.
-
-The model is cut into shards by the first word of a pair.  A shard's trie has two levels: words
-with their counts and pointers to their successors, and the successors with quantised
-probabilities.  Both pointers and successors are rising sequences.  A block of documents sends
-each distinct pair once, with its training count; the shard adds the counts up, builds its trie
-and answers from it.  Pairs not seen fall back on single words.
+"""Score texts with an n-gram language model held in Elias-Fano tries.
+
+A word gets a number from its rank among the words of its shard, so common words have small
+numbers, which take little room on their way.  A block of documents then sends its distinct
+n-grams once, with their training counts, to the shard of their first word.  The shard adds the
+counts up and builds its trie: one level for each number of words, where a word is searched only
+among the successors of its context.  Each n-gram gets its share of its context's occurrences,
+and what the context leaves to unseen words goes by the context without its first word, down to
+single words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,8 @@ for _module in (__name__, elias_fano.__name__, hashing.__name__):
 
 END = np.uint64(1)
 LEVELS, FLOOR = 255, -12.0  # codes of log10 probabilities from FLOOR to 0
-QUESTIONS = "block long, shard int, words binary, counts binary, fans binary, nexts binary, pairs binary"
+ORDER = 3
+LOOKUPS = 1 << 14  # n-grams searched at a time, few enough for the processor's cache
 
 
 def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -62,92 +66,158 @@ def training_totals(docs: DataFrame, shards: int) -> tuple[int, int]:
     return n or 0, words or 0
 
 
-class PairTrie:
-    """Successors of each word with their share of its occurrences, discounted for unseen ones."""
+def packed(values: np.ndarray) -> bytes:
+    """The number of bytes that a value needs, then the first bytes of all values, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    used = 1 + int(np.flatnonzero(planes.any(1)).max(initial=0))
+    return bytes([used]) + planes[:used].tobytes()
+
+
+def bounds_of(parts: Iterable[bytes]) -> np.ndarray:
+    """Where the values of each part begin and end in what ``unpacked`` returns."""
+    return np.cumsum([0, *((len(part) - 1) // part[0] for part in parts)])
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, first: np.ndarray, second: np.ndarray,
-                 pairs: np.ndarray, fan: int) -> None:
-        """``first`` and ``second`` are places in the word lists of this shard, sorted, with their counts."""
-        self.words, self.counts = elias_fano.mapped(words), elias_fano.mapped(counts)
-        starts = np.searchsorted(first, np.arange(len(words) + 1))
-        self.fan = max(1, fan)
-        self.pointers = elias_fano.EliasFano(starts, len(first))
-        self.successors = elias_fano.EliasFano(first * self.fan + second, len(words) * self.fan)
-        share = np.log10(pairs / (counts + np.diff(starts))[first])
-        self.codes = elias_fano.mapped(np.clip(np.rint((1 - share / FLOOR) * LEVELS), 1, LEVELS).astype(np.uint8))
 
-    def shares(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Codes of the pairs' shares; 0 for a pair that training has not seen."""
-        found = self.successors.find(first * self.fan + second)
-        return np.where(found >= 0, self.codes[found], 0).astype(np.uint8) if len(self.codes) else np.zeros(len(first), np.uint8)
+def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    ends = bounds_of(parts)
+    out = np.zeros((ends[-1], np.dtype(kind).itemsize), np.uint8)
+    for part, (a, b) in zip(parts, pairwise(ends), strict=True):
+        out[a:b, :part[0]] = np.frombuffer(part, np.uint8, offset=1).reshape(part[0], b - a).T
+    return out.view(kind).ravel()
 
-    def unseen(self) -> np.ndarray:
-        """What each word leaves to successors that it was not seen with."""
-        kinds = np.diff(self.pointers.get(np.arange(len(self.words) + 1)))
-        return np.where(self.counts > 0, kinds / np.maximum(self.counts + kinds, 1), 1.0).astype(np.float32)
 
+class NgramTrie:
+    """The n-grams of training with their counts, one Elias-Fano level for each number of words.
+
+    A level holds the successors of all contexts, one context after the other.  Its words are
+    rising within a context; adding the last value of the context before makes the whole level rise.
+    """
 
-class BlockPairs:
-    """The distinct words and word pairs of a block, and where its tokens find them."""
+    def __init__(self, vocabulary: int) -> None:
+        self.vocabulary, self.levels, self.pointers, self.counts = vocabulary, [], [], []
+
+    def add_level(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
+        """Add n-grams, sorted by context (a place in the level before, 0 in the first) and word."""
+        starts = np.searchsorted(contexts, np.arange((len(self.counts[-1]) if self.counts else 1) + 1))
+        lasts = np.where(np.diff(starts) > 0, words[starts[1:] - 1], 0) if len(words) else np.zeros(len(starts) - 1, np.int64)
+        values = words + (np.cumsum(lasts) - lasts)[contexts]
+        self.levels.append(elias_fano.EliasFano(values, int(lasts.sum()) + self.vocabulary))
+        self.pointers.append(elias_fano.EliasFano(starts, len(words)))
+        self.counts.append(elias_fano.mapped(counts))
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Places of some words among the successors of their contexts in the last level, or -1."""
+        found = np.full(len(words), -1)
+        level, pointers = self.levels[-1], self.pointers[-1]
+        for a in range(0, len(words) if level.n else 0, LOOKUPS):
+            known = a + np.flatnonzero(contexts[a:a + LOOKUPS] >= 0)
+            begin, end = pointers.get(contexts[known]), pointers.get(contexts[known] + 1)
+            some = begin < end
+            known, begin, end = known[some], begin[some], end[some]
+            base = np.where(begin > 0, level.get(np.maximum(begin - 1, 0)), 0)
+            found[known] = level.find(base + words[known], begin, end)
+        return found
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of the last level's shares of their contexts, and what each context leaves to unseen words."""
+        pointers = self.pointers[-1]
+        starts = np.concatenate([pointers.get(np.arange(a, min(a + LOOKUPS, pointers.n))) for a in range(0, pointers.n, LOOKUPS)])
+        kinds, counts = np.diff(starts), self.counts[-1]
+        total = np.diff(np.concatenate([[0], np.cumsum(counts)])[starts]) + kinds
+        share = np.log10(counts / np.repeat(total, kinds))
+        codes = np.clip(np.rint((1 - share / FLOOR) * LEVELS), 1, LEVELS).astype(np.uint8)
+        return codes, np.where(kinds > 0, kinds / np.maximum(total, 1), 1.0).astype(np.float32)
+
+
+class BlockWords:
+    """The distinct words of a block, sorted by shard, and which of them each token is."""
 
     def __init__(self, docs: pd.DataFrame, shards: int) -> None:
         all_tokens, self.lengths = tokens(docs["text"])
         self.text = np.repeat(np.arange(len(docs)), self.lengths)
+        self.trained = docs["trained"].to_numpy(bool)[self.text]
         words, at = np.unique(all_tokens, return_inverse=True)
         order = np.argsort(shard_of(words, shards), kind="stable")
         self.words = words[order]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.at = place[at]
-        self.before = np.concatenate([[place[np.searchsorted(words, END)]], self.at[:-1]])
-        keys, self.pair = np.unique(self.before << 32 | self.at, return_inverse=True)
-        self.first, self.second = keys >> 32, keys & 0xFFFFFFFF
+        self.at, self.end = place[at], place[np.searchsorted(words, END)]
         self.bounds = np.searchsorted(shard_of(self.words, shards), np.arange(shards + 1))
-        self.pair_bounds = np.searchsorted(self.first, self.bounds)
-        self.trained = docs["trained"].to_numpy()[self.text]
 
-    def questions(self, block: int) -> pd.DataFrame:
-        counts = np.bincount(self.at[self.trained], minlength=len(self.words)).astype(np.uint32)
-        pairs = np.bincount(self.pair[self.trained], minlength=len(self.first)).astype(np.uint32)
-        fans, rows = np.bincount(self.first, minlength=len(self.words)).astype(np.uint32), []
-        for s, (a, b) in enumerate(zip(self.bounds, self.bounds[1:], strict=False)):
-            if a < b:
-                i, j = self.pair_bounds[s], self.pair_bounds[s + 1]
-                rows.append((block, s, self.words[a:b].tobytes(), counts[a:b].tobytes(), fans[a:b].tobytes(),
-                             self.words[self.second[i:j]].tobytes(), pairs[i:j].tobytes()))
-        return pd.DataFrame(rows, columns=["block", "shard", "words", "counts", "fans", "nexts", "pairs"])
+    def counts(self, at: np.ndarray, n: int) -> np.ndarray:
+        """How often training has each of ``n`` words or n-grams; ``at`` has that of each token, or -1."""
+        return np.bincount(at[self.trained & (at >= 0)], minlength=n)
+
+    def levels(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For 2 to ``order`` words: context and last word of each distinct n-gram, and that of each token.
+
+        A context is a place in the level before.  N-grams do not reach back beyond the end token
+        that stands before a text; tokens without one have -1.
+        """
+        starts, at = np.cumsum(self.lengths) - self.lengths, self.at
+        for n in range(2, order + 1):
+            context = np.concatenate([[self.end], at[:-1]])
+            if n > 2:
+                context[starts] = -1
+            whole = np.flatnonzero(context >= 0)
+            keys, own = np.unique(context[whole] << 32 | self.at[whole], return_inverse=True)
+            at = np.full(len(context), -1)
+            at[whole] = own
+            yield keys >> 32, keys & 0xFFFFFFFF, at
+
+
+def _number_words(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Number a shard's words by falling count; no two shards share a number."""
+    words, at = np.unique(unpacked(rows["words"], np.uint64), return_inverse=True)
+    counts = np.bincount(at, unpacked(rows["counts"], np.int64), len(words))
+    numbers = np.empty(len(words), np.int64)
+    numbers[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * shards + rows["shard"].iloc[0]
+    ends = bounds_of(rows["words"])
+    return pd.DataFrame({"block": rows["block"], "shard": rows["shard"],
+                         "numbers": [packed(numbers[at[a:b]]) for a, b in pairwise(ends)]})
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Build a shard's trie from all blocks and look their pairs up in it."""
-    join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    words, at = np.unique(join("words", np.uint64), return_inverse=True)
-    nexts, second = np.unique(join("nexts", np.uint64), return_inverse=True)
-    first = np.repeat(at, join("fans", np.uint32))
-    counts = np.bincount(at, join("counts", np.uint32), len(words)).astype(np.int64)
-    seen = join("pairs", np.uint32)
-    trained = np.flatnonzero(seen)
-    keys, own = np.unique(first[trained] * len(nexts) + second[trained], return_inverse=True)
-    pairs = np.bincount(own, seen[trained], len(keys))
-    fan = max(1, len(nexts))
-    trie = PairTrie(words, counts, keys // fan, keys % fan, pairs, fan)
-    codes, unseen = np.concatenate([trie.shares(first[a:a + (1 << 18)], second[a:a + (1 << 18)])
-                                    for a in range(0, max(1, len(first)), 1 << 18)]), trie.unseen()
-    ends = np.cumsum([0, *rows["words"].map(len)]) // 8
-    pair_ends = np.cumsum([0, *rows["nexts"].map(len)]) // 8
-    part = lambda values, bounds: [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-    return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "counts": part(counts[at], ends),
-                         "unseen": part(unseen[at], ends), "codes": part(codes, pair_ends)})
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+    """Build a shard's trie from all blocks, level by level, and look their n-grams up in it."""
+    rows = rows.sort_values(["level", "block"])
+    vocabulary = 1 + max(int(unpacked([part], np.int64).max(initial=0)) for part in rows["words"])
+    trie, out, contexts = NgramTrie(vocabulary), [], None
+    for level, asked in rows.groupby("level"):
+        keys = unpacked(asked["words"], np.int64)
+        if contexts is None:
+            contexts = np.zeros(len(keys), np.int64)
+        known = np.flatnonzero(contexts >= 0)
+        places = np.full(len(keys), -1)
+        keys, own = np.unique(contexts[known] * vocabulary + keys[known], return_inverse=True)
+        counts = np.bincount(own, unpacked(asked["counts"], np.int64)[known], len(keys)).astype(np.int64)
+        contexts, words = np.divmod(keys, vocabulary)
+        del keys
+        trained = counts > 0
+        trie.add_level(contexts[trained], words[trained], counts[trained])
+        places[known] = trie.find(contexts, words)[own]
+        del known, own, counts, words
+        codes, unseen = trie.shares()
+        if level > 1:
+            out[-1]["unseen"] = [packed(np.append(unseen, np.float32(1))[before[a:b]]) for a, b in pairwise(ends)]
+        ends = bounds_of(asked["words"])
+        values = np.append(trie.counts[-1], 0) if level == 1 else np.append(codes, np.uint8(0))
+        out.append(pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "level": level, "unseen": b"",
+                                 "found": [packed(values[places[a:b]]) for a, b in pairwise(ends)]}))
+        before, contexts = places, np.repeat(places, unpacked(asked["fans"], np.int64))
+    return pd.concat(out)
+
+
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score ``(doc_id, text, trained)`` with a model learned from the rows marked ``trained``.
 
-    Returns ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (add-one single-word log10 probability) and ``score`` (that of the pair model).  Words are
-    lower-cased (A-Z); every text, also a null or empty one, closes with the end token, which
-    also stands before its first word.
+    ``order`` is the number of words of the longest n-grams, 2 or more: each word is judged by up
+    to ``order - 1`` words before it.  Returns ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (add-one single-word log10 probability) and ``score`` (that of
+    the n-gram model).  Words are lower-cased (A-Z); every text, also a null or empty one, closes
+    with the end token, which also stands before its first word.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     checkpoint_root(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -155,24 +225,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     all_words = float(total + distinct + 1)
     rows = docs.select("doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * shards)).alias("block"))
 
-    def ask(docs: pd.DataFrame) -> pd.DataFrame:
-        return BlockPairs(docs, shards).questions(docs["block"].iloc[0])
+    def list_words(docs: pd.DataFrame) -> pd.DataFrame:
+        block = BlockWords(docs, shards)
+        counts = block.counts(block.at, len(block.words))
+        return pd.DataFrame([(docs["block"].iloc[0], s, packed(block.words[a:b]), packed(counts[a:b]))
+                             for s, (a, b) in enumerate(pairwise(block.bounds)) if a < b],
+                            columns=["block", "shard", "words", "counts"])
+
+    def number_words(rows: pd.DataFrame) -> pd.DataFrame:
+        return _number_words(rows, shards)
+
+    def ask(docs: pd.DataFrame, named: pd.DataFrame) -> pd.DataFrame:
+        block, out = BlockWords(docs, shards), []
+        numbers, bounds = unpacked(named.sort_values("shard")["numbers"], np.int64), block.bounds
+        words, at, levels = np.arange(len(numbers)), block.at, block.levels(order)
+        for level in range(1, order + 1):
+            contexts, nexts, next_at = next(levels, (np.zeros(0, np.int64),) * 3)
+            counts, fans = block.counts(at, len(words)), np.bincount(contexts, minlength=len(words))
+            out += [(docs["block"].iloc[0], s, level, packed(numbers[words[a:b]]), packed(counts[a:b]), packed(fans[a:b]))
+                    for s, (a, b) in enumerate(pairwise(bounds)) if block.bounds[s] < block.bounds[s + 1]]
+            words, at, bounds = nexts, next_at, np.searchsorted(contexts, bounds)
+        return pd.DataFrame(out, columns=["block", "shard", "level", "words", "counts", "fans"])
 
     def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        block, answers = BlockPairs(docs, shards), answers.sort_values("shard")
-        join = lambda name, kind: np.frombuffer(b"".join(answers[name]), kind)
-        counts, unseen, codes = join("counts", np.int64), join("unseen", np.float32), join("codes", np.uint8)
-        single = (counts + 1) / all_words
-        share = np.where(codes > 0, 10 ** ((1 - codes / LEVELS) * FLOOR), 0.0)
-        pair = np.log10(share + unseen[block.first] * single[block.second])
+        block, answers = BlockWords(docs, shards), answers.sort_values(["level", "shard"])
+        of_level = {level: found for level, found in answers.groupby("level")}
+        counts = unpacked(of_level[1]["found"], np.int64)
+        single = ((counts + 1) / all_words)[block.at]
+        chance = single.copy()
+        for level, (contexts, _, at) in enumerate(block.levels(order), 2):
+            codes, unseen = unpacked(of_level[level]["found"], np.uint8), unpacked(of_level[level - 1]["unseen"], np.float32)
+            share, whole = np.where(codes > 0, 10 ** ((1 - codes / LEVELS) * FLOOR), 0.0), at >= 0
+            chance[whole] = share[at[whole]] + unseen[contexts][at[whole]] * chance[whole]
         add = lambda values: np.bincount(block.text, values, len(docs))
         return pd.DataFrame({
             "doc_id": docs["doc_id"].astype("Int64"), "n_tokens": block.lengths,
             "n_known": add(counts[block.at] > 0).astype(np.int64), "train_tokens": total,
-            "base_score": add(np.log10(single)[block.at]), "score": add(pair[block.pair])})
+            "base_score": add(np.log10(single)), "score": add(np.log10(chance))})
 
-    answers = (rows.groupBy("block").applyInPandas(ask, QUESTIONS).groupBy("shard")
-               .applyInPandas(_answer, "block long, shard int, counts binary, unseen binary, codes binary"))
+    named = (rows.groupBy("block").applyInPandas(list_words, "block long, shard int, words binary, counts binary")
+             .groupBy("shard").applyInPandas(number_words, "block long, shard int, numbers binary"))
+    answers = (rows.groupBy("block").cogroup(named.groupBy("block"))
+               .applyInPandas(ask, "block long, shard int, level int, words binary, counts binary, fans binary")
+               .groupBy("shard").applyInPandas(_answer, "block long, shard int, level int, unseen binary, found binary"))
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

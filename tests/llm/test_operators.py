@@ -170,6 +170,30 @@ def test_scores_count_known_tokens(docs):
     assert all(r["n_known"] == r["n_tokens"] for r in rows if r["doc_id"] != 9)
 
 
+def test_scores_use_the_whole_context(spark):
+    """Against brute force; the last two texts have the same known pairs, but only one has known triples."""
+    texts = ["a b c", "d b e", "a b c", "d b e", "", "x a b d", "b c e a", "a b c", "a b e"]
+    rows = spark.createDataFrame([(i, t, i < 7) for i, t in enumerate(texts)], "doc_id long, text string, trained boolean")
+    lines = [["", *t.split(), ""] for t in texts]
+    seen, words = Counter(), Counter(w for line in lines[:7] for w in line[1:])
+    for line in lines[:7]:
+        seen.update(tuple(line[i - n:i + 1]) for i in range(1, len(line)) for n in range(1, min(i, 3) + 1))
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 1) / (words.total() + len(words) + 1)
+        after = [n for gram, n in seen.items() if gram[:-1] == context]
+        lower = chance(context[1:], word)
+        return (seen[*context, word] + len(after) * lower) / (sum(after) + len(after)) if after else lower
+
+    for order in (2, 3, 4):
+        got = {r["doc_id"]: r["score"] for r in ngram_score.score_texts(rows, order).collect()}
+        for i, line in enumerate(lines):
+            expected = sum(np.log10(chance(tuple(line[max(0, k - order + 1):k]), line[k])) for k in range(1, len(line)))
+            assert abs(got[i] - expected) < 0.025 * (len(line) - 1)
+        assert (got[7] - got[8] > 0.2) == (order > 2)
+
+
 def test_main_text_is_learned_from_labelled_pages(spark):
     page = lambda k: (f"<nav><a href=x>Menu {k}</a></nav><article><h1>Head {k}</h1><p>Body &amp; text\n {k}.</article><footer>Foot</footer>",
                       f"Head {k}\n\nBody & text {k}.")
