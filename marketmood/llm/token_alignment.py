@@ -18,13 +18,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.llm.packing import _byte_ranks
+from marketmood.llm.packing import SPLIT, _byte_ranks
 from marketmood.llm.vectors import summed_counts
 from marketmood.session import checkpoint_root, read_table, ship_with_tasks
 
@@ -102,13 +103,15 @@ class Tokenizers:
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_file)
-        special = {str(t.content): n for n, t in self.a.get_added_tokens_decoder().items()}
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.a_bytes = [b""] * (max(self.a.get_vocab().values()) + 1)
-        for token, n in _byte_ranks(self.a.get_vocab(), list(special)).items():
+        a = Tokenizer.from_file(byte_file)
+        ranks = _byte_ranks(a.get_vocab(), [str(t.content) for t in a.get_added_tokens_decoder().values()])
+        # No special tokens: their strings in a text are plain text.
+        self.a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, n in ranks.items():
             self.a_bytes[n] = token
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.b_bytes = [self._piece(n) for n in range(self.b.get_piece_size())]
@@ -132,48 +135,54 @@ class Tokenizers:
         return np.unique(np.array(found, np.int64))
 
 
-class AlignedRuns(dict):
-    """Runs of text and their alignment, learned when first met; None if the tokens do not spell a run.
+class AlignedRuns:
+    """Runs of text, numbered as they are first met, and how their tokens line up.
 
-    An alignment has the number of tokens of both tokenizers, of groups, of pairs that share
-    bytes and of pairs that share a group, the groups as text, and the pairs that end together.
+    ``counts`` has a row per run: tokens of both tokenizers, groups, pairs that share bytes, pairs
+    that share a group, and 1 if the tokens do not spell the run.  ``texts`` has the groups, each
+    closed by a semicolon, and ``links`` the pairs that end together.
     """
 
     def __init__(self, tokenizers: Tokenizers, pairs: np.ndarray) -> None:
-        super().__init__()
         self.tokenizers, self.pairs = tokenizers, pairs
         self.sizes = [np.array([len(x) for x in t]) for t in (tokenizers.a_bytes, tokenizers.b_bytes)]
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.counts = np.zeros((0, 6), np.int64)
+        self.texts: list[str] = []
+        self.links: list[bytes] = []
 
     def learn(self, runs: list[str]) -> None:
         """Tokenize and align runs, all in one product."""
-        t = self.tokenizers
-        a = [e.ids for e in t.a.encode_batch(runs, add_special_tokens=False)]
-        b = t.b.encode([run[1:] for run in runs], num_threads=1)  # it puts a space before each text
-        kept = []
-        for run, x, y in zip(runs, a, b, strict=True):
-            raw = run.encode()
-            if b"".join([t.a_bytes[n] for n in x]) == raw == b"".join([t.b_bytes[n] for n in y]):
-                kept.append((run, x, y))
-            else:
-                self[run] = None
-        if not kept:
-            return
-        ids = [np.concatenate([np.array(k[side], np.int64) for k in kept]) for side in (1, 2)]
+        t, known = self.tokenizers, len(self.number)
+        found = [[t.a.encode_ordinary(run) for run in runs],
+                 t.b.encode([run[1:] for run in runs], num_threads=1)]  # it puts a space before each text
+        spelled = np.array([b"".join(map(t.a_bytes.__getitem__, a)) == run.encode() == b"".join(map(t.b_bytes.__getitem__, b))
+                            for run, a, b in zip(runs, *found, strict=True)], bool)
+        counts = np.array([[len(x) for x in side] for side in found], np.int64).reshape(2, -1) * spelled
+        ids = [np.fromiter(chain.from_iterable(compress(side, spelled)), np.int64) for side in found]
         a, b = (sizes[x] for sizes, x in zip(self.sizes, ids, strict=True))
+        owner = np.repeat(np.arange(len(runs)), counts[0])
+        per_run = lambda tokens: np.bincount(owner[tokens], minlength=len(runs))
         shared = overlaps(a, b)
-        left, right = common_ends(a, b, shared)
-        owner = np.repeat(np.arange(len(kept)), [len(k[1]) for k in kept])
-        per_run = lambda tokens: np.bincount(owner[tokens], minlength=len(kept)).tolist()
-        n_shared, n_grouped = per_run(shared[0]), per_run(group_links(len(a), len(b), (left, right))[0])
-        linked = np.searchsorted(self.pairs, ids[0][left] << 32 | ids[1][right]).astype(np.int32)
-        texts = [list(map(str, x.tolist())) for x in ids]
-        left, right, i, j, g = (left + 1).tolist(), (right + 1).tolist(), 0, 0, 0
-        for k, (run, x, y) in enumerate(kept):
-            end, first, parts = i + len(x), g, []
-            while i < end:
-                parts.append(",".join(texts[0][i:left[g]]) + "|" + ",".join(texts[1][j:right[g]]))
-                i, j, g = left[g], right[g], g + 1
-            self[run] = len(x), len(y), g - first, n_shared[k], n_grouped[k], ";".join(parts), linked[first:g].tobytes()
+        left, right = ends = common_ends(a, b, shared)
+        n_groups = per_run(left)
+        self.counts = np.concatenate([self.counts, np.stack(
+            [*counts, n_groups, per_run(shared[0]), per_run(group_links(len(a), len(b), ends)[0]), ~spelled], 1)])
+
+        # The tokens of each group in order, each with the sign that follows it.
+        groups = np.concatenate([np.searchsorted(last, np.arange(len(x))) for last, x in zip(ends, ids, strict=True)])
+        order = np.argsort(groups, kind="stable")
+        sign = np.zeros(len(order), int)
+        sign[left], sign[len(a) + right] = 1, 2
+        words = [f"{n}{',|;'[s]}" for n, s in zip(np.concatenate(ids)[order].tolist(), sign[order].tolist(), strict=True)]
+        linked = np.searchsorted(self.pairs, ids[0][left] << 32 | ids[1][right]).astype(np.int32).tobytes()
+        word, group = (np.concatenate([[0], np.cumsum(x)]).tolist() for x in (counts.sum(0), n_groups))
+        self.texts += ["".join(words[i:j]) for i, j in pairwise(word)]
+        self.links += [linked[4 * i:4 * j] for i, j in pairwise(group)]
+        self.number.update(zip(runs, range(known, known + len(runs)), strict=True))
 
 
 def _chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
@@ -200,28 +209,31 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[DataFrame,
     place in the pairs, as 32-bit integers in bytes.  A text that is null or empty, or that its
     tokens do not spell, has no tokens: zeros and empty values.
     """
-    pairs = Tokenizers(byte_file, piece_file).pairs()
+    tokenizers = Tokenizers(byte_file, piece_file)
+    pairs = tokenizers.pairs()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned, none = AlignedRuns(Tokenizers(byte_file, piece_file), pairs), (0, 0, 0, 0, 0, "", b"")
+        aligned = AlignedRuns(tokenizers, pairs)
         for batch in batches:
             done = 0
             for texts in _chunks(batch.column("text").to_pylist()):
                 split = [RUN.split(" " + text) if text else [] for text in texts]
-                if len(aligned) > CACHED_RUNS:
+                if len(aligned.number) > CACHED_RUNS:
                     aligned.clear()
-                aligned.learn(list({r for runs in split for r in runs if r not in aligned}))
-                rows = []
+                number = aligned.number
+                aligned.learn(list({r for runs in split for r in runs if r not in number}))
+                counts, groups, links = [], [], []
                 for runs in split:
-                    found = [aligned[r] for r in runs]
-                    if not found or None in found:
-                        rows.append(none)
-                        continue
-                    *counts, parts, links = zip(*found, strict=True)
-                    rows.append((*map(sum, counts), ";".join(parts), b"".join(links)))
-                columns = list(zip(*rows, strict=True)) or [[]] * len(none)
-                kinds = [pa.int64()] * 5 + [pa.string(), pa.binary()]
-                yield pa.record_batch([batch.column("doc_id").slice(done, len(texts)), *map(pa.array, columns, kinds)],
+                    own = list(map(number.__getitem__, runs))
+                    total = aligned.counts[own].sum(0)
+                    if total[-1]:
+                        own, total = [], total * 0
+                    counts.append(total[:-1])
+                    groups.append("".join(map(aligned.texts.__getitem__, own))[:-1])
+                    links.append(b"".join(map(aligned.links.__getitem__, own)))
+                columns = [*np.array(counts, np.int64).reshape(-1, 5).T]
+                yield pa.record_batch([batch.column("doc_id").slice(done, len(texts)), *map(pa.array, columns),
+                                       pa.array(groups, pa.string()), pa.array(links, pa.binary())],
                                       names=["doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "n_grouped", "groups", "links"])
                 done += len(texts)
 

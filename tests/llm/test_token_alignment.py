@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketmood.llm import token_alignment as alignment
 
@@ -35,8 +36,10 @@ def test_alignment_matches_a_comparison_of_token_ends(spark, files):
     rows, pairs = alignment.align(docs, *files)
     got = {r["doc_id"]: r for r in alignment.with_link_counts(rows, pairs).collect()}
     tokens, expected, seen = alignment.Tokenizers(*files), {}, Counter()
+    byte_level = Tokenizer.from_file(files[0])
+    byte_level.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
-        a = tokens.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = byte_level.encode(" " + text, add_special_tokens=False).ids if text else []
         b = tokens.b.encode(text) if text else []
         joined = [b"".join(table[n] for n in ids) for table, ids in ((tokens.a_bytes, a), (tokens.b_bytes, b))]
         if not text or joined != [(" " + text).encode()] * 2:
