@@ -7,6 +7,8 @@ same ``marketmood.streaming.jobs`` functions run with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ POST_OUTPUT = [
 ]
 STATUS_COLUMNS = [f.name for f in schemas.STATUS.fields]
 # Hash partitions of the serving copy; size so that one partition is a few hundred MB.
-COPY_PARTS = 16
+COPY_PARTS = 8
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -59,7 +61,8 @@ SELECT *, CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZO
 FROM statuses"""
 
 
-def _ingest(spark: SparkSession, root: str) -> str:
+def _ingestion(spark: SparkSession, root: str, source: str) -> tuple[str, Callable[..., None]]:
+    """A new folder for ingested posts, and a function that ingests what ``source`` has got since."""
     use_utc(spark)
     terms = track_terms(table(spark, root, "track_terms"))
     lexicon = table(spark, root, "sentiment_lexicon")
@@ -68,7 +71,16 @@ def _ingest(spark: SparkSession, root: str) -> str:
     except ValueError:
         lex = None
     out, ckpt = _dirs(spark, "post_ingest")
-    jobs.run(jobs.ingest_posts(spark, table_path(root, "statuses"), terms, lex, out, ckpt, lexicon=lexicon))
+
+    def ingest(files_per_batch: int | None = None) -> None:
+        jobs.run(jobs.ingest_posts(spark, source, terms, lex, out, ckpt, lexicon=lexicon, files_per_batch=files_per_batch))
+
+    return out, ingest
+
+
+def _ingest(spark: SparkSession, root: str) -> str:
+    out, ingest = _ingestion(spark, root, table_path(root, "statuses"))
+    ingest()
     return out
 
 
@@ -95,6 +107,23 @@ FROM flagged s LEFT JOIN scores d ON d.k = struct_pack(id := s.id, r := s.receiv
 WHERE s.lang = 'en' AND {_TRACKED.replace('text', 's.text')}"""
 
 
+def compacted_post_table(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Ingest the status files in ``source`` one micro-batch each, merge the post table's files, go on ingesting.
+
+    Returns rows ``(date, n_posts, files_before, files_after)``.
+    """
+    out, ingest = _ingestion(spark, root, source)
+    ingest(files_per_batch=1)
+    report = jobs.compact_posts(spark, out).checkpoint()
+    ingest(files_per_batch=1)
+    return report
+
+
+POSTS_PER_DATE_SQL = f"""
+SELECT CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS n_posts
+FROM statuses WHERE lang = 'en' AND {_TRACKED} GROUP BY ALL"""
+
+
 def post_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch row counts of the ingestion stream, with a restart-proof running total."""
     return jobs.read_counts(spark, _ingest(spark, root))
@@ -205,3 +234,42 @@ SELECT doc_key AS tweet_id,
        CASE WHEN json_valid(c.doc) THEN c.doc ->> '$.StatusCreatedAt' END,
        c.seq
 FROM latest WHERE c.op <> 'd'"""
+
+
+
+def serving_copy_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replicate the post store day by day, and report what every day did to the serving copy."""
+    use_utc(spark)
+    out, _ = _dirs(spark, "serving_copy_days")
+    return jobs.replicate_by_day(table(spark, root, "post_docs"), table(spark, root, "post_changes"),
+                                 table(spark, root, "sync_positions"), out, COPY_PARTS)
+
+
+SERVING_COPY_HISTORY_SQL = """
+WITH saved AS (SELECT shard, max(seq) AS saved_seq FROM sync_positions GROUP BY shard),
+entries AS (
+  SELECT DISTINCT c.doc_key, c.seq, c.shard, c.op,
+         CAST(to_timestamp(floor(epoch(c.op_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS date
+  FROM post_changes c LEFT JOIN saved s ON s.shard = c.shard
+  WHERE (s.saved_seq IS NULL OR c.seq > s.saved_seq) AND c.op <> 'n' AND c.doc_key IS NOT NULL
+),
+touched AS (SELECT doc_key, date, max((seq, shard, op)) AS own FROM entries GROUP BY ALL),
+states AS (
+  SELECT doc_key, date,
+         max(own) OVER (PARTITION BY doc_key ORDER BY date) AS after,
+         max(own) OVER (PARTITION BY doc_key ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM touched
+),
+known AS (
+  SELECT t.*, t.after[3] <> 'd' AS here,
+         CASE WHEN t.before IS NULL THEN t.doc_key IN (SELECT tweet_id FROM post_docs) ELSE t.before[3] <> 'd' END AS was
+  FROM states t
+),
+days AS (
+  SELECT date, count(*) AS written, count(*) FILTER (here AND NOT was) AS added,
+         count(*) FILTER (here AND was AND after IS DISTINCT FROM before) AS replaced,
+         count(*) FILTER (was AND NOT here) AS removed
+  FROM known GROUP BY date
+)
+SELECT *, (SELECT count(DISTINCT tweet_id) FROM post_docs)
+          + sum(added - removed) OVER (ORDER BY date) AS n_posts FROM days"""

@@ -139,3 +139,17 @@ POST_COLUMNS = [
     "location", "verified", "user_name", "statuses", "user_created_at", "text",
     "text_length", "hashtags", "created_at", "sentiment",
 ]
+
+# Serving copy: one post's state, the feed entry that decided it, and where it is stored.
+SERVING_COPY = _fields(
+    ("tweet_id", LongType()),
+    ("user_id", LongType()),
+    ("text", StringType()),
+    ("sentiment", StringType()),
+    ("status_created_at", StringType()),
+    ("seq", LongType()),
+    ("shard", StringType()),
+    ("deleted", BooleanType()),
+    ("part", IntegerType()),
+    ("batch_id", LongType()),
+)

@@ -11,6 +11,7 @@ from marketmood import schemas
 from marketmood.functions.text import extract_hashtags, join_tags
 from marketmood.functions.time import time_bucket, utc_date
 from marketmood.operators import sync as sy
+from marketmood.operators.batches import BatchTable
 from marketmood.operators.entities import entities_of
 from marketmood.operators.features import running_sum
 from marketmood.operators.hashtags import BLANK_TAGS
@@ -146,12 +147,30 @@ def post_table_schema(spark: SparkSession) -> StructType:
     return dated.schema
 
 
+def post_table(spark: SparkSession, out: str) -> BatchTable:
+    """The ingested post table, with its streamed and its merged files."""
+    return BatchTable(spark, f"{out}/posts", post_table_schema(spark), "date")
+
+
 def read_post_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The ingested post table; empty (with its schema) when no batch kept a row."""
-    schema = post_table_schema(spark)
-    if not path_exists(spark, f"{out}/posts"):
-        return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.schema(schema).parquet(f"{out}/posts").select(*columns)
+    return post_table(spark, out).read().select(*columns)
+
+
+def compact_posts(spark: SparkSession, out: str, posts_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the small files that ingestion left in the post table, one date at a time.
+
+    Covers the batches in the count log: each was complete before its count was written, so this
+    can run beside the stream.  Returns rows ``(date, n_posts, files_before, files_after)``.
+    """
+    posts = post_table(spark, out)
+    before = posts.files().withColumnRenamed("files", "files_before").checkpoint()
+    last = read_counts(spark, out).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        posts.fold(last, posts_per_file)
+    sizes = posts.read().groupBy("date").agg(F.count("*").alias("n_posts"))
+    after = posts.files().withColumnRenamed("files", "files_after")
+    return sizes.join(before, "date").join(after, "date").select("date", "n_posts", "files_before", "files_after")
 
 
 def running_total(spark: SparkSession, out: str) -> DataFrame:
@@ -269,70 +288,113 @@ def stream_entity_sentiment(spark: SparkSession, source: str, terms: list[str],
 
 # ----------------------------------------------------------------------------- replication
 
-COPY_COLUMNS = ["tweet_id", "user_id", "text", "sentiment", "status_created_at", "seq", "shard", "deleted"]
-COPY_SCHEMA = (
-    "tweet_id long, user_id long, text string, sentiment string, status_created_at string, "
-    "seq long, shard string, deleted boolean, part int"
-)
+POSITIONS = "shard string, seq long, batch_id long"
 
 
 def _part(col: str, parts: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(parts)).cast("int")
 
 
+def serving_copy(spark: SparkSession, out: str) -> BatchTable:
+    """The serving copy: merged posts and the changes after them, seen as one row per post."""
+
+    def newest(copy: DataFrame, changes: DataFrame) -> DataFrame:
+        carried = ["part", "batch_id"]
+        return sy.apply_changes(copy, sy.latest_rows(changes, carried), carried)
+
+    return BatchTable(spark, f"{out}/changes", schemas.SERVING_COPY, "part", newest)
+
+
 def seed_serving_copy(docs: DataFrame, positions: DataFrame, out: str, parts: int = 64) -> None:
     """Seed the serving copy from stored documents and the saved per-shard positions."""
-    copy = sy.initial_copy(docs).withColumn("part", _part("tweet_id", parts))
-    write_partitioned(copy.repartition(parts, "part"), f"{out}/copy", ["part"])
+    copy = sy.initial_copy(docs).withColumns({"part": _part("tweet_id", parts), "batch_id": F.lit(-1).cast("bigint")})
+    serving_copy(docs.sparkSession, out).start(copy)
     saved = positions.select("shard", "seq").withColumn("batch_id", F.lit(-1).cast("bigint"))
     write_partitioned(saved, f"{out}/positions", ["batch_id"])
 
 
 def current_positions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("shard string, seq long, batch_id long").parquet(f"{out}/positions").select("shard", "seq")
+    return spark.read.schema(POSITIONS).parquet(f"{out}/positions").select("shard", "seq")
+
+
+def write_changes(entries: DataFrame, batch_id: int, out: str, parts: int) -> DataFrame:
+    """Add the net change of some feed entries to the serving copy as one batch; returns its rows."""
+    rows = sy.change_rows(sy.latest_changes(entries)).withColumn("part", _part("tweet_id", parts))
+    write_batch(rows.repartition("part"), batch_id, f"{out}/changes", ["part"])
+    return rows
 
 
 def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoint: str, parts: int = 64,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, fold_every: int = 100,
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Replication: apply the change feed, read as a stream, to the serving copy.
 
     Per micro-batch: entries at or before the position their shard was seeded with are skipped
     (not those of later batches: an entry may arrive after a newer one of its shard); the net
-    change per key is merged into only the copy partitions it touches (hash of tweet id),
-    via a checkpointed merge and dynamic partition overwrite; then the new positions of the
-    batch are saved.  A replayed batch or a restart changes nothing already applied.
+    change per key is written as a batch of its own, and readers merge it with the copy; then
+    the new positions are saved.  Every ``fold_every`` batches, the changes so far are folded
+    into the copy.  A replayed batch or a restart changes nothing already applied.
     """
-    feed = spark.readStream.schema(schemas.POST_CHANGE).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(file_glob(changes_path, spark))
+    feed = (spark.readStream.schema(schemas.POST_CHANGE).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+            .parquet(file_glob(changes_path, spark)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
         positions = current_positions(ss, out)
-        seeded = ss.read.schema("shard string, seq long, batch_id long").parquet(f"{out}/positions").filter("batch_id = -1")
-        fresh = sy.unapplied(batch, seeded.select("shard", "seq"))
-        rows = sy.change_rows(sy.latest_changes(fresh)).withColumn("part", _part("tweet_id", parts))
-        rows = rows.persist()
-        try:
-            touched = [r["part"] for r in rows.select("part").distinct().collect()]
-            if touched:
-                existing = (
-                    ss.read.schema(COPY_SCHEMA).parquet(f"{out}/copy").filter(F.col("part").isin(touched))
-                )
-                merged = sy.apply_changes(existing, rows).withColumn("part", _part("tweet_id", parts))
-                merged = merged.repartition(len(touched), "part").checkpoint()
-                write_partitioned(merged, f"{out}/copy", ["part"])
-            new_pos = sy.resume_positions(batch, positions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            write_partitioned(new_pos, f"{out}/positions", ["batch_id"])
-        finally:
-            rows.unpersist()
+        seeded = ss.read.schema(POSITIONS).parquet(f"{out}/positions").filter("batch_id = -1")
+        write_changes(sy.unapplied(batch, seeded.select("shard", "seq")), batch_id, out, parts)
+        if (batch_id + 1) % fold_every == 0:
+            serving_copy(ss, out).fold(batch_id)
+        new_pos = sy.resume_positions(batch, positions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_partitioned(new_pos, f"{out}/positions", ["batch_id"])
 
     return _start(spark, feed.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
-# The replication job under its operator name.
-sync_table = sync_serving_copy
+def read_serving_copy(spark: SparkSession, out: str) -> DataFrame:
+    """The posts of the serving copy, one row each, with all changes applied so far."""
+    copy = serving_copy(spark, out).read().filter(~F.col("deleted"))
+    return copy.select("tweet_id", "user_id", "text", "sentiment", "status_created_at", "seq")
 
 
-def read_serving_copy(spark: SparkSession, out: str) -> DataFrame:
-    copy = spark.read.schema(COPY_SCHEMA).parquet(f"{out}/copy")
-    return copy.filter(~F.col("deleted")).select("tweet_id", "user_id", "text", "sentiment", "status_created_at", "seq")
+def replicate_by_day(docs: DataFrame, changes: DataFrame, positions: DataFrame, out: str, parts: int = 16,
+                     fold_every: int = 7) -> DataFrame:
+    """Replication in daily batches, with a report of what each day did to the serving copy.
 
+    Each UTC day of ``changes`` writes its own changes only, and every ``fold_every`` days they
+    are folded into the copy.  Days in the report are skipped, so a run goes on where the last
+    one stopped.  Returns rows ``(date, written, added, replaced, removed, n_posts)``: posts with
+    an entry that day, posts that appeared, got another state and went, and posts afterwards.
+    """
+    spark, log = docs.sparkSession, f"{out}/days"
+    if not path_exists(spark, log):
+        seed_serving_copy(docs, positions, out, parts)
+        seeded = serving_copy(spark, out).read().agg(F.count("*").alias("n_posts"))
+        write_partitioned(seeded.selectExpr("date'1970-01-01' AS date", "0L AS written", "0L AS added", "0L AS replaced",
+                                            "0L AS removed", "n_posts", "-1L AS batch_id"), log, ["batch_id"])
+    days = spark.read.schema("date date, written long, added long, replaced long, removed long, n_posts long, batch_id long").parquet(log)
+    last = days.orderBy(F.desc("batch_id")).first()
+    batch_id, n_posts = last["batch_id"], last["n_posts"]
+    live = sy.unapplied(changes, positions).filter("op <> 'n' AND doc_key IS NOT NULL").withColumn("date", utc_date("op_at"))
+    todo = live.filter(F.col("date") > last["date"]).select("date").distinct().orderBy("date").collect()
+    for day in (r["date"] for r in todo):
+        batch_id += 1
+        # The bounds on the time itself let the scan skip other days' row groups.
+        begins = F.to_timestamp(F.lit(f"{day} 00:00:00"))
+        entries = live.filter((F.col("op_at") >= begins) & (F.col("op_at") < begins + F.expr("INTERVAL 1 DAY")))
+        before = serving_copy(spark, out).read().select(
+            F.col("tweet_id").alias("key"), F.col("seq").alias("old_seq"), F.col("shard").alias("old_shard"), "deleted")
+        newest = sy.latest_changes(entries).select("doc_key", "seq", "shard", "op")
+        both = newest.join(before, F.col("doc_key") == F.col("key"), "left")
+        wins = F.col("old_seq").isNull() | (F.struct("seq", "shard") > F.struct("old_seq", "old_shard"))
+        was, stays = F.coalesce(~F.col("deleted"), F.lit(False)), F.col("op") != "d"
+        n = both.agg(F.count("*").alias("written"), F.count_if(wins & ~was & stays).alias("added"),
+                     F.count_if(wins & was & stays).alias("replaced"), F.count_if(wins & was & ~stays).alias("removed")).first()
+        write_changes(entries, batch_id, out, parts)
+        if (batch_id + 1) % fold_every == 0:
+            serving_copy(spark, out).fold(batch_id)
+        n_posts += n["added"] - n["removed"]
+        row = spark.createDataFrame([(day, *n, n_posts, batch_id)], days.schema)
+        write_partitioned(row, log, ["batch_id"])
+    spark.catalog.refreshByPath(log)
+    return spark.read.schema(days.schema).parquet(log).filter("batch_id >= 0").drop("batch_id")
