@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmood.functions.text import split_stored_tags
@@ -44,8 +44,8 @@ def entities_of(tags_text, aliases: dict[str, list[str]], match: str = "substrin
         raise ValueError(f"match must be 'substring' or 'tag', not {match!r}")
     low = F.lower(F.col(tags_text) if isinstance(tags_text, str) else tags_text)
     if match == "tag":
-        tags = F.transform(split_stored_tags(low), lambda t: F.ltrim(t, F.lit("#")))
-        hit = lambda names: F.coalesce(F.exists(tags, lambda t: t.isin([n.lstrip("#") for n in names])), F.lit(False))
+        tags = split_stored_tags(low)
+        hit = lambda names: F.coalesce(F.exists(tags, lambda t: t.isin(["#" + n for n in names])), F.lit(False))
     else:
         hit = lambda names: _contains_any(low, names)
     hits = [F.when(hit(names), F.lit(entity)) for entity, names in aliases.items()]
@@ -63,6 +63,22 @@ def tag_entities(df: DataFrame, aliases: dict[str, list[str]], tags_text, match:
     return df.withColumn("entity", F.explode(entities_of(tags_text, aliases, match)))
 
 
+def match_audit(tags: DataFrame, aliases: dict[str, list[str]]) -> DataFrame:
+    """What each company's hashtags bring, and what matching whole tags only would lose.
+
+    Takes one row ``(doc_id, tag, sentiment)`` per post and distinct lower-case tag.  Returns, per
+    entity and tag that contains an alias: ``exact`` (the tag is an alias), ``n_posts`` with the
+    tag, ``n_lost``, those without any exact tag of the entity, and ``mean_sentiment``.
+    Each distinct tag is matched once, and its posts are looked up afterwards.
+    """
+    index = tags.select("tag").distinct().withColumn("entity", F.explode(entities_of("tag", aliases)))
+    index = index.withColumn("exact", F.array_contains(entities_of("tag", aliases, "tag"), F.col("entity")))
+    keeps = F.max("exact").over(Window.partitionBy("doc_id", "entity"))  # a post has few tags
+    return (tags.join(index, "tag").withColumn("kept", keeps).groupBy("entity", "tag", "exact")
+            .agg(F.count("*").alias("n_posts"), F.count_if(~F.col("kept")).alias("n_lost"),
+                 F.avg("sentiment").alias("mean_sentiment")))
+
+
 def entity_sentiment(tagged: DataFrame, minutes: int = 30) -> DataFrame:
     """Mean and count of non-null sentiment, and post count, per entity and bucket."""
     return tagged.groupBy("entity", time_bucket("created_at", minutes).alias("bucket")).agg(

@@ -9,9 +9,9 @@ Training uses iterative parameter mixing: in every round, each partition of the
 samples starts from the current weights (shipped with the task), runs a few epochs of
 mini-batch RMSprop over its own rows in a seeded shuffled order, and returns its weights and
 row count; the driver averages them by row count.  Only model weights travel to the
-driver.  The method is the same for any number of rows: ``partitions`` says how many tasks
-train, and should grow with the samples, as a task holds its share in memory.  A fixed seed
-and partition count repeat the model exactly.
+driver.  Each task holds up to ``rows_per_task`` samples, so the number of tasks grows with the
+samples, and a history that fits one task is trained as on a single machine.  A fixed seed
+repeats the model exactly.
 """
 
 from __future__ import annotations
@@ -159,13 +159,14 @@ class LSTMForecaster:
     batch_size: int = 15
     learning_rate: float = 0.001
     seed: int = 7
-    partitions: int = 4
+    rows_per_task: int = 50_000
     epochs_per_round: int = 5
     history: list = field(default_factory=list)
 
     def fit(self, samples: DataFrame) -> "LSTMModel":
         rows = samples.select("position", "features", F.col("label").cast("double").alias("label"))
-        train = rows.repartition(self.partitions, "position").sortWithinPartitions("position").checkpoint()
+        tasks = max(1, -(-rows.count() // self.rows_per_task))
+        train = rows.repartition(tasks, "position").sortWithinPartitions("position").checkpoint()
         first = train.select("features").first()
         if first is None:
             raise ValueError("no training samples")
@@ -173,11 +174,8 @@ class LSTMForecaster:
         params = init_params(n_in, self.units, self.seed)
         ms = {k: np.zeros_like(v) for k, v in params.items()}
         template = {k: v.copy() for k, v in params.items()}
-        # The tasks share each batch, so an epoch has as many steps for any number of partitions.  RMSprop
-        # shortens its steps for the noise of small batches, which grows with the root of their number.
-        shares = min(self.partitions, self.batch_size)
-        batch_size, seed = round(self.batch_size / shares), self.seed
-        opt = RMSprop(lr=self.learning_rate * math.sqrt(shares))
+        batch_size, seed = self.batch_size, self.seed
+        opt = RMSprop(lr=self.learning_rate)
         self.history = []
         for start in range(0, self.epochs, self.epochs_per_round):
             rounds = list(range(start, min(start + self.epochs_per_round, self.epochs)))

@@ -138,6 +138,39 @@ def price_bars(ticks: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
+def price_moves(ticks: DataFrame, minutes: int = 30) -> DataFrame:
+    """What each symbol's price did in each bucket, from changes that count since the day's open.
+
+    ``level`` is the change at the bucket's latest minute; of several ticks for it, the one with
+    the greatest ``doc_id`` counts.  ``move`` is the step from the day's previous bucket with a
+    tick, so a day's moves add up to its last level, and a day that was stored twice moves once.
+    """
+    newest = F.max_by(F.struct("change", "date"), F.struct("ts", "doc_id"))
+    levels = (ticks.filter(F.col("ts").isNotNull()).groupBy("symbol", time_bucket("ts", minutes).alias("bucket"))
+              .agg(newest.alias("t")).select("symbol", "t.date", "bucket", F.col("t.change").alias("level")))
+    before = F.lag("level", 1, 0.0).over(Window.partitionBy("symbol", "date").orderBy("bucket"))
+    return levels.withColumn("move", F.col("level") - before)
+
+
+def price_coverage(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    """How complete the ticks are, for each symbol and each day on which any symbol has one.
+
+    Takes ticks with a flag ``no_value``.  The minutes that any symbol has that day are
+    ``expected``, so holidays and short sessions need no calendar.
+    """
+    minutes = (ticks.filter(F.col("ts").isNotNull()).groupBy("symbol", "date", "ts")
+               .agg(F.count("*").alias("n"), F.count_if("no_value").alias("no_value")).checkpoint())
+    days = minutes.groupBy("date").agg(F.count_distinct("ts").alias("expected"))
+    own = minutes.groupBy("symbol", "date").agg(
+        F.count("*").alias("present"), F.sum("n").alias("n"), F.sum("no_value").alias("no_value"))
+    calendar = [r["date"] for r in days.select("date").collect()]  # one entry per trading day
+    every = symbols.select("symbol").distinct().withColumn("date", F.explode(F.lit(calendar).cast("array<date>")))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    return every.join(days, "date").join(own, ["symbol", "date"], "left").select(
+        "symbol", "date", "expected", count("present").alias("present"), (F.col("expected") - count("present")).alias("missing"),
+        count(F.col("n") - F.col("present")).alias("repeated"), count("no_value").alias("no_value"))
+
+
 def order_series(df: DataFrame, keys: Sequence[str], time: str = "bucket") -> DataFrame:
     """Add ``position``: the 0-based time rank of each row within its key's series."""
     w = Window.partitionBy(*keys).orderBy(time)

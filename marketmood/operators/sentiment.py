@@ -13,6 +13,7 @@ ship in the plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -187,6 +188,55 @@ def classify_sentences(sentences: DataFrame, lexicon: DataFrame, key: str = "doc
     return out.select(key, "pos", "length", klass.alias("class"))
 
 
+#: Adds a column ``class`` from 0 to 4 to rows with a ``sentence``: a lexicon, a trained model, a UDF.
+Scorer = Callable[[DataFrame], DataFrame]
+
+
+def lexicon_scorer(lex: Lexicon) -> Scorer:
+    """Classes from word weights."""
+    return lambda sentences: sentences.withColumn("class", sentence_class("sentence", lex))
+
+
+def train_scorer(examples: DataFrame, features: int = 1 << 16, iterations: int = 30, regularization: float = 1e-5) -> Scorer:
+    """A sentence classifier learned from rows ``(sentence, class)``.
+
+    Multinomial logistic regression on a sentence's words and word pairs, hashed to ``features``
+    columns.  A sentence that occurs several times is one row with as much weight.  With a single
+    class among the examples, every sentence gets it; without examples, the neutral class 2.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, NGram
+
+    distinct = (examples.groupBy("sentence", F.col("class").cast("double").alias("label"))
+                .agg(F.count("*").cast("double").alias("weight")).withColumn("words", tokens_of("sentence")).checkpoint())
+    labels = [r["label"] for r in distinct.select("label").distinct().limit(2).collect()]
+    if len(labels) < 2:
+        return lambda sentences: sentences.withColumn("class", F.lit(int(labels[0]) if labels else 2))
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
+    vectors = HashingTF(numFeatures=features, inputCol="terms", outputCol="vector")
+    ready = lambda rows: vectors.transform(pairs.transform(rows).withColumn("terms", F.concat("words", "pairs")))
+    fitted = LogisticRegression(featuresCol="vector", weightCol="weight", predictionCol="learned", family="multinomial",
+                                maxIter=iterations, regParam=regularization).fit(ready(distinct))
+
+    def scorer(sentences: DataFrame) -> DataFrame:
+        found = fitted.transform(ready(sentences.withColumn("words", tokens_of("sentence"))))
+        return found.select(*sentences.columns, F.col("learned").cast("int").alias("class"))
+
+    return scorer
+
+
+def score_texts(texts: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
+    """Rows ``(text, n_sentences, score)``: each distinct text, scored sentence by sentence.
+
+    The score weighs classes by sentence length, as :func:`score_sentiment` does.  Texts without
+    a sentence are left out.
+    """
+    pieces = split_sentences(texts.select(text).distinct(), text, text)
+    return scorer(pieces).groupBy(text).agg(
+        F.count("*").cast("int").alias("n_sentences"),
+        (F.sum(F.col("class") * F.col("length")) / F.sum("length")).alias("score"))
+
+
 def score_documents(docs: DataFrame, lexicon: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per-document ``score`` and ``n_sentences`` by the table form (joins and aggregates).
 

@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmood.functions.text import join_tags
 from marketmood.operators import entities as ent
 from marketmood.operators import features as fx
 from marketmood.operators import prices as pr
 from marketmood.operators.forecast import LSTMForecaster, predict_linear, train_linear_forecaster
+from marketmood.plans.posts import entity_sentiment
 from marketmood.plans.common import aliases_cte as _aliases_cte
 from marketmood.plans.common import table, ticks
-from marketmood.plans.prices import _TICKS_CTE
+from marketmood.plans.prices import _TICKS_CTE, price_moves
 from marketmood.sources.posts import load_posts
 
 TARGET = "FB"
@@ -64,18 +66,19 @@ def sentiment_columns(entities: list[str]) -> list[str]:
     return [f"{e}_sentiment" for e in entities]
 
 
-def feature_matrix(spark: SparkSession, root: str, bars=None, fit_before=None) -> tuple[DataFrame, list[str]]:
+def feature_matrix(spark: SparkSession, root: str, bars=None, fit_before=None, posts=None) -> tuple[DataFrame, list[str]]:
     """Positioned matrix of imputed company sentiments then symbols, on WFC-observed buckets.
 
     Sentiment gaps get each company's mean of bucket means over all buckets, which lets the
     test period inform the fill; pass ``fit_before`` (an instant) to take the means only from
-    earlier buckets.
+    earlier buckets.  ``posts`` takes typed posts in place of the stored documents.
     """
     aliases = ent.alias_table(table(spark, root, "company_aliases"))
     entities = _entities(aliases)
-    tagged = ent.tag_entities(table(spark, root, "post_docs"), aliases, "hashtags")
+    if posts is None:
+        posts = load_posts(table(spark, root, "post_docs"))
     series = (
-        ent.entity_sentiment(load_posts(tagged, keep=("entity",)))
+        ent.entity_sentiment(ent.tag_entities(posts, aliases, join_tags(F.col("hashtags"))))
         .select("entity", "bucket", "mean_sentiment")
         .checkpoint()
     )
@@ -204,6 +207,16 @@ def sentiment_forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_feature_sets(spark, root)
 
 
+LAGS = range(-LOOKBACK, LOOKBACK + 1)
+
+
+def sentiment_price_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Does a company's sentiment move before its price?  Their correlation at delays of up to six hours."""
+    series = entity_sentiment(spark, root).select("entity", "bucket", F.col("mean_sentiment").alias("value"))
+    pairs = table(spark, root, "company_aliases").select("entity", "symbol").distinct()
+    return fx.lagged_correlation(series, price_moves(spark, root), pairs, LAGS)
+
+
 # --------------------------------------------------------------------------- DuckDB SQL
 
 

@@ -151,6 +151,26 @@ def entity_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ent.entity_quantiles(_tagged(spark, root))
 
 
+def entity_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that assign posts to companies, and the posts that matching whole tags would lose."""
+    tags = F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))
+    tagged = load_posts(table(spark, root, "post_docs")).select("doc_id", "sentiment", F.explode(tags).alias("tag"))
+    return ent.match_audit(tagged, ent.alias_table(table(spark, root, "company_aliases")))
+
+
+ENTITY_MATCH_AUDIT_SQL = "WITH" + TAG_OCCURRENCES_CTE + """,
+aliases AS (SELECT DISTINCT entity, alias FROM company_aliases),
+hits AS (
+  SELECT DISTINCT o.doc_id, o.tag, o.sentiment, a.entity,
+         o.tag IN (SELECT '#' || b.alias FROM aliases b WHERE b.entity = a.entity) AS exact
+  FROM occ o JOIN aliases a ON contains(o.tag, a.alias)
+),
+kept AS (SELECT DISTINCT doc_id, entity FROM hits WHERE exact)
+SELECT h.entity, h.tag, h.exact, count(*) AS n_posts, count(*) FILTER (k.doc_id IS NULL) AS n_lost,
+       avg(h.sentiment) AS mean_sentiment
+FROM hits h LEFT JOIN kept k ON k.doc_id = h.doc_id AND k.entity = h.entity GROUP BY ALL"""
+
+
 def missing_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Buckets in Facebook's sentiment series that Apple's series lacks."""
     series = ent.entity_sentiment(_tagged(spark, root))

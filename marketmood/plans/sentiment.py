@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmood.operators import sentiment as sm
 from marketmood.operators.joins import spread
 from marketmood.plans.common import sentences_sql, table
+from marketmood.session import checkpoint_root
 
 
 def _lexicon(spark: SparkSession, root: str) -> sm.Lexicon | None:
@@ -88,3 +89,20 @@ best AS (
 )
 SELECT d.doc_id, b.main_pos, CAST(coalesce(b.main_class, 0) AS INTEGER) AS main_class
 FROM post_docs d LEFT JOIN best b ON b.k = d.doc_id"""
+
+
+def learned_scorer_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored post scored by a classifier that learned the lexicon's classes from nine tenths of the posts.
+
+    Posts whose ``tweet_id`` is a multiple of 10 are held out of training.
+    """
+    checkpoint_root(spark)
+    lex = sm.Lexicon.from_table(table(spark, root, "sentiment_lexicon"))
+    docs = table(spark, root, "post_docs").select("doc_id", "tweet_id", "text")
+    held_out = F.coalesce(F.col("tweet_id") % 10 == 0, F.lit(False))
+    scored = spread(docs).select("doc_id", "text", held_out.alias("held_out"), sm.scored_sentences("text", lex).alias("s")).checkpoint()
+    scorer = sm.train_scorer(scored.filter("NOT held_out").select(F.explode("s").alias("x")).select("x.sentence", "x.class"))
+    learned = sm.score_texts(docs, scorer).select("text", "score")
+    return scored.join(learned, "text", "left").select(
+        "doc_id", "held_out", F.coalesce(F.size("s"), F.lit(0)).cast("int").alias("n_sentences"), "score",
+        sm.weighted_score("s").alias("lexicon_score"))

@@ -19,6 +19,7 @@ from marketmood.operators.statuses import track_terms
 from marketmood.plans.common import sentences_sql, table, utf16_len_sql
 from marketmood.plans.statuses import SPAM_RULES_CTE, _TRACKED
 from marketmood.session import fresh_dir, table_path, use_utc
+from marketmood.sources.statuses import FILES_PER_BATCH
 from marketmood.streaming import jobs
 from marketmood.streaming.sinks import latest_per_key
 
@@ -48,6 +49,18 @@ def status_stream_read(spark: SparkSession, root: str) -> DataFrame:
 STATUS_STREAM_READ_SQL = "SELECT * FROM statuses"
 
 
+def status_bus_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Status messages in ``source``, files with the columns ``key`` and ``value``, read as a stream and parsed.
+
+    Returns all messages, the unreadable ones with ``valid`` false.
+    """
+    use_utc(spark)
+    out, ckpt = _dirs(spark, "status_bus")
+    messages = spark.readStream.schema("key binary, value binary").option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
+    jobs.run(jobs.ingest_messages(messages, out, ckpt))
+    return jobs.read_messages(spark, out)
+
+
 def post_stream_write(spark: SparkSession, root: str) -> DataFrame:
     """Statuses streamed into a date-partitioned folder where replays never duplicate rows."""
     use_utc(spark)
@@ -61,8 +74,11 @@ SELECT *, CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AT TIME ZO
 FROM statuses"""
 
 
-def _ingestion(spark: SparkSession, root: str, source: str) -> tuple[str, Callable[..., None]]:
-    """A new folder for ingested posts, and a function that ingests what ``source`` has got since."""
+def ingestion(spark: SparkSession, root: str, source: str, base: str | None = None) -> tuple[str, Callable[..., None]]:
+    """The folder of ingested posts under ``base``, and a function that ingests what ``source`` has got since.
+
+    Without ``base``, the posts go to a new folder.
+    """
     use_utc(spark)
     terms = track_terms(table(spark, root, "track_terms"))
     lexicon = table(spark, root, "sentiment_lexicon")
@@ -70,7 +86,7 @@ def _ingestion(spark: SparkSession, root: str, source: str) -> tuple[str, Callab
         lex = Lexicon.from_table(lexicon)
     except ValueError:
         lex = None
-    out, ckpt = _dirs(spark, "post_ingest")
+    out, ckpt = (f"{base}/out", f"{base}/checkpoint") if base else _dirs(spark, "post_ingest")
 
     def ingest(files_per_batch: int | None = None) -> None:
         jobs.run(jobs.ingest_posts(spark, source, terms, lex, out, ckpt, lexicon=lexicon, files_per_batch=files_per_batch))
@@ -79,7 +95,7 @@ def _ingestion(spark: SparkSession, root: str, source: str) -> tuple[str, Callab
 
 
 def _ingest(spark: SparkSession, root: str) -> str:
-    out, ingest = _ingestion(spark, root, table_path(root, "statuses"))
+    out, ingest = ingestion(spark, root, table_path(root, "statuses"))
     ingest()
     return out
 
@@ -112,7 +128,7 @@ def compacted_post_table(spark: SparkSession, root: str, source: str) -> DataFra
 
     Returns rows ``(date, n_posts, files_before, files_after)``.
     """
-    out, ingest = _ingestion(spark, root, source)
+    out, ingest = ingestion(spark, root, source)
     ingest(files_per_batch=1)
     report = jobs.compact_posts(spark, out).checkpoint()
     ingest(files_per_batch=1)

@@ -6,9 +6,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketmood import schemas
+from marketmood.functions.numeric import finite_or_null
 
+UNREADABLE = "_unreadable"
 
 # Files that one micro-batch reads at most, unless a job sets its own limit.
 FILES_PER_BATCH = 1_000
@@ -51,10 +54,18 @@ def read_status_stream(
     return reader.load(file_glob(path, spark))
 
 
-def parse_status_messages(messages: DataFrame, column: str = "value") -> DataFrame:
+def parse_status_messages(messages: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Statuses from a message bus: each row's JSON ``column`` (text or bytes) as a status row.
 
-    Works on batches and streams.  A message that is not a JSON object gives a row of nulls.
+    Works on batches and streams.  ``valid`` is false for a message that is no JSON object with
+    the declared fields, and its status columns are null.  A coordinate that is not finite becomes
+    null.  Columns named in ``keep`` are carried along.
     """
-    parsed = F.from_json(F.col(column).cast("string"), schemas.STATUS)
-    return messages.select(parsed.alias("_s")).select("_s.*")
+    declared = StructType([*schemas.STATUS.fields, StructField(UNREADABLE, StringType())])
+    parsed = F.from_json(F.col(column).cast("string"), declared, {"columnNameOfCorruptRecord": UNREADABLE})
+    valid = F.col("_s").isNotNull() & F.col(f"_s.{UNREADABLE}").isNull()
+    finite = lambda name: finite_or_null(f"_s.geo.{name}").alias(name)
+    geo = F.when(F.col("_s.geo").isNotNull(), F.struct(finite("latitude"), finite("longitude")))
+    fields = {name: F.col(f"_s.{name}") for name in schemas.STATUS.names} | {"geo": geo}
+    return messages.select(*keep, parsed.alias("_s")).select(
+        *keep, valid.alias("valid"), *[F.when(valid, value).alias(name) for name, value in fields.items()])

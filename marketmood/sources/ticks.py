@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood import schemas
@@ -21,13 +21,18 @@ def scan_ticks(spark: SparkSession, path: str, symbols: DataFrame, fmt: str = "p
     return load_ticks(scan_tick_docs(spark, path, fmt), symbols)
 
 
-def load_ticks(tick_docs: DataFrame, symbols: DataFrame) -> DataFrame:
+def source_had_none(change="market_change_over_time") -> Column:
+    """True where the stored change is the text ``0``, which stands for a value that the source lacked."""
+    return F.coalesce(F.col(change) == "0", F.lit(False))
+
+
+def load_ticks(tick_docs: DataFrame, symbols: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed ticks with exchange-time instants and numeric changes.
 
     ``ts`` reads date, hour and minute as wall-clock time in the symbol's exchange zone and is
     null when a part does not parse or the symbol is unknown.  A change that is not a finite
     number (the text ``null``, say) becomes 0.0 with ``defaulted`` true; the text ``0`` is a
-    real zero.
+    real zero.  Columns named in ``keep`` are carried along unchanged.
     """
     zones = broadcast_if_small(symbols.select(F.col("symbol").alias("_sym"), F.col("tz").alias("_tz")))
     change = to_double("market_change_over_time")
@@ -41,5 +46,6 @@ def load_ticks(tick_docs: DataFrame, symbols: DataFrame) -> DataFrame:
             parse_day("date").alias("date"),
             F.coalesce(change, F.lit(0.0)).alias("change"),
             change.isNull().alias("defaulted"),
+            *keep,
         )
     )

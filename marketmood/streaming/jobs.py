@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketmood import schemas
 from marketmood.functions.text import extract_hashtags, join_tags
@@ -19,7 +19,7 @@ from marketmood.operators.joins import spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
 from marketmood.operators.tables import path_exists, write_partitioned
-from marketmood.sources.statuses import FILES_PER_BATCH, file_glob, read_status_stream
+from marketmood.sources.statuses import FILES_PER_BATCH, file_glob, parse_status_messages, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -102,6 +102,34 @@ def read_status_table(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, STATUS_WITH_DATE).drop("batch_id")
 
 
+def ingest_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Statuses from a message bus into a table, and unreadable messages into a table of rejects.
+
+    ``messages`` is a stream with the columns ``key`` and ``value``, as a message bus delivers them.
+    Each batch is parsed once.  Its good rows go to ``<out>/statuses``, and the others go to
+    ``<out>/rejects`` with their key and value, so a bad message stops nothing and is not lost.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.select(F.col("key").cast("string").alias("message_key"), "value")
+        parsed = parse_status_messages(keyed, keep=("message_key", "value")).persist()
+        try:
+            write_batch(parsed.filter("NOT valid").select("message_key", "value"), batch_id, f"{out}/rejects", [])
+            write_batch(parsed.filter("valid").drop("value", "valid"), batch_id, f"{out}/statuses", [])
+        finally:
+            parsed.unpersist()
+
+    return _start(messages.sparkSession, messages.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def read_messages(spark: SparkSession, out: str) -> DataFrame:
+    """All messages ingested so far: ``message_key``, ``valid``, and the status columns, null for rejects."""
+    schema = StructType([StructField("message_key", StringType()), *schemas.STATUS.fields])
+    good = read_batches(spark, f"{out}/statuses", schema).withColumn("valid", F.lit(True))
+    bad = read_batches(spark, f"{out}/rejects", schema).withColumn("valid", F.lit(False))
+    return good.unionByName(bad).select("message_key", "valid", *schemas.STATUS.names)
+
+
 # ----------------------------------------------------------------------------- ingestion
 
 

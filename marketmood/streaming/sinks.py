@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketmood.operators.tables import write_partitioned
+from marketmood.operators.tables import path_exists, write_partitioned
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str]) -> None:
@@ -23,8 +23,11 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read a batch-partitioned folder with its declared schema (partition columns included).
 
     ``batch_id`` is kept; every row written by a committed or replayed batch appears once.
+    A folder that no batch has written yet has no rows.
     """
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 

@@ -54,7 +54,7 @@ def test_fixed_seed_repeats_and_learns_planted_signal(spark):
 def test_partitions_average_to_a_working_model(spark):
     df = _samples(spark, n=200, seed=5)
     train, test = df.filter("position < 170"), df.filter("position >= 170")
-    model = fc.LSTMForecaster(units=8, epochs=15, seed=2, partitions=3).fit(train)
+    model = fc.LSTMForecaster(units=8, epochs=15, seed=2, rows_per_task=57).fit(train)
     pred = model.transform(test, keep=("position",)).toPandas()
     assert np.isfinite(pred["prediction"]).all()
     assert float(np.mean(np.abs(pred["actual"] - pred["prediction"]))) < float(np.mean(np.abs(pred["actual"])))

@@ -25,8 +25,9 @@ def _jobs():
         for name, fn in vars(mod).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and name not in EAGER:
+            params = list(inspect.signature(fn).parameters.values())
+            whole = all(p.default is not p.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and whole and name not in EAGER:
                 out.append(pytest.param(fn, id=f"{info.name}.{name}"))
     return out
 

@@ -97,4 +97,6 @@ def test_statuses_from_message_values(spark):
 
     rows = spark.createDataFrame([status(1, "a #b", lang="en"), status(2, None)], schemas.STATUS)
     messages = rows.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
-    assert sorted(parse_status_messages(messages).collect()) == sorted(rows.collect())
+    parsed = parse_status_messages(messages)
+    assert parsed.filter("valid").count() == 2
+    assert sorted(parsed.drop("valid").collect()) == sorted(rows.collect())

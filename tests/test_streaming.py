@@ -178,3 +178,22 @@ def test_tag_counts_do_not_depend_on_state_partitions(spark):
 
     one, several = counts(1), counts(5)
     assert one == several and one
+
+
+def test_bad_messages_are_kept_apart_and_a_restart_repeats_none(spark):
+    src, base = tempfile.mkdtemp(prefix="bus-"), tempfile.mkdtemp(prefix="bus-out-")
+    schema, good = "key binary, value binary", b'{"id": %d, "text": "a \xf0\x9f\x93\x88 b", "geo": {"latitude": 1.5}, "extra": 1}'
+    # Made-up messages: two good ones, a redelivery, cut off JSON, a list, a wrong type, bytes that are no text, and nothing.
+    bad = [b'{"id": 3', b"[1]", b'{"id": "x"}', b"\xff\xfe", b"", None]
+    read = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    drop_file(spark, src, "a", [(b"1", good % 1), *((b"k", v) for v in bad)], schema)
+    jobs.run(jobs.ingest_messages(read(), f"{base}/out", f"{base}/ckpt"))
+    drop_file(spark, src, "b", [(b"1", good % 1), (None, good % 2)], schema)
+    for _ in range(2):
+        jobs.run(jobs.ingest_messages(read(), f"{base}/out", f"{base}/ckpt"))
+    rows = jobs.read_messages(spark, f"{base}/out").collect()
+    assert sorted((r["message_key"] or "", r["id"], r["text"]) for r in rows if r["valid"]) == [
+        ("", 2, "a \U0001f4c8 b"), ("1", 1, "a \U0001f4c8 b"), ("1", 1, "a \U0001f4c8 b")]
+    assert sum(not r["valid"] and r["id"] is None and r["message_key"] == "k" for r in rows) == len(bad) == len(rows) - 3
+    rejects = spark.read.parquet(f"{base}/out/rejects").select("value").collect()
+    assert sorted(bytes(r["value"] or b"") for r in rejects) == sorted(v or b"" for v in bad)
