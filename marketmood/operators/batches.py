@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketmood.operators.tables import VersionedTable, path_exists
+from marketmood.operators.tables import VersionedTable, list_folders
 
 LAYOUT = "partition string, place string, last_batch long"
 
@@ -30,7 +30,7 @@ def _append(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class BatchTable:
-    """The table in ``path``, partitioned by ``partition`` and then by ``batch_id``.
+    """The table in ``path``, partitioned by ``batch_id`` and then by ``partition``.
 
     ``schema`` lists the table's columns, ``batch_id`` and ``partition`` among them.  ``combine``
     makes the rows that readers see from merged rows and those of later batches; by default they
@@ -53,24 +53,36 @@ class BatchTable:
         rows = layout.collect() if layout is not None else []  # one row per partition
         return max((r["last_batch"] for r in rows), default=-1), {r["partition"]: r["place"] for r in rows}
 
-    def _read(self, path: str, schema: StructType, wanted: Column) -> DataFrame:
-        if not path_exists(self.spark, path):
+    def _read(self, base: str, folders: list[str], schema: StructType) -> DataFrame:
+        """The rows in some folders of ``base``, with their ``file``; other folders are not even listed."""
+        if not folders:
             return self.spark.createDataFrame([], schema).withColumn("file", F.lit(""))
-        return self.spark.read.schema(schema).parquet(path).filter(wanted).withColumn("file", F.col("_metadata.file_path"))
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    def _batches(self, first: int, last: int | None = None) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``."""
+        ids = [int(name.partition("=")[2]) for name in list_folders(self.spark, self.path, "batch_id=*")]
+        wanted = [f"batch_id={n}" for n in sorted(ids) if n >= first and (last is None or n <= last)]
+        return self._read(self.path, wanted, self.schema)
 
     def _merged_rows(self, places: dict[str, str]) -> DataFrame:
         names = [f"{place}/{partition}" for partition, place in places.items()]
         schema = StructType([*self.schema.fields, StructField("place", StringType())])
-        return self._read(self.merged, schema, F.concat_ws("/", F.col("place"), self._text()).isin(names)).drop("place")
+        rows = self._read(self.merged, [f"place={p}" for p in sorted(set(places.values()))], schema)
+        return rows.filter(F.concat_ws("/", F.col("place"), self._text()).isin(names)).drop("place")
 
     def _sources(self) -> tuple[DataFrame, DataFrame]:
         last, places = self._places()
-        return self._merged_rows(places), self._read(self.path, self.schema, F.col("batch_id") > last)
+        return self._merged_rows(places), self._batches(last + 1)
+
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, merged or not.
 
-    def read(self) -> DataFrame:
-        """The table's rows, merged or not."""
+        ``only`` may pick rows before they are combined, by what decides which rows belong together.
+        """
         old, new = self._sources()
-        return self.combine(old.drop("file"), new.drop("file")).select(self.schema.names)
+        return self.combine(only(old.drop("file")), only(new.drop("file"))).select(self.schema.names)
 
     def files(self) -> DataFrame:
         """Rows ``(partition, files)``: how many data files readers open for each partition."""
@@ -90,7 +102,7 @@ class BatchTable:
         ``rows_per_file`` rows gets one file, and none gets more files than it had.
         """
         last, places = self._places()
-        new = self._read(self.path, self.schema, F.col("batch_id").between(last + 1, last_batch))
+        new = self._batches(last + 1, last_batch)
         touched = [r[0] for r in new.select(self._text()).distinct().collect()]  # one row per partition
         if not touched:
             return

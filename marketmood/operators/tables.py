@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of what matches ``pattern`` directly under ``path``."""
+    fs, p = _fs(spark, f"{path}/{pattern}")
+    return [st.getPath().getName() for st in fs.globStatus(p) or []]
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` into ``path`` replacing only the partitions it contains (dynamic overwrite).
 

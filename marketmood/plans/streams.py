@@ -30,7 +30,7 @@ POST_OUTPUT = [
 ]
 STATUS_COLUMNS = [f.name for f in schemas.STATUS.fields]
 # Hash partitions of the serving copy; size so that one partition is a few hundred MB.
-COPY_PARTS = 8
+COPY_PARTS = 4
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -15,7 +15,7 @@ from marketmood.operators.batches import BatchTable
 from marketmood.operators.entities import entities_of
 from marketmood.operators.features import running_sum
 from marketmood.operators.hashtags import BLANK_TAGS
-from marketmood.operators.joins import spread
+from marketmood.operators.joins import broadcast_if_small, spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
 from marketmood.operators.tables import path_exists, write_partitioned
@@ -345,11 +345,10 @@ def current_positions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(POSITIONS).parquet(f"{out}/positions").select("shard", "seq")
 
 
-def write_changes(entries: DataFrame, batch_id: int, out: str, parts: int) -> DataFrame:
-    """Add the net change of some feed entries to the serving copy as one batch; returns its rows."""
-    rows = sy.change_rows(sy.latest_changes(entries)).withColumn("part", _part("tweet_id", parts))
+def write_changes(latest: DataFrame, batch_id: int, out: str, parts: int) -> None:
+    """Add net changes per post to the serving copy as one batch."""
+    rows = sy.change_rows(latest).withColumn("part", _part("tweet_id", parts))
     write_batch(rows.repartition("part"), batch_id, f"{out}/changes", ["part"])
-    return rows
 
 
 def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoint: str, parts: int = 64,
@@ -370,7 +369,7 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
         ss = batch.sparkSession
         positions = current_positions(ss, out)
         seeded = ss.read.schema(POSITIONS).parquet(f"{out}/positions").filter("batch_id = -1")
-        write_changes(sy.unapplied(batch, seeded.select("shard", "seq")), batch_id, out, parts)
+        write_changes(sy.latest_changes(sy.unapplied(batch, seeded.select("shard", "seq"))), batch_id, out, parts)
         if (batch_id + 1) % fold_every == 0:
             serving_copy(ss, out).fold(batch_id)
         new_pos = sy.resume_positions(batch, positions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -410,15 +409,18 @@ def replicate_by_day(docs: DataFrame, changes: DataFrame, positions: DataFrame,
         # The bounds on the time itself let the scan skip other days' row groups.
         begins = F.to_timestamp(F.lit(f"{day} 00:00:00"))
         entries = live.filter((F.col("op_at") >= begins) & (F.col("op_at") < begins + F.expr("INTERVAL 1 DAY")))
-        before = serving_copy(spark, out).read().select(
-            F.col("tweet_id").alias("key"), F.col("seq").alias("old_seq"), F.col("shard").alias("old_shard"), "deleted")
-        newest = sy.latest_changes(entries).select("doc_key", "seq", "shard", "op")
-        both = newest.join(before, F.col("doc_key") == F.col("key"), "left")
+        newest = sy.latest_changes(entries).persist()
+        # Only the posts that changed are looked up in the copy.
+        changed = broadcast_if_small(newest.select(F.col("doc_key").alias("tweet_id")))
+        before = serving_copy(spark, out).read(lambda rows: rows.join(changed, "tweet_id", "left_semi")).select(
+            F.col("tweet_id").alias("doc_key"), F.col("seq").alias("old_seq"), F.col("shard").alias("old_shard"), "deleted")
+        both = newest.join(before, "doc_key", "left")
         wins = F.col("old_seq").isNull() | (F.struct("seq", "shard") > F.struct("old_seq", "old_shard"))
         was, stays = F.coalesce(~F.col("deleted"), F.lit(False)), F.col("op") != "d"
         n = both.agg(F.count("*").alias("written"), F.count_if(wins & ~was & stays).alias("added"),
                      F.count_if(wins & was & stays).alias("replaced"), F.count_if(wins & was & ~stays).alias("removed")).first()
-        write_changes(entries, batch_id, out, parts)
+        write_changes(newest, batch_id, out, parts)
+        newest.unpersist()
         if (batch_id + 1) % fold_every == 0:
             serving_copy(spark, out).fold(batch_id)
         n_posts += n["added"] - n["removed"]

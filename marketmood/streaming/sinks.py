@@ -15,8 +15,8 @@ from marketmood.operators.tables import path_exists, write_partitioned
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str]) -> None:
-    """Write one micro-batch under ``partition_by`` + ``batch_id``; a replay replaces it."""
-    write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*partition_by, "batch_id"])
+    """Write one micro-batch under its ``batch_id``, then ``partition_by``; a replay replaces it."""
+    write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id", *partition_by])
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
