@@ -49,14 +49,22 @@ def hashed_grams(text: str, is_letter: np.ndarray) -> np.ndarray:
     return np.concatenate(runs)
 
 
+#: Share of the held-out labelled texts that may score below what counts as sure.
+UNSURE_SHARE = 0.001
+
+
 @dataclass
 class LanguageModel:
-    """Languages, their weight for each bucket (with its IDF folded in), biases and temperature."""
+    """Languages, their weight for each bucket (with its IDF folded in), biases and temperature.
+
+    ``least_score`` is the score that nearly all labelled texts held out of training reach.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    least_score: float = 0.0
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -134,10 +142,12 @@ def train_language_model(docs: DataFrame, rows: int = TRAINING_ROWS, scale: floa
     examples.sort(key=lambda e: (int(e[0].sum()) * 2654435761 % 2**32, len(e[0])))  # mixes the languages
     weights = fit_ftrl([e for k, e in enumerate(examples) if k % 5], len(languages))
     held = examples[::5]
-    temperature = 1.0
+    temperature, least = 1.0, 0.0
     if held:
-        temperature = fit_temperature(np.array([v @ weights[b] for b, v, _ in held]), np.array([c for *_, c in held]))
-    return LanguageModel(languages, (weights[:-1] * idf[:, None] * scale).astype(np.float32), weights[-1], temperature)
+        logits = np.array([v @ weights[b] for b, v, _ in held])
+        temperature = fit_temperature(logits, np.array([c for *_, c in held]))
+        least = float(np.quantile([_softmax(x / temperature).max() for x in logits], UNSURE_SHARE))
+    return LanguageModel(languages, (weights[:-1] * idf[:, None] * scale).astype(np.float32), weights[-1], temperature, least)
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
@@ -180,7 +190,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """The documents whose language the model can tell: not ``und``, at least ``min_score``."""
-    found = docs.withColumn("_found", predicted_language(F.col("text"), train_language_model(docs)))
-    return found.filter(F.col("_found.score") >= min_score).select(docs.columns)
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language the model can tell.
+
+    Left out are texts without letters, and texts that the model is less sure of than of all but
+    ``UNSURE_SHARE`` of the labelled texts held out of its training.  Where no document has a
+    label, nothing can be told, and all documents with letters stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    row = docs.select(F.struct(*docs.columns).alias("row"), predicted_language(F.col("text"), model).alias("found"))
+    sure = (F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= model.least_score)
+    return row.filter(sure).select("row.*")

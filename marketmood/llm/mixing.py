@@ -154,7 +154,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    mixed = apply_mix(docs.select("doc_id", "text", "lang", "source", "n_chars",
-                                  word_count(F.col("text")).alias("size")), plan_mix(sized))
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_row"))
+    mixed = apply_mix(whole, plan_mix(sized))
     copies = F.when(F.col("taken") > 0, F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))
-    return mixed.withColumn("_copy", F.explode(copies)).select(docs.columns)
+    return mixed.withColumn("_copy", F.explode(copies)).select("_row.*")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketmood.llm import hashing
 from marketmood.llm.components import components
 from marketmood.llm.vectors import summed_counts
+from marketmood.operators.joins import broadcast_if_small
 from marketmood.session import checkpoint_root, read_table, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -288,10 +289,24 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     return text_groups(read_table(spark, root, "documents"))
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Documents as ``(doc_id, text, row)``, with a new id for each further text that an id has."""
+    text = F.xxhash64("text")
+    several = (docs.groupBy("doc_id").agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
+               .filter("doc_id is not null and _first <> _last").select(F.col("doc_id").alias("_of"), "_first").checkpoint())
+    fresh = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 61))  # beyond ids in use
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    own = F.when(F.col("_of").isNotNull() & (text != F.col("_first")), fresh).otherwise(F.col("doc_id"))
+    return (rows.join(broadcast_if_small(several), F.col("doc_id") == F.col("_of"), "left")
+            .select(own.alias("doc_id"), "text", "row"))
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id stay; of rows that repeat an id with the same text, one stays.
+    Rows without an id stay; of rows that repeat an id with the same text, one stays.  Where an id
+    has several texts, each is a document of its own.
     """
-    dropped = text_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = _one_text_per_id(docs)
+    dropped = text_groups(rows.select("doc_id", "text")).filter(~F.col("kept")).select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select("row.*")

@@ -264,7 +264,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents without their repeated passages; those of which nothing is left are dropped.
 
-    ``n_chars`` is counted anew.
+    Returns the columns ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, which is
+    counted anew; other columns are left out.
     """
-    return (cut_repeats(docs).filter(F.trim("text") != "")
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    left = cut_repeats(docs).filter(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
+    return left.select("doc_id", "text", "lang", "source", "n_chars")
