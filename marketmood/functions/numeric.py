@@ -45,12 +45,12 @@ def plain_decimal(x) -> Column:
 
     Whole values keep ``.0``; null stays null.
     """
-    v = _col(x).cast("double")
-    s = v.cast("string")
-    small = F.regexp_replace(s.try_cast("decimal(38,30)").cast("string"), "0+$", "")
-    large = F.regexp_replace(s.try_cast("decimal(38,6)").cast("string"), "0+$", "")
-    expanded = F.when(F.abs(v) < 1, small).otherwise(large)
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
-    return F.when(v.isNull(), F.lit(None).cast("string")).when(~s.contains("E"), s).otherwise(
-        F.coalesce(expanded, s)
-    )
+    s = _col(x).cast("double").cast("string")
+    # Exponent form is a digit, a point, digits and the exponent: move the point in the text.
+    sign, exponent = F.regexp_extract(s, "^-", 0), F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(s, "E.*$|[-.]", ""), "(?<=.)0+$", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(s)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmood.functions.numeric import plain_decimal
-from marketmood.functions.text import join_tags
+from marketmood.functions.text import join_tags, normalize_tags
 from marketmood.functions.time import format_timestamp
 from marketmood.operators import entities as ent
 from marketmood.operators import hashtags as ht
@@ -153,7 +153,7 @@ def entity_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags that assign posts to companies, and the posts that matching whole tags would lose."""
-    tags = F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))
+    tags = F.array_distinct(normalize_tags("hashtags"))
     tagged = load_posts(table(spark, root, "post_docs")).select("doc_id", "sentiment", F.explode(tags).alias("tag"))
     return ent.match_audit(tagged, ent.alias_table(table(spark, root, "company_aliases")))
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marketmood.functions import numeric, text, time
+from marketmood.functions import json, numeric, text, time
 from tests.helpers import UTC
 
 
@@ -80,3 +80,24 @@ def test_plain_decimal(spark):
     f = numeric.plain_decimal(F.col("v"))
     got = [one(spark, f, v, "v double") for v in [1e-4, 2.0, 1.7333333333333334, 1e20, None, 0.25]]
     assert got == ["0.0001", "2.0", "1.7333333333333334", "100000000000000000000.0", None, "0.25"]
+
+
+def test_plain_decimals_read_back_as_the_same_number(spark):
+    values = [1.234567890123456e-16, -1.5e-7, 12345678.9, -1.25e17, 5e-324, 1.7976931348623157e308, 1e7, -0.0]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select(numeric.plain_decimal("v").alias("t")).collect()
+    assert [float(r["t"]) for r in got] == values and not any("E" in r["t"] for r in got)
+    assert [r["t"] for r in got][:4] == ["0.0000000000000001234567890123456", "-0.00000015", "12345678.9", "-125000000000000000.0"]
+
+
+def test_small_helpers(spark):
+    df = spark.createDataFrame([(None, ["#A", "#b"], dt.datetime(2026, 3, 1, 12, tzinfo=UTC), dt.datetime(2026, 3, 3, 11, tzinfo=UTC))],
+                               "s string, tags array<string>, a timestamp, b timestamp")
+    row = df.select(text.string_or_empty("s"), text.normalize_tags("tags"), time.account_age_days("a", "b")).first()
+    assert tuple(row) == ("", ["#a", "#b"], 1)
+
+
+def test_documents_round_trip(spark):
+    df = spark.createDataFrame([(1, None, "a \"quoted\" \u00e9"), (None, 2.5, "")], "i int, d double, s string")
+    documents = df.select(json.to_document(*df.columns).alias("doc"))
+    assert documents.select(json.from_document("doc", df.schema).alias("r")).select("r.*").collect() == df.collect()
+    assert '"d":null' in documents.first()["doc"]
