@@ -11,7 +11,7 @@ single words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmood.llm import elias_fano, hashing
+from marketmood.llm import elias_fano, exchange, hashing
+from marketmood.llm.exchange import bounds_of, packed, unpacked
 from marketmood.session import checkpoint_root, read_table, ship_with_tasks
 
-for _module in (__name__, elias_fano.__name__, hashing.__name__):
+for _module in (__name__, elias_fano.__name__, exchange.__name__, hashing.__name__):
     ship_with_tasks(_module)
 
 END = np.uint64(1)
@@ -66,26 +67,6 @@ def training_totals(docs: DataFrame, shards: int) -> tuple[int, int]:
     return n or 0, words or 0
 
 
-def packed(values: np.ndarray) -> bytes:
-    """The number of bytes that a value needs, then the first bytes of all values, and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    used = 1 + int(np.flatnonzero(planes.any(1)).max(initial=0))
-    return bytes([used]) + planes[:used].tobytes()
-
-
-def bounds_of(parts: Iterable[bytes]) -> np.ndarray:
-    """Where the values of each part begin and end in what ``unpacked`` returns."""
-    return np.cumsum([0, *((len(part) - 1) // part[0] for part in parts)])
-
-
-def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
-    ends = bounds_of(parts)
-    out = np.zeros((ends[-1], np.dtype(kind).itemsize), np.uint8)
-    for part, (a, b) in zip(parts, pairwise(ends), strict=True):
-        out[a:b, :part[0]] = np.frombuffer(part, np.uint8, offset=1).reshape(part[0], b - a).T
-    return out.view(kind).ravel()
-
-
 class NgramTrie:
     """The n-grams of training with their counts, one Elias-Fano level for each number of words.
 
@@ -218,12 +199,11 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(docs.sparkSession)
+    shards = exchange.block_count(docs)
     total, distinct = training_totals(docs.filter("trained"), shards)
     all_words = float(total + distinct + 1)
-    rows = docs.select("doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * shards)).alias("block"))
+    rows = docs.select("doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("block"))
 
     def list_words(docs: pd.DataFrame) -> pd.DataFrame:
         block = BlockWords(docs, shards)

@@ -104,9 +104,9 @@ class Phrases:
 
     def learn(self, ranks: np.ndarray, keys: np.ndarray, settled: np.ndarray, going: np.ndarray) -> None:
         found = ranks[:len(settled)]
-        self.cover[settled] = np.where(found > 0, 2 + (found & np.uint64(1)), 0)
+        self.cover[settled] = found
         self.rank = np.zeros_like(self.rank)
-        # A key that occurs again is as good a name as its rank, and names it alike in all shards.
+        # A key that occurs again is as good a name as a rank, and names it alike in all shards.
         self.rank[going] = np.where(ranks[len(settled):] > 0, keys[len(settled):] | np.uint64(1), 0)
         self.level += 1
 
@@ -158,16 +158,16 @@ def _double(state: DataFrame, shards: int) -> DataFrame:
         row = state.iloc[0].to_dict()
         if row["level"] < 0:
             phrases = Phrases(row | {"level": 0})
-            phrases.single = exchange.answered(phrases.rank, answers, shards) > 0
+            phrases.single = exchange.answered(phrases.rank, answers) > 0
             phrases.rank = np.where(phrases.single, phrases.rank | np.uint64(1), np.uint64(0))
             return pd.DataFrame([phrases.row() | {"open": 1}])
         phrases = Phrases(row)
         settled, going, keys = phrases.keys()
         still = bool((phrases.need >= 2 << phrases.level).any())
-        phrases.learn(exchange.answered(keys, answers, shards), keys, settled, going)
+        phrases.learn(exchange.answered(keys, answers), keys, settled, going)
         return pd.DataFrame([phrases.row() | {"open": int(still)}])
 
-    answers = exchange.ranked(state.mapInPandas(ask, exchange.QUESTIONS))
+    answers = exchange.compared(state.mapInPandas(ask, exchange.QUESTIONS))
     return state.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(learn, STATE).checkpoint()
 
 
@@ -214,10 +214,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     that a passage cut in half).  Strings are judged on the input, overlaps count, and all occurrences go.  A null text is empty; repeated rows are
     copies of each other; texts under 200 bytes stay as they are.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _blocks(docs.select("doc_id", "text", "lang", "source", "n_chars"), 2 * shards)
+    checkpoint_root(docs.sparkSession)
+    shards = exchange.block_count(docs)
+    rows = _blocks(docs.select("doc_id", "text", "lang", "source", "n_chars"), shards)
     parsed = rows.select("text", "key", "block").mapInPandas(
         _phrase_rows, "block long, key long, size long, starts binary, names binary")
     state = parsed.groupBy("block").applyInPandas(_first_state, STATE).checkpoint()
@@ -233,7 +232,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def cut(docs: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
         state, answers = notes[notes["data"].isna()], notes[notes["data"].notna()]
         docs, data, offsets, starts, places, keys = _windows(docs, state, hashing.Powers())
-        starts[places[exchange.answered(keys, answers, shards) > 0]] = True
+        starts[places[exchange.answered(keys, answers) > 0]] = True
         sizes, removed, spans, kept = np.diff(offsets), [], [], []
         for a, b in zip(offsets, offsets[1:], strict=False):
             edge = np.zeros(b - a + 1, np.int16)
@@ -250,7 +249,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         ).astype({"doc_id": "Int64", "n_chars": "Int64"})
 
     asked = rows.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(ask, exchange.QUESTIONS)
-    notes = state.unionByName(exchange.ranked(asked), allowMissingColumns=True)
+    notes = state.unionByName(exchange.compared(asked), allowMissingColumns=True)
     return rows.groupBy("block").cogroup(notes.groupBy("block")).applyInPandas(
         cut, DOCUMENT + ", n_bytes long, n_removed long, n_spans long, kept binary")
 

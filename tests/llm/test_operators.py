@@ -8,12 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marketmood.llm import (
     components,
     elias_fano,
+    exchange,
     language,
     line_rules,
     main_text,
@@ -46,7 +48,9 @@ def docs(spark):
     return spark.createDataFrame(rows, DOC)
 
 
-def test_repeated_passages_match_brute_force(docs):
+@pytest.mark.parametrize("block_bytes", [1 << 23, 1500])
+def test_repeated_passages_match_brute_force(docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", block_bytes)
     raw = [(r["text"] or "").encode() for r in docs.collect()]
     seen = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))
     expected = []
@@ -61,6 +65,21 @@ def test_repeated_passages_match_brute_force(docs):
     assert sum(e[1] for e in expected) > 0
 
 
+def test_repeated_keys_are_marked_over_all_blocks():
+    rng = np.random.default_rng(3)
+    own = rng.integers(0, 1 << 63, 50, dtype=np.uint64) * np.uint64(2)
+    blocks = [own[rng.integers(0, 50, n)] for n in (40, 0, 1, 25)]
+    asked = [exchange.questions(k, keys, 5) for k, keys in enumerate(blocks)]
+    shards = pd.concat(asked).groupby("shard")
+    answers = pd.concat([exchange._compare(rows) for _, rows in shards])
+    got = [exchange.answered(keys, answers[answers["block"] == k]) for k, keys in enumerate(blocks)]
+    times = Counter(np.concatenate(blocks).tolist())
+    firsts = Counter(key for keys, found in zip(blocks, got, strict=True) for key, f in zip(keys.tolist(), found, strict=True) if f == 3)
+    assert all((f > 0) == (times[key] > 1) for keys, found in zip(blocks, got, strict=True)
+               for key, f in zip(keys.tolist(), found, strict=True))
+    assert firsts == {key: 1 for key, n in times.items() if n > 1}
+
+
 def test_near_duplicates_find_copies_and_leave_others(docs):
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.text_groups(docs).collect()}
     assert groups == {i: 0 if i in (0, 1, 2) else i for i in range(12)}
