@@ -35,8 +35,8 @@ BANDS, DRAWS = 10, 3
 #: two texts disagree differs in 4 of its 8 bits on average, so texts of similarity 0.8 differ in
 #: 24 bits of 240, and in more than 52 in about 3 of 1,000 cases.
 DIFFERING_BITS = 52
-#: Words of a bucket's members that are compared in one block.
-BLOCK_WORDS = 250_000
+#: Words, and number, of a bucket's members in one block; the members of two blocks are compared at a time.
+BLOCK_WORDS, BLOCK_TEXTS = 250_000, 1500
 #: Runs are counted in hashed buckets.  What collisions add is a fixed share of the documents
 #: (runs per document / buckets), so rare and common runs stay apart at any corpus size.
 IDF_BITS = 20
@@ -188,10 +188,26 @@ def are_similar(cells: pa.RecordBatch, powers: hashing.Powers, idf: np.ndarray,
     return similar
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts have a weighted Jaccard similarity of ``threshold`` or more.
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids that the links ``a``, ``b`` connect to a smaller one, and the smallest that each can reach."""
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(at, 2)
+    lowest, before = np.arange(len(ids)), None
+    while not np.array_equal(lowest, before):
+        before = lowest.copy()
+        both = np.minimum(before[a], before[b])
+        np.minimum.at(lowest, a, both)
+        np.minimum.at(lowest, b, both)
+        lowest = lowest[lowest]
+    moved = np.flatnonzero(lowest < np.arange(len(ids)))
+    return ids[moved], ids[lowest[moved]]
 
-    Pairs of the same ``cell`` are compared together, so that a text travels once per cell.
+
+def similar_texts(cells: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that connect what pairs of similarity ``threshold`` or more connect.
+
+    Each of the ``cells`` has its pairs in the arrays ``a`` and ``b``.  They are compared together,
+    so a text travels once per cell, and no more links come out than there are texts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
@@ -203,21 +219,72 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold
             cells = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
             for i, j in hashing.chunks(offsets[cells]):
                 part = batch.slice(i, j - i)
-                both = pa.record_batch({name: part.column(name).flatten() for name in "ab"})
-                yield both.filter(pa.array(are_similar(part, powers, idf, threshold)))
+                similar = are_similar(part, powers, idf, threshold)
+                a, b = joined(*(part.column(name).flatten().to_numpy()[similar] for name in "ab"))
+                yield pa.record_batch({"a": a, "b": b})
 
-    cells = pairs.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    members = cells.select("cell", F.explode(F.array_union("pairs.a", "pairs.b")).alias("doc_id")).join(texts, "doc_id")
+    members = cells.select("cell", F.explode(F.array_union("a", "b")).alias("doc_id")).join(texts, "doc_id")
     members = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-    return (cells.join(members, "cell")
-            .select(F.col("docs.doc_id").alias("id"), "docs.text", "pairs.a", "pairs.b")
+    return (cells.join(members, "cell").select(F.col("docs.doc_id").alias("id"), "docs.text", "a", "b")
             .mapInArrow(compare, "a long, b long"))
 
 
+def possible_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Cells ``(cell, a, b)`` with the pairs of a bucket's members that may be similar.
+
+    A member ``(key, blocks, id, weight, root, main, draws, bands)`` outside the bucket's main group
+    is held against all members with another root.  A pair that shares several buckets is
+    listed in the first.  Pairs stay in arrays: there is one row for every two blocks of a bucket.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([[0], np.cumsum(batch.column("id").value_lengths().to_numpy())])
+            ids, roots, weights, first = (batch.column(name).flatten().to_numpy(zero_copy_only=False)
+                                          for name in ("id", "root", "weight", "first"))
+            signs = batch.column("signs").flatten().flatten().to_numpy().reshape(len(ids), _DRAW_LONGS + BANDS)
+            draws, bands = signs[:, :_DRAW_LONGS].view(np.uint64), signs[:, _DRAW_LONGS:]
+            keys, mains = (batch.column("cell").field(name).to_numpy() for name in ("key", "main"))
+            found = []
+            for cell in range(len(batch)):
+                here = np.arange(ends[cell], ends[cell + 1])
+                ones, others = here[first[here]], here[~first[here]]
+                a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                step = max(1, (1 << 20) // max(1, len(others)))
+                for k in range(0, len(ones), step):
+                    one = ones[k:k + step, None]
+                    near = sum(np.bitwise_count(draws[one, n] ^ draws[others, n]) for n in range(_DRAW_LONGS)) <= DIFFERING_BITS
+                    light, heavy = np.minimum(weights[one], weights[others]), np.maximum(weights[one], weights[others])
+                    near &= (roots[one] != roots[others]) & (light >= (threshold - 1e-6) * heavy)
+                    near &= (roots[others] == mains[cell]) | (ids[one] < ids[others])
+                    i, j = np.nonzero(near)
+                    i, j = one[i, 0], others[j]
+                    new = bands[i, (bands[i] == bands[j]).argmax(1)] == keys[cell]
+                    a.append(ids[i[new]])
+                    b.append(ids[j[new]])
+                found.append((np.concatenate(a), np.concatenate(b)))
+            some = np.array([len(a) > 0 for a, _ in found], bool)
+            bounds = np.cumsum([0, *(len(a) for a, _ in found if len(a))]).astype(np.int32)
+            if some.any():
+                lists = [pa.ListArray.from_arrays(bounds, np.concatenate([pair[n] for pair in found])) for n in (0, 1)]
+                yield pa.record_batch([batch.column("cell").filter(pa.array(some)), *lists], ["cell", "a", "b"])
+
+    block, each = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    about = ["key", "main", "id", "root", "weight", F.concat("draws", "bands").alias("signs")]
+    outside = members.filter("root <> main")
+    sides = (outside.select(*about, F.lit(True).alias("first"), block.alias("block"), each.alias("block_b"))
+             .union(members.select(*about, F.lit(False).alias("first"), each.alias("block"), block.alias("block_b"))))
+    cells = (sides.groupBy(F.struct("key", "main", "block", "block_b").alias("cell"))
+             .agg(F.collect_list(F.struct("id", "root", "weight", "first", "signs")).alias("m")))
+    return cells.select("cell", "m.id", "m.root", "m.weight", "m.first", "m.signs").mapInArrow(
+        find, "cell struct<key: long, main: long, block: int, block_b: int>, a array<long>, b array<long>")
+
+
 def _one_cell_each(pairs: DataFrame) -> DataFrame:
-    """Each pair once, in the first of its cells ``(key, block, block_b)``."""
+    """Cells ``(cell, a, b)`` with each pair once, in the first of its cells ``(key, block)``."""
     return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.min(F.struct("key", "block", "block_b")).alias("cell")).checkpoint())
+            .agg(F.min(F.struct("key", "block")).alias("cell"))
+            .groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+            .select("cell", "pairs.a", "pairs.b").checkpoint())
 
 
 def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -243,38 +310,26 @@ def text_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     company = spread.join(sizes, "key").groupBy("id").agg(F.sum("n").alias("company"))
     hubs = (spread.join(company, "id").groupBy("key")
             .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"), F.count("*").alias("n"),
-                 F.ceil(F.sum("weight") / BLOCK_WORDS).cast("int").alias("blocks"))
+                 F.ceil(F.greatest(F.sum("weight") / BLOCK_WORDS, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"))
             .filter("n > 1").drop("n"))
     members = spread.join(hubs, "key").checkpoint()
     weights = classes.select(F.col("id").alias("b"), F.col("weight").alias("weight_b"))
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     first = (members.filter("id <> hub")
-             .select("key", block.alias("block"), F.lit(0).alias("block_b"), F.col("id").alias("a"), F.col("hub").alias("b"), "weight")
+             .select("key", block.alias("block"), F.col("id").alias("a"), F.col("hub").alias("b"), "weight")
              .join(weights, "b"))
     # The lighter text can hold at most this share of the heavier one.
     alike = F.least("weight", "weight_b") >= (threshold - 1e-6) * F.greatest("weight", "weight_b")
     texts = (docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
              .groupBy("doc_id").agg(F.min("text").alias("text")).checkpoint())
-    links = similar_pairs(_one_cell_each(first.filter(alike)), texts, idf, threshold).checkpoint()
+    links = similar_texts(_one_cell_each(first.filter(alike)), texts, idf, threshold).checkpoint()
 
     found = components(links)
     grouped = (members.join(found, "id", "left").select("key", "id", "weight", "blocks", F.coalesce("root", "id").alias("root")))
     sizes = grouped.groupBy("key", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
-    open_ = grouped.join(main.filter("roots > 1"), "key").join(classes.select("id", "draws"), "id").checkpoint()
-    rest = open_.filter("root <> main").select(
-        "key", block.alias("block"), F.col("id").alias("a"), "weight",
-        F.col("root").alias("root_a"), "main", *(F.col("draws")[k].alias(f"a{k}") for k in range(_DRAW_LONGS)))
-    others = open_.select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), block.alias("block_b"), F.col("id").alias("b"),
-        F.col("weight").alias("weight_b"), F.col("root").alias("root_b"),
-        *(F.col("draws")[k].alias(f"b{k}") for k in range(_DRAW_LONGS)))
-    differing = " + ".join(f"bit_count(a{k} ^ b{k})" for k in range(_DRAW_LONGS))
-    second = (rest.join(others, ["key", "block"])
-              .filter((F.col("root_a") != F.col("root_b")) & alike
-                      & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-              .filter(f"{differing} <= {DIFFERING_BITS}"))
-    links = links.union(similar_pairs(_one_cell_each(second), texts, idf, threshold))
+    open_ = grouped.join(main.filter("roots > 1"), "key").join(classes.select("id", "draws", "bands"), "id")
+    links = links.union(similar_texts(possible_pairs(open_, threshold).checkpoint(), texts, idf, threshold))
 
     roots = components(links)
     whole = classes.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("group_id"))
