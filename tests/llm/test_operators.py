@@ -85,8 +85,10 @@ def test_near_duplicates_find_copies_and_leave_others(docs):
     assert groups == {i: 0 if i in (0, 1, 2) else i for i in range(12)}
 
 
-def test_near_duplicates_link_through_any_member_of_a_group(spark):
+@pytest.mark.parametrize("block_texts", [1500, 7])
+def test_near_duplicates_link_through_any_member_of_a_group(spark, monkeypatch, block_texts):
     """Made-up copies with growing edits: most pairs are too far apart, yet neighbours link them all."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
     words, fresh = made_up_text(21, 400).split(), made_up_text(22, 400).split()
     chain = [" ".join(fresh[:12 * k] + words[12 * k:]) for k in range(34)]
     passage = " ".join(made_up_text(23, 60).split())
@@ -96,6 +98,12 @@ def test_near_duplicates_link_through_any_member_of_a_group(spark):
     assert groups == {i: 0 if i < len(chain) else i for i in range(len(chain + apart))}
 
 
+def test_links_are_joined_to_the_smallest_id():
+    ids, lowest = near_duplicates.joined(np.array([9, 5, 7, 30]), np.array([7, 9, 2, 20]))
+    assert dict(zip(ids.tolist(), lowest.tolist(), strict=True)) == {5: 2, 7: 2, 9: 2, 30: 20}
+    assert not len(near_duplicates.joined(np.zeros(0, np.int64), np.zeros(0, np.int64))[0])
+
+
 def test_mix_takes_whole_documents_up_to_targets(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.apply_mix(sized, mixing.plan_mix(sized)).collect()
