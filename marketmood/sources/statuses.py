@@ -67,5 +67,6 @@ def parse_status_messages(messages: DataFrame, column: str = "value", keep: tupl
     finite = lambda name: finite_or_null(f"_s.geo.{name}").alias(name)
     geo = F.when(F.col("_s.geo").isNotNull(), F.struct(finite("latitude"), finite("longitude")))
     fields = {name: F.col(f"_s.{name}") for name in schemas.STATUS.names} | {"geo": geo}
-    return messages.select(*keep, parsed.alias("_s")).select(
-        *keep, valid.alias("valid"), *[F.when(valid, value).alias(name) for name, value in fields.items()])
+    checked = messages.select(*keep, parsed.alias("_s")).select(
+        *keep, valid.alias("valid"), F.when(valid, F.col("_s")).alias("_s"))
+    return checked.select(*keep, "valid", *[value.alias(name) for name, value in fields.items()])

@@ -102,6 +102,16 @@ def read_status_table(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, STATUS_WITH_DATE).drop("batch_id")
 
 
+def parsed_messages(batch: DataFrame) -> DataFrame:
+    """Messages with the columns ``key`` and ``value`` as statuses; only unreadable ones keep their ``value``.
+
+    A readable message's value repeats what its status columns hold, and would more than double
+    the size of a batch that is kept for several writes.
+    """
+    keyed = batch.select(F.col("key").cast("string").alias("message_key"), "value")
+    return parse_status_messages(keyed, keep=("message_key", "value")).withColumn("value", F.when(~F.col("valid"), F.col("value")))
+
+
 def ingest_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Statuses from a message bus into a table, and unreadable messages into a table of rejects.
 
@@ -111,8 +121,7 @@ def ingest_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(F.col("key").cast("string").alias("message_key"), "value")
-        parsed = parse_status_messages(keyed, keep=("message_key", "value")).persist()
+        parsed = parsed_messages(batch).persist()
         try:
             write_batch(parsed.filter("NOT valid").select("message_key", "value"), batch_id, f"{out}/rejects", [])
             write_batch(parsed.filter("valid").drop("value", "valid"), batch_id, f"{out}/statuses", [])

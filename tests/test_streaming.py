@@ -197,3 +197,11 @@ def test_bad_messages_are_kept_apart_and_a_restart_repeats_none(spark):
     assert sum(not r["valid"] and r["id"] is None and r["message_key"] == "k" for r in rows) == len(bad) == len(rows) - 3
     rejects = spark.read.parquet(f"{base}/out/rejects").select("value").collect()
     assert sorted(bytes(r["value"] or b"") for r in rejects) == sorted(v or b"" for v in bad)
+
+
+def test_only_unreadable_messages_keep_their_value(spark):
+    # Made-up messages: a good one, and one cut off.
+    batch = spark.createDataFrame([(b"1", b'{"id": 1, "text": "a"}'), (b"2", b'{"id": 2')], "key binary, value binary")
+    rows = {r["message_key"]: r for r in jobs.parsed_messages(batch).collect()}
+    assert (rows["1"]["valid"], rows["1"]["text"], rows["1"]["value"]) == (True, "a", None)
+    assert (rows["2"]["valid"], rows["2"]["text"], bytes(rows["2"]["value"])) == (False, None, b'{"id": 2')
