@@ -25,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of the files at ``path``, which may be a file, a folder or a pattern."""
+    fs, p = _fs(spark, path)
+    found = [fs.getContentSummary(st.getPath()) for st in fs.globStatus(p) or []]
+    return sum(c.getLength() for c in found), sum(c.getFileCount() for c in found)
+
+
 def list_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """Names of what matches ``pattern`` directly under ``path``."""
     fs, p = _fs(spark, f"{path}/{pattern}")

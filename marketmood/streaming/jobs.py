@@ -18,13 +18,16 @@ from marketmood.operators.hashtags import BLANK_TAGS
 from marketmood.operators.joins import broadcast_if_small, spread
 from marketmood.operators.sentiment import Lexicon, score_sentiment
 from marketmood.operators.statuses import filter_language, flag_spam, flatten_status, mentions_any, post_spam_rules
-from marketmood.operators.tables import path_exists, write_partitioned
+from marketmood.operators.tables import path_exists, stored_size, write_partitioned
 from marketmood.sources.statuses import FILES_PER_BATCH, file_glob, parse_status_messages, read_status_stream
 from marketmood.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+# Stored bytes of whole rows that one task groups; in memory they take some twenty times as much.
+BYTES_PER_TASK = 16 << 20
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,6 +60,17 @@ def _start(spark: SparkSession, writer, checkpoint: str, trigger: dict | None,
         spark.conf.set(key, before)
 
 
+def partitions_for(spark: SparkSession, path: str, files_per_batch: int | None = None) -> int:
+    """Partitions for grouping whole rows stored at ``path``: ``BYTES_PER_TASK`` each, and at least the cluster's cores.
+
+    With ``files_per_batch``, only as many files of average size are grouped at a time.
+    """
+    size, files = stored_size(spark, path)
+    if files_per_batch and files > files_per_batch:
+        size = size * files_per_batch // files
+    return max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query (``availableNow`` stops by itself); its failure is raised here."""
     query.awaitTermination()
@@ -244,8 +258,12 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
     appends the ids it touched, with their current first delivery, to a changelog; reading it
     back keeps the last entry per id (:func:`read_first_arrivals`), so an id is never
     returned twice, also across restarts.  All of it runs in the JVM.
+
+    ``partitions`` sets the state partitions on first start.  By default they suit the files that
+    wait in ``source`` then, so that the memory of a task does not grow with them.
     """
     use_disk_state(spark)
+    partitions = partitions or partitions_for(spark, source, FILES_PER_BATCH)
     s = read_status_stream(spark, source)
     firsts = s.groupBy("id").agg(F.min_by(F.struct(*s.columns), F.col("received_at")).alias("row"))
     rows = firsts.select("row.*")
@@ -255,7 +273,8 @@ def dedupe_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """The de-duplicated statuses: the last changelog entry of every id."""
-    log = read_batches(spark, out, schemas.STATUS)
+    # A batch holds an id once, so there is little to combine before the shuffle.
+    log = read_batches(spark, out, schemas.STATUS).repartition(partitions_for(spark, out), "id")
     best = log.groupBy("id").agg(F.max_by(F.struct(*[c for c in schemas.STATUS.fieldNames()]), "batch_id").alias("r"))
     return best.select("r.*")
 
@@ -384,7 +403,8 @@ def sync_serving_copy(spark: SparkSession, changes_path: str, out: str, checkpoi
         new_pos = sy.resume_positions(batch, positions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_partitioned(new_pos, f"{out}/positions", ["batch_id"])
 
-    return _start(spark, feed.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(spark, feed.writeStream.foreachBatch(sink), checkpoint, trigger,
+                  partitions_for(spark, changes_path, files_per_batch or FILES_PER_BATCH))
 
 
 def read_serving_copy(spark: SparkSession, out: str) -> DataFrame:

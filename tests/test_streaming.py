@@ -205,3 +205,16 @@ def test_only_unreadable_messages_keep_their_value(spark):
     rows = {r["message_key"]: r for r in jobs.parsed_messages(batch).collect()}
     assert (rows["1"]["valid"], rows["1"]["text"], rows["1"]["value"]) == (True, "a", None)
     assert (rows["2"]["valid"], rows["2"]["text"], bytes(rows["2"]["value"])) == (False, None, b'{"id": 2')
+
+
+def test_dedupe_spreads_a_larger_backlog_over_more_partitions(spark, monkeypatch):
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dedupe-")
+    drop_file(spark, src, "part-a", statuses_a())
+    drop_file(spark, src, "part-b", statuses_b())
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{src}/*.parquet"))
+    monkeypatch.setattr(jobs, "BYTES_PER_TASK", size // 12 + 1)
+    jobs.run(jobs.dedupe_status_stream(spark, src, f"{base}/out", f"{base}/ckpt"))
+    assert len(glob.glob(f"{base}/ckpt/state/0/[0-9]*")) == 12
+    rows = jobs.read_first_arrivals(spark, f"{base}/out")
+    assert rows.rdd.getNumPartitions() >= 12
+    assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3, 4, 5, 6]
